@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonlab.plans import features
-from seasonlab.sources.tables import League
+from seasonlab.plans import features, standings, validation
+from seasonlab.sources.tables import League, read_table
 
 
 def _league(spark: SparkSession, tables_dir: str) -> League:
@@ -75,3 +75,86 @@ def opponent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = _league(spark, tables_dir)
     return features.team_appearances(lg.schedule, lg.teams)
+
+
+# Validation of the league export tables.
+
+def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.null_violations(_league(spark, tables_dir).tables())
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.key_violations(_league(spark, tables_dir).tables())
+
+
+def orphan_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.orphan_violations(_league(spark, tables_dir).tables())
+
+
+def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.type_violations(read_table(spark, tables_dir, "teams"),
+                                      read_table(spark, tables_dir, "game_feed"))
+
+
+def team_nickname_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.team_nickname_collisions(read_table(spark, tables_dir, "teams"))
+
+
+def game_result_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return validation.game_result_consistency(lg.schedule, lg.results)
+
+
+def playoff_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return validation.playoff_label_audit(lg.teams, lg.results, lg.playoffs)
+
+
+# Season statistics.
+
+def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return standings.season_standings(lg.results, lg.teams)
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.head_to_head(_league(spark, tables_dir).results)
+
+
+def home_away_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return standings.home_away_splits(lg.schedule, lg.results)
+
+
+def overtime_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.overtime_share(_league(spark, tables_dir).results)
+
+
+def top_scorelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.top_scorelines(_league(spark, tables_dir).results)
+
+
+def points_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return standings.points_pace(lg.schedule, lg.results)
+
+
+def full_season_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return standings.full_season_strength(lg.schedule, lg.results)
+
+
+def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.rolling_form(_league(spark, tables_dir).results)
+
+
+def win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.win_streaks(_league(spark, tables_dir).results)
+
+
+def goal_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.goal_quantiles_approx(_league(spark, tables_dir).results)
+
+
+def distinct_matchups_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.distinct_matchups_approx(_league(spark, tables_dir).schedule)
