@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonlab.plans import features, standings, validation
+from seasonlab.plans import extraction, features, standings, validation
 from seasonlab.sources.tables import League, read_table
 
 
@@ -158,3 +158,65 @@ def goal_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_matchups_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standings.distinct_matchups_approx(_league(spark, tables_dir).schedule)
+
+
+# Crawled league pages.
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "game_pages")
+
+
+def latest_season_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.latest_season_pages(_pages(spark, tables_dir))
+
+
+def extract_game_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.extract_game_cells(_pages(spark, tables_dir))
+
+
+def extract_standings_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.extract_standings_headers(_pages(spark, tables_dir))
+
+
+def malformed_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.malformed_game_rows(_pages(spark, tables_dir))
+
+
+def refetched_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.refetched_pages(_pages(spark, tables_dir))
+
+
+def unplayed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.unplayed_games(_pages(spark, tables_dir))
+
+
+def standings_page_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.standings_page_check(_pages(spark, tables_dir))
+
+
+def build_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.build_games(_pages(spark, tables_dir))
+
+
+def build_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extraction.build_teams(build_games(spark, tables_dir))
+
+
+def build_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    games = build_games(spark, tables_dir)
+    return extraction.build_schedule(games, extraction.build_teams(games))
+
+
+def build_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    games = build_games(spark, tables_dir)
+    return extraction.build_results(games, extraction.build_teams(games))
+
+
+def build_playoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _pages(spark, tables_dir)
+    return extraction.build_playoffs(pages, extraction.build_teams(extraction.build_games(pages)))
+
+
+def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    games = build_games(spark, tables_dir)
+    return extraction.unmatched_team_names(games, extraction.build_teams(games))

@@ -51,3 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Writes the DataFrame to the shared checkpoint folder and returns a
+    DataFrame reading it back, so that later branches reuse one computation
+    and a lost executor does not recompute the upstream plan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
