@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonlab.plans import extraction, features, standings, validation
-from seasonlab.sources.tables import League, read_table
+from seasonlab.plans import extraction, features, feed, loading, standings, validation
+from seasonlab.session import new_work_dir
+from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
+from seasonlab.streaming import feed_stream
 
 
 def _league(spark: SparkSession, tables_dir: str) -> League:
@@ -220,3 +222,89 @@ def build_playoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = build_games(spark, tables_dir)
     return extraction.unmatched_team_names(games, extraction.build_teams(games))
+
+
+# Results feed.
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "game_feed")
+
+
+def classify_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.classify_outcomes(_feed(spark, tables_dir))
+
+
+def text_compare_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.text_compare_flips(_feed(spark, tables_dir))
+
+
+def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.quarantine_feed_rows(_feed(spark, tables_dir))
+
+
+def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.late_feed_rows(_feed(spark, tables_dir))
+
+
+def feed_team_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_team_registry(_feed(spark, tables_dir))
+
+
+def upsert_feed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the whole feed into a new games table in the shared folder."""
+    store = new_work_dir(spark, "feed-games")
+    return loading.merge_feed_games(spark, _feed(spark, tables_dir), store)
+
+
+def ingest_game_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the feed into a new games table in the shared folder."""
+    work = new_work_dir(spark, "feed-ingest")
+    source = f"{tables_dir.rstrip('/')}/game_feed.parquet"
+    feed_stream.ingest_game_feed(spark, source, f"{work}/games",
+                                 f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(GAME_FEED_SCHEMA).parquet(f"{work}/games")
+
+
+def live_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the feed into a new standings table in the shared folder."""
+    work = new_work_dir(spark, "feed-standings")
+    source = f"{tables_dir.rstrip('/')}/game_feed.parquet"
+    feed_stream.live_standings(spark, source, f"{work}/standings",
+                               f"{work}/checkpoint").awaitTermination()
+    return feed_stream.read_standings(spark, f"{work}/standings")
+
+
+# Loading and exporting the league tables.
+
+def load_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates the tables and loads them into a new store if all checks pass."""
+    return loading.load_league(spark, _league(spark, tables_dir).tables(),
+                               new_work_dir(spark, "league-store"))
+
+
+def append_league_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the tables to a new store twice; the second run refuses all."""
+    store = new_work_dir(spark, "league-append")
+    tables = _league(spark, tables_dir).tables()
+    loading.append_league_rows(spark, tables, store)
+    return loading.append_league_rows(spark, tables, store)
+
+
+def incremental_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds a stored training table in three runs: even seasons, odd
+    seasons, then the latest season again; the result is the training set."""
+    lg = _league(spark, tables_dir)
+    store = new_work_dir(spark, "training-store")
+    years = sorted(r.year for r in lg.playoffs.select("year").distinct().collect())
+    runs = [[y for y in years if y % 2 == 0], [y for y in years if y % 2 == 1], years[-1:]]
+    out = None
+    for seasons in runs:
+        if seasons:
+            out = loading.incremental_training_set(spark, lg.teams, lg.schedule, lg.results,
+                                                   lg.playoffs, seasons, store)
+    return out
+
+
+def export_league_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.export_league_csv(spark, _league(spark, tables_dir).tables(),
+                                     new_work_dir(spark, "league-csv"))

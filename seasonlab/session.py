@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
             "spark.checkpoint.dir", None)
+        if path:
+            sc.setCheckpointDir(path)
+    if not path and sc.master.startswith("local"):
+        # In local mode the driver's machine is the whole cluster.
+        path = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -46,7 +46,7 @@ POINTS_SCHEMA = T.StructType([
 GAME_PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("status", T.IntegerType()),
     T.StructField("html", T.StringType()),
 ])
@@ -61,7 +61,7 @@ GAME_FEED_SCHEMA = T.StructType([
     T.StructField("home", T.StringType()),
     T.StructField("home_goals", T.StringType()),
     T.StructField("type", T.StringType()),
-    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
 # The four league export tables, parents first.
