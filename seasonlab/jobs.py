@@ -9,9 +9,11 @@ done by the functions of ``seasonlab.plans``, ``seasonlab.streaming`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonlab.plans import extraction, features, feed, loading, standings, validation
-from seasonlab.session import new_work_dir
+from seasonlab.models import playoff
+from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
 from seasonlab.streaming import feed_stream
 
@@ -308,3 +310,107 @@ def incremental_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_league_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.export_league_csv(spark, _league(spark, tables_dir).tables(),
                                      new_work_dir(spark, "league-csv"))
+
+
+# The playoff model. One tuning per tables folder and process is shared by the
+# jobs that need the model of the standard training run.
+
+_TUNED: dict = {}
+CURRENT_SEASON = 2025
+LAST_FINISHED_SEASON = 2024
+
+
+def _training(spark: SparkSession, tables_dir: str, n: int = features.CUTOFF) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return cut_lineage(features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs,
+                                             n=n, ordered=False))
+
+
+def _scoring_rows(spark: SparkSession, tables_dir: str, season: int) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return features.scoring_set(lg.teams, lg.schedule, lg.results).where(
+        F.col("year") == season)
+
+
+def _standard_run(spark: SparkSession, tables_dir: str):
+    key = (id(spark), tables_dir)
+    if key not in _TUNED:
+        path = new_work_dir(spark, "playoff-model")
+        study, tuned = playoff.train(spark, _training(spark, tables_dir), path)
+        _TUNED[key] = (study, tuned, path)
+    return _TUNED[key]
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return playoff.holdout_split(_training(spark, tables_dir)).select(
+        "id", "year", "playoffs", "split")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return playoff.stratified_folds(_training(spark, tables_dir)).select(
+        "id", "year", "playoffs", "fold")
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return playoff.standardize_features(_training(spark, tables_dir))
+
+
+def train_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    study, tuned, _ = _standard_run(spark, tables_dir)
+    return playoff.train_report(spark, tuned, study)
+
+
+def grid_search_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return playoff.grid_scores(spark, _standard_run(spark, tables_dir)[1])
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _standard_run(spark, tables_dir)[1].model.feature_importance()
+
+
+def score_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the saved tuned model and predicts the current season."""
+    _, _, path = _standard_run(spark, tables_dir)
+    model = playoff.PlayoffModel.load(spark, path)
+    predictions = model.predict(_scoring_rows(spark, tables_dir, CURRENT_SEASON)).select(
+        "id", "year", "prediction")
+    out = new_work_dir(spark, "playoff-predictions")
+    playoff.write_predictions(predictions, f"{out}/keyed", f"{out}/lines")
+    return spark.read.parquet(f"{out}/keyed")
+
+
+def playoff_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on seasons before the last finished one and scores that season."""
+    rows = _training(spark, tables_dir)
+    _, tuned = playoff.train(spark, rows.where(F.col("year") < LAST_FINISHED_SEASON))
+    predicted = tuned.model.predict(rows.where(F.col("year") == LAST_FINISHED_SEASON))
+    return playoff.scorecard(predicted, _league(spark, tables_dir).teams)
+
+
+def forecast_current_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on all finished seasons and forecasts the current one."""
+    work = new_work_dir(spark, "playoff-forecast")
+    _, tuned = playoff.train(spark, _training(spark, tables_dir), f"{work}/model")
+    forecast = tuned.model.predict(_scoring_rows(spark, tables_dir, CURRENT_SEASON)).select(
+        "id", "year", "wins", "points", "goal_diff", "strength", "prediction")
+    forecast.write.parquet(f"{work}/forecast")
+    return spark.read.parquet(f"{work}/forecast")
+
+
+def cutoff_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy of the tuned model at each feature cutoff; all
+    cutoffs are tuned in one run."""
+    studies, sizes = {}, {}
+    for n in features.CUTOFF_GRID:
+        rows = _training(spark, tables_dir, n)
+        sizes[n] = rows.count()
+        studies[str(n)] = playoff.split_study(rows)
+    tuned = playoff.tune(spark, studies)
+    out = []
+    for n in features.CUTOFF_GRID:
+        t = tuned[str(n)]
+        holdout = t.test_correct / t.test_total if t.test_total else 0.0
+        out.append((n, sizes[n], float(holdout),
+                    float(playoff.majority_accuracy(studies[str(n)].test))))
+    return spark.createDataFrame(
+        out, "n int, rows long, holdout_accuracy double, majority_accuracy double")
