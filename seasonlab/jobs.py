@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlab.plans import extraction, features, feed, loading, standings, validation
+from seasonlab.plans import extraction, features, feed, loading, ratings, standings, validation
 from seasonlab.models import playoff
 from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
@@ -414,3 +414,17 @@ def cutoff_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
                     float(playoff.majority_accuracy(studies[str(n)].test))))
     return spark.createDataFrame(
         out, "n int, rows long, holdout_accuracy double, majority_accuracy double")
+
+
+# Ratings.
+
+def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.elo_ratings(_league(spark, tables_dir).results)
+
+
+def colley_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.colley_ratings(_league(spark, tables_dir).results)
+
+
+def win_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.win_graph_rank(_league(spark, tables_dir).results)
