@@ -173,22 +173,27 @@ def rolling_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
 def win_streaks(results: DataFrame) -> DataFrame:
     """Longest runs of consecutive wins and of consecutive games with points
     per team-season. Rows of one run share the running count of rows that
-    break the run, so runs are grouped rather than scanned in order."""
+    break the run, so runs are counted by grouping, not by scanning in order;
+    games and both kinds of run come out of the same two aggregates."""
     numbered = _numbered_results(results, ("no_win", "no_pts"), {
         "no_win": (~is_win("points_id")).cast("bigint"),
         "no_pts": (F.col("points_id") == LOSS).cast("bigint")})
-    games = numbered.groupBy("team_id", "year").agg(F.count(F.lit(1)).alias("games"))
-
-    def longest(flag: str, name: str) -> DataFrame:
-        runs = (numbered.where(F.col(flag) == 0)
-                .groupBy("team_id", "year", f"cum_{flag}").agg(F.count(F.lit(1)).alias("_len")))
-        return runs.groupBy("team_id", "year").agg(F.max("_len").cast("int").alias(name))
-
-    return (games.join(longest("no_win", "longest_win_streak"), ["team_id", "year"], "left")
-            .join(longest("no_pts", "longest_point_streak"), ["team_id", "year"], "left")
-            .select("team_id", "year", "games",
-                    F.coalesce("longest_win_streak", F.lit(0)).alias("longest_win_streak"),
-                    F.coalesce("longest_point_streak", F.lit(0)).alias("longest_point_streak")))
+    marks = numbered.select("team_id", "year", F.explode(F.array(
+        F.struct(F.lit("games").alias("kind"), F.lit(0).cast("bigint").alias("run")),
+        F.when(F.col("no_win") == 0, F.struct(F.lit("win").alias("kind"),
+                                               F.col("cum_no_win").alias("run"))),
+        F.when(F.col("no_pts") == 0, F.struct(F.lit("pts").alias("kind"),
+                                               F.col("cum_no_pts").alias("run"))))).alias("m"))
+    runs = (marks.where(F.col("m").isNotNull())
+            .groupBy("team_id", "year", "m.kind", "m.run").agg(F.count(F.lit(1)).alias("_len")))
+
+    def longest(kind: str):
+        return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("_len"))), F.lit(0))
+
+    return runs.groupBy("team_id", "year").agg(
+        longest("games").alias("games"),
+        longest("win").cast("int").alias("longest_win_streak"),
+        longest("pts").cast("int").alias("longest_point_streak"))
 
 
 def goal_quantiles_approx(results: DataFrame, accuracy: int = 10000) -> DataFrame:
