@@ -8,6 +8,8 @@ done by the functions of ``seasonlab.plans``, ``seasonlab.streaming`` and
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,21 @@ from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
 from seasonlab.streaming import feed_stream
 
+log = logging.getLogger(__name__)
+
 
 def _league(spark: SparkSession, tables_dir: str) -> League:
     return League.read(spark, tables_dir)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a job's table to a new folder of the shared folder and returns
+    the table as written."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Mid-season features and the training set.
 
 def wins_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +57,14 @@ def remaining_strength_counted(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training set, also written as CSV with a header (ordered by year,
+    then id) to a new folder of the shared folder."""
     lg = _league(spark, tables_dir)
-    return features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs)
+    rows = cut_lineage(features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs,
+                                             ordered=False))
+    ordered = rows.orderBy("year", "id")
+    features.write_training_csv(ordered, new_work_dir(spark, "training-set"))
+    return ordered
 
 
 def scoring_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,26 +217,34 @@ def standings_page_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extraction.build_games(_pages(spark, tables_dir))
+    """Writes the games table and the report of malformed rows."""
+    pages = _pages(spark, tables_dir)
+    _written(extraction.malformed_game_rows(pages), "malformed-game-rows")
+    return _written(extraction.build_games(pages), "games")
+
+
+def _games_and_teams(spark: SparkSession, tables_dir: str):
+    games = _written(extraction.build_games(_pages(spark, tables_dir)), "games")
+    return games, _written(extraction.build_teams(games), "teams")
 
 
 def build_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extraction.build_teams(build_games(spark, tables_dir))
+    return _games_and_teams(spark, tables_dir)[1]
 
 
 def build_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = build_games(spark, tables_dir)
-    return extraction.build_schedule(games, extraction.build_teams(games))
+    games, teams = _games_and_teams(spark, tables_dir)
+    return _written(extraction.build_schedule(games, teams), "schedule")
 
 
 def build_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    games = build_games(spark, tables_dir)
-    return extraction.build_results(games, extraction.build_teams(games))
+    games, teams = _games_and_teams(spark, tables_dir)
+    return _written(extraction.build_results(games, teams), "results")
 
 
 def build_playoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = _pages(spark, tables_dir)
-    return extraction.build_playoffs(pages, extraction.build_teams(extraction.build_games(pages)))
+    _, teams = _games_and_teams(spark, tables_dir)
+    return _written(extraction.build_playoffs(_pages(spark, tables_dir), teams), "playoffs")
 
 
 def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +267,11 @@ def text_compare_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.quarantine_feed_rows(_feed(spark, tables_dir))
+    """Splits the feed into a games table and a quarantine table in the shared
+    folder and returns the quarantined records with their reasons."""
+    work = new_work_dir(spark, "feed-quarantine")
+    feed.split_feed(_feed(spark, tables_dir), f"{work}/games", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").select("feed_seq", "reason")
 
 
 def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +414,11 @@ def playoff_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _training(spark, tables_dir)
     _, tuned = playoff.train(spark, rows.where(F.col("year") < LAST_FINISHED_SEASON))
     predicted = tuned.model.predict(rows.where(F.col("year") == LAST_FINISHED_SEASON))
-    return playoff.scorecard(predicted, _league(spark, tables_dir).teams)
+    card = _written(playoff.scorecard(predicted, _league(spark, tables_dir).teams),
+                    "playoff-scorecard")
+    log.info("playoff scorecard %d: accuracy %.3f", LAST_FINISHED_SEASON,
+             playoff.scorecard_accuracy(card))
+    return card
 
 
 def forecast_current_season(spark: SparkSession, tables_dir: str) -> DataFrame:

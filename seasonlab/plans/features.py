@@ -130,6 +130,12 @@ def training_set(teams: DataFrame, schedule: DataFrame, results: DataFrame,
     return out.orderBy("year", "id") if ordered else out
 
 
+def write_training_csv(training: DataFrame, path: str) -> None:
+    """Writes the training set as CSV with a header; the part files follow
+    the order of the input, so a year-then-id ordered set stays ordered."""
+    training.write.option("header", True).csv(path)
+
+
 def cutoff_feature_grid(teams: DataFrame, schedule: DataFrame, results: DataFrame,
                         playoffs: DataFrame, cutoffs: Sequence[int] = CUTOFF_GRID,
                         excluded: Sequence[int] = EXCLUDED_SEASONS) -> DataFrame:
