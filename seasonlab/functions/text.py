@@ -58,3 +58,10 @@ def decode_entities(text: Column | str) -> Column:
 def cell_text(html: Column | str) -> Column:
     """Text of a cell: tags removed and entities decoded, not trimmed."""
     return decode_entities(strip_tags(html))
+
+
+def digits_order(text: Column | str) -> Column:
+    """A value that orders digit strings by their numeric value, whatever
+    their length: (number of significant digits, significant digits)."""
+    significant = F.regexp_replace(_col(text), r"^0+(?=[0-9])", "")
+    return F.struct(F.length(significant).alias("n"), significant.alias("d"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import classify_outcome, is_win, points_for
-from seasonlab.functions.text import is_digits, last_token, strip_marker, suffix_flag
+from seasonlab.functions.text import (digits_order, is_digits, last_token, strip_marker,
+                                      suffix_flag)
 from seasonlab.operators.sequence import assign_ids, ids_from_offsets
 from seasonlab.session import cut_lineage
 from seasonlab.sources.pages import (OK, body_rows, header_cell, latest_fetches,
@@ -104,12 +105,14 @@ def build_games(pages: DataFrame, compare: str = "numeric") -> DataFrame:
             .select("league", "year", "_off", F.posexplode("games").alias("_pos", "c")))
     away_goals, home_goals = F.element_at("c", 3), F.element_at("c", 5)
     if compare == "numeric":
-        away_goals, home_goals = away_goals.cast("int"), home_goals.cast("int")
+        away_goals, home_goals = digits_order(away_goals), digits_order(home_goals)
     kind = F.element_at("c", 6)
     return rows.select(
         (F.col("_off") + F.col("_pos")).cast("bigint").alias("id"), "league", "year",
-        F.element_at("c", 2).alias("away"), F.element_at("c", 3).cast("int").alias("away_goals"),
-        F.element_at("c", 4).alias("home"), F.element_at("c", 5).cast("int").alias("home_goals"),
+        F.element_at("c", 2).alias("away"),
+        F.element_at("c", 3).try_cast("int").alias("away_goals"),
+        F.element_at("c", 4).alias("home"),
+        F.element_at("c", 5).try_cast("int").alias("home_goals"),
         kind.alias("type"),
         classify_outcome(away_goals, home_goals, kind).alias("away_result"),
         classify_outcome(home_goals, away_goals, kind).alias("home_result"))

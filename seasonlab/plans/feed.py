@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonlab.functions.outcomes import classify_outcome
-from seasonlab.functions.text import is_digits, trimmed
+from seasonlab.functions.text import digits_order, is_digits, trimmed
 from seasonlab.operators.sequence import assign_ids
 
 GAME_KEY = ("league", "game_date", "away", "home")
@@ -37,7 +37,7 @@ def scored_records(feed: DataFrame) -> DataFrame:
 def _scores(compare: str) -> tuple[Column, Column]:
     away, home = trimmed("away_goals"), trimmed("home_goals")
     if compare == "numeric":
-        return away.cast("decimal(38,0)"), home.cast("decimal(38,0)")
+        return digits_order(away), digits_order(home)
     if compare == "text":
         return away, home
     raise ValueError(f"compare must be 'numeric' or 'text', not {compare!r}")
@@ -164,7 +164,7 @@ def standings_from_games(games: DataFrame) -> DataFrame:
     each game; games whose record breaks a rule or has no score are left out."""
     valid = with_reason(games).where(
         F.col("reason").isNull() & (trimmed("away_goals") != F.lit("")))
-    away, home = trimmed("away_goals").cast("bigint"), trimmed("home_goals").cast("bigint")
+    away, home = trimmed("away_goals").try_cast("bigint"), trimmed("home_goals").try_cast("bigint")
     kind = F.upper(trimmed("type"))
 
     def side(team, own, other):

@@ -63,7 +63,7 @@ def page_kind(pages: DataFrame) -> DataFrame:
     year = F.when(games, F.regexp_extract("url", GAMES_URL, 2)).when(
         standings, F.regexp_extract("url", STANDINGS_URL, 2))
     kind = F.when(games, F.lit("games")).when(standings, F.lit("standings"))
-    return pages.withColumns({"league": league, "year": year.cast("int"), "kind": kind})
+    return pages.withColumns({"league": league, "year": year.try_cast("int"), "kind": kind})
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
