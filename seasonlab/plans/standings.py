@@ -351,3 +351,34 @@ SELECT g.team_id, g.year, CAST(g.games AS BIGINT) AS games,
        CAST(coalesce(p.m, 0) AS INT) AS longest_point_streak
 FROM g LEFT JOIN w ON w.team_id = g.team_id AND w.year = g.year
 LEFT JOIN p ON p.team_id = g.team_id AND p.year = g.year"""
+
+
+def pythagorean_standings(results: DataFrame, teams: DataFrame, exponent: float = 2.0) -> DataFrame:
+    """Expected points from goals for and against next to actual points, per
+    league, season and team: expected share = GF^e / (GF^e + GA^e) of the 2
+    points at stake per game (NULL without goals); ``luck`` is actual minus
+    expected points."""
+    table = season_standings(results, teams)
+    gf, ga = F.col("goals_for").cast("double"), F.col("goals_against").cast("double")
+    e = F.lit(float(exponent))
+    share = F.when(gf + ga > 0, F.pow(gf, e) / (F.pow(gf, e) + F.pow(ga, e)))
+    return table.select(
+        "league", "year", "team_id", "gp", "points", "goals_for", "goals_against",
+        share.alias("expected_share"),
+        (share * F.lit(2.0) * F.col("gp")).alias("expected_points"),
+        (F.col("points") - share * F.lit(2.0) * F.col("gp")).alias("luck"))
+
+
+PYTHAGOREAN_STANDINGS_SQL = f"""
+WITH st AS ({SEASON_STANDINGS_SQL})
+SELECT league, year, team_id, gp, points, goals_for, goals_against,
+       CASE WHEN goals_for + goals_against > 0
+            THEN power(goals_for, 2.0) / (power(goals_for, 2.0) + power(goals_against, 2.0)) END
+         AS expected_share,
+       CASE WHEN goals_for + goals_against > 0
+            THEN power(goals_for, 2.0) / (power(goals_for, 2.0) + power(goals_against, 2.0))
+                 * 2.0 * gp END AS expected_points,
+       points - CASE WHEN goals_for + goals_against > 0
+            THEN power(goals_for, 2.0) / (power(goals_for, 2.0) + power(goals_against, 2.0))
+                 * 2.0 * gp END AS luck
+FROM st"""

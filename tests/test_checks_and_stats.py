@@ -48,6 +48,9 @@ CASES = [
      standings.ROLLING_FORM_SQL),
     ("win_streaks", lambda s, d: standings.win_streaks(League.read(s, d).results),
      standings.WIN_STREAKS_SQL),
+    ("pythagorean_standings", lambda s, d: standings.pythagorean_standings(
+        League.read(s, d).results, League.read(s, d).teams),
+     standings.PYTHAGOREAN_STANDINGS_SQL),
 ]
 
 
