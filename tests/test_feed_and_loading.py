@@ -149,3 +149,21 @@ def test_csv_round_trip(spark, sf_odd):
     report = loading.export_league_csv(spark, lg.tables(), out).collect()
     assert {r.table_name for r in report} == {"teams", "schedule", "results", "playoffs"}
     assert all(r.rows_written == r.rows_read for r in report)
+
+
+def test_team_registry_keys_are_shared_gap_free_and_stable(spark, sf_odd):
+    records = read_table(spark, sf_odd, "game_feed")
+    full = feed.feed_team_registry(records).collect()
+    keys = sorted({r.team_key for r in full})
+    assert keys == list(range(1, len(keys) + 1))
+    by_norm = {}
+    for r in full:
+        by_norm.setdefault((r.league, r.norm_name), set()).add(r.team_key)
+        assert r.norm_name == " ".join(r.name.replace("&", " and ").split()).lower()
+    assert all(len(k) == 1 for k in by_norm.values())
+    # Names already seen keep their keys when later records arrive.
+    cut = records.approxQuantile("feed_seq", [0.5], 0.0)[0]
+    early = {(r.league, r.name): r.team_key
+             for r in feed.feed_team_registry(records.where(F.col("feed_seq") <= cut)).collect()}
+    later = {(r.league, r.name): r.team_key for r in full}
+    assert early and all(later[k] == v for k, v in early.items())
