@@ -164,27 +164,28 @@ FEED_GAMES_SCHEMA = T.StructType(
 
 def export_league_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                       check: bool = True) -> DataFrame:
-    """Writes each table as a CSV folder with a header (replacing earlier
-    output) and reads it back binding fields by position to the declared
-    types, failing on malformed lines. Returns rows written and read per
-    table; with ``check``, raises if the rows read back differ from the input
-    as a multiset."""
+    """Writes each table as a CSV folder with a header and reads it back
+    binding fields by position to the declared types, failing on malformed
+    lines. Each export is a new committed version under ``out_dir``
+    (``sources.snapshots``), which replaces earlier output as the current one
+    without deleting it. Returns rows written and read per table; with
+    ``check``, raises if the rows read back differ from the input as a
+    multiset."""
+    csv_options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                   "ignoreTrailingWhiteSpace": False}
+    typed = {name: _typed(df, name) for name, df in tables.items()}
+
+    def write(path: str) -> None:
+        for name, df in typed.items():
+            df.write.mode("errorifexists").options(**csv_options).csv(f"{path}/{name}")
+
+    path = snapshots.commit_files(spark, out_dir, snapshots.next_version(spark, out_dir), write)
     report = []
-    for name, df in tables.items():
-        schema = SCHEMAS[name]
-        typed = _typed(df, name)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (typed.write.mode("overwrite")
-         .option("header", True).option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(path))
-        back = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-                .option("escape", '"').option("multiLine", True)
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
-        written, read = typed.count(), back.count()
-        if check and (typed.exceptAll(back).count() or back.exceptAll(typed).count()):
+    for name, df in typed.items():
+        back = (spark.read.schema(SCHEMAS[name]).options(**csv_options)
+                .option("mode", "FAILFAST").option("multiLine", True).csv(f"{path}/{name}"))
+        written, read = df.count(), back.count()
+        if check and (df.exceptAll(back).count() or back.exceptAll(df).count()):
             raise ValueError(f"{name}: rows read back differ from the rows written")
         report.append((name, written, read))
     return spark.createDataFrame(report, "table_name string, rows_written long, rows_read long")
-

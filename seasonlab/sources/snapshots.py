@@ -15,13 +15,15 @@ Two ways to read a store:
 
 Committing a version that is already committed is skipped, which makes every
 write idempotent under retries and restarts. Nothing is ever deleted, so a
-reader never loses the files it is reading.
+reader never loses the files it is reading. A store expects one writer at a
+time; readers may run alongside it.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -99,20 +101,30 @@ def read_log(spark: SparkSession, root: str, schema: StructType, table: str = DA
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
+def commit_files(spark: SparkSession, root: str, version: int,
+                 write: Callable[[str], None]) -> str | None:
+    """Lets ``write`` fill a new version folder, then commits it. Returns the
+    folder, or None without writing if the version is already committed."""
+    if version in committed_versions(spark, root):
+        return None
+    path = f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+    write(path)
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.parquet(
+        f"{path}/{_MARKER}")
+    return path
+
+
 def commit_version(spark: SparkSession, root: str, version: int,
                    tables: dict[str, DataFrame],
                    partition_by: dict[str, tuple[str, ...]] | None = None) -> bool:
     """Writes the tables as one version, in the given order, then commits it.
     Returns False without writing if the version is already committed."""
-    if version in committed_versions(spark, root):
-        return False
-    path = f"{root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(f"{path}/{name}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.parquet(
-        f"{path}/{_MARKER}")
-    return True
+    def write(path: str) -> None:
+        for name, df in tables.items():
+            writer = df.write.mode("errorifexists")
+            cols = (partition_by or {}).get(name)
+            if cols:
+                writer = writer.partitionBy(*cols)
+            writer.parquet(f"{path}/{name}")
+
+    return commit_files(spark, root, version, write) is not None
