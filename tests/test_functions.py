@@ -21,6 +21,7 @@ def test_outcomes_per_side(spark):
 
 
 def test_text_helpers(spark):
+    # Made-up team names and cell markup for the test.
     df = spark.createDataFrame([("Port Foxes",), ("Leafs ",), ("Solo",), ("Ash &amp; Ore <b>Frost</b>*",)],
                                "s string")
     got = df.select(last_token("s"), suffix_flag("s"), strip_marker(cell_text("s"))).collect()
