@@ -23,13 +23,13 @@ TOP_SCORELINES = 5
 
 def season_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Full-season record, points and goals per league, season and team, with
-    the rank by points (ties share a rank). Goals against are the other rows'
-    goals of the same games, from a per-game total instead of a self join."""
-    r = distinct_by_key(results, "id")
-    game_goals = r.groupBy("game_id").agg(F.sum("goals").alias("_game_goals"))
+    the rank by points (ties share a rank). Only rows with codes 1 to 4 of
+    known teams are used; goals against are the other used rows' goals of the
+    same games, from a per-game total instead of a self join."""
     league = distinct_by_key(teams, "id").select(F.col("id").alias("team_id"), "league")
-    rows = (kept_results(r, None).join(league, "team_id")
-            .join(game_goals, "game_id")
+    used = kept_results(distinct_by_key(results, "id"), None).join(league, "team_id")
+    game_goals = used.groupBy("game_id").agg(F.sum("goals").alias("_game_goals"))
+    rows = (used.join(game_goals, "game_id")
             .withColumn("_against", F.col("_game_goals") - F.coalesce("goals", F.lit(0))))
     table = rows.groupBy("league", "year", "team_id").agg(
         F.count(F.lit(1)).alias("gp"),
@@ -219,11 +219,12 @@ def distinct_matchups_approx(schedule: DataFrame, rsd: float = 0.005) -> DataFra
 
 
 SEASON_STANDINGS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM results), t AS (SELECT DISTINCT id, league FROM teams),
+WITH t AS (SELECT DISTINCT id, league FROM teams),
+r AS (SELECT DISTINCT results.* FROM results JOIN t ON t.id = results.team_id
+      WHERE results.points_id BETWEEN 1 AND 4),
 gg AS (SELECT game_id, sum(goals) AS gg FROM r GROUP BY game_id),
 k AS (SELECT r.*, t.league, gg.gg - coalesce(r.goals, 0) AS against FROM r
-      JOIN t ON t.id = r.team_id JOIN gg ON gg.game_id = r.game_id
-      WHERE r.points_id BETWEEN 1 AND 4),
+      JOIN t ON t.id = r.team_id JOIN gg ON gg.game_id = r.game_id),
 s AS (SELECT league, year, team_id, count(*) AS gp,
              count(*) FILTER (WHERE points_id = 1) AS w, count(*) FILTER (WHERE points_id = 2) AS l,
              count(*) FILTER (WHERE points_id = 3) AS otl,
