@@ -21,6 +21,7 @@ from seasonlab.functions.outcomes import WIN, outcome_name, points_for
 from seasonlab.operators.league import (appearances, game_bucket, kept_results,
                                         paired_rows)
 from seasonlab.operators.sequence import distinct_by_key, first_n, number_within
+from seasonlab.sources.csv import write_csv
 
 CUTOFF = 41
 EXCLUDED_SEASONS = (2013,)
@@ -133,7 +134,7 @@ def training_set(teams: DataFrame, schedule: DataFrame, results: DataFrame,
 def write_training_csv(training: DataFrame, path: str) -> None:
     """Writes the training set as CSV with a header; the part files follow
     the order of the input, so a year-then-id ordered set stays ordered."""
-    training.write.option("header", True).csv(path)
+    write_csv(training, path)
 
 
 def cutoff_feature_grid(teams: DataFrame, schedule: DataFrame, results: DataFrame,

@@ -18,6 +18,7 @@ from seasonlab.functions.outcomes import points_table
 from seasonlab.plans.feed import latest_per_game
 from seasonlab.plans.features import training_set
 from seasonlab.sources import snapshots
+from seasonlab.sources.csv import read_csv_typed, write_csv
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, LEAGUE_SCHEMAS, POINTS_SCHEMA
 
 # Tables of a league load, parents first.
@@ -171,19 +172,16 @@ def export_league_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir
     without deleting it. Returns rows written and read per table; with
     ``check``, raises if the rows read back differ from the input as a
     multiset."""
-    csv_options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
-                   "ignoreTrailingWhiteSpace": False}
     typed = {name: _typed(df, name) for name, df in tables.items()}
 
     def write(path: str) -> None:
         for name, df in typed.items():
-            df.write.mode("errorifexists").options(**csv_options).csv(f"{path}/{name}")
+            write_csv(df, f"{path}/{name}")
 
     path = snapshots.commit_files(spark, out_dir, snapshots.next_version(spark, out_dir), write)
     report = []
     for name, df in typed.items():
-        back = (spark.read.schema(SCHEMAS[name]).options(**csv_options)
-                .option("mode", "FAILFAST").option("multiLine", True).csv(f"{path}/{name}"))
+        back = read_csv_typed(spark, f"{path}/{name}", SCHEMAS[name])
         written, read = df.count(), back.count()
         if check and (df.exceptAll(back).count() or back.exceptAll(df).count()):
             raise ValueError(f"{name}: rows read back differ from the rows written")

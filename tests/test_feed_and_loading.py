@@ -167,3 +167,16 @@ def test_team_registry_keys_are_shared_gap_free_and_stable(spark, sf_odd):
              for r in feed.feed_team_registry(records.where(F.col("feed_seq") <= cut)).collect()}
     later = {(r.league, r.name): r.team_key for r in full}
     assert early and all(later[k] == v for k, v in early.items())
+
+
+def test_csv_sources_round_trip_odd_text(spark):
+    from seasonlab.sources.csv import read_csv_inferred, read_csv_typed, write_csv
+    from seasonlab.sources.tables import TEAMS_SCHEMA
+    # Made-up team rows with awkward text.
+    rows = [(1, "Leafs ", ' "Quoted", Town', "L1"), (2, None, "Ash & Ore\nFrost", "L1"),
+            (3, "", "Östervall Icebreakers", "L2")]
+    df = spark.createDataFrame(rows, TEAMS_SCHEMA)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/teams"
+    write_csv(df, path)
+    assert rows_of(read_csv_typed(spark, path, TEAMS_SCHEMA)) == rows_of(df)
+    assert read_csv_inferred(spark, path).columns == ["id", "team", "full_name", "league"]
