@@ -3,9 +3,11 @@
 All three start from rated games: games with exactly two result rows (rows
 with the same id count once) of different teams, both with outcome codes 1 to
 4. Spark reduces them to compact per-season inputs: one row per game for the
-sequential Elo pass, one row per team pair for the two graph ratings. Only
-those reduced rows reach the per-season solvers, which hold one team table
-(Elo) or one season's pair graph (Colley, random walk) in memory.
+sequential Elo pass, one row per team pair for the two graph ratings. Elo
+streams each season's games through one task holding one rating per team.
+Colley and the random walk solve a season in memory when its pair graph is
+under a checked size, and as distributed iterations (joins and aggregates
+per round) when it is larger.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from seasonlab.functions.outcomes import is_valid_code, is_win
 from seasonlab.operators.league import two_sided_games
 from seasonlab.operators.sequence import distinct_by_key
+from seasonlab.session import cut_lineage
 
 ELO_START = 1500.0
 ELO_K = 20.0
@@ -136,10 +139,67 @@ def _colley(pdf: pd.DataFrame) -> pd.DataFrame:
                          "games": n_i.astype("int64"), "rating": x})
 
 
-def colley_ratings(results: DataFrame) -> DataFrame:
-    """Colley rating per team and season from decided rated games."""
-    return season_graph(results, decided_only=True).groupBy("year").applyInPandas(
+def _colley_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    """Conjugate gradients on the Colley system as DataFrame rounds: the
+    matrix-vector product is a join of the search direction with the pair
+    graph and an aggregate per team; step sizes are per-season sums."""
+    pairs = cut_lineage(graph.select("year", "team", "other", F.col("games").cast("double")
+                                     .alias("n_ij")))
+    teams = graph.groupBy("year", "team").agg(F.sum("games").alias("n_i"),
+                                              F.sum("wins").alias("w_i"))
+    b = F.lit(1.0) + (F.col("w_i") - (F.col("n_i") - F.col("w_i"))) / F.lit(2.0)
+
+    def matvec(state: DataFrame, v: str) -> DataFrame:
+        off = (pairs.join(state.select("year", F.col("team").alias("other"),
+                                       F.col(v).alias("_v")), ["year", "other"])
+               .groupBy("year", "team").agg(F.sum(F.col("n_ij") * F.col("_v")).alias("_off")))
+        return state.join(off, ["year", "team"], "left").withColumn(
+            "_a", (F.lit(2.0) + F.col("n_i")) * F.col(v) - F.coalesce("_off", F.lit(0.0)))
+
+    st = teams.select("year", "team", "n_i", b.alias("b"), F.lit(0.5).alias("x"))
+    st = matvec(st, "x").select("year", "team", "n_i", "b", "x",
+                                (F.col("b") - F.col("_a")).alias("r")).withColumn("p", F.col("r"))
+    st = cut_lineage(st)
+    for _ in range(max_rounds):
+        ap = matvec(st, "p")
+        sums = ap.groupBy("year").agg(F.sum(F.col("r") * F.col("r")).alias("_rr"),
+                                      F.sum(F.col("p") * F.col("_a")).alias("_pap"),
+                                      F.sum(F.col("b") * F.col("b")).alias("_bb"))
+        step = F.when(F.col("_pap") > 0, F.col("_rr") / F.col("_pap")).otherwise(F.lit(0.0))
+        moved = cut_lineage(ap.join(sums, "year").select(
+            "year", "team", "n_i", "b", "p", "_rr", "_bb",
+            (F.col("x") + step * F.col("p")).alias("x"),
+            (F.col("r") - step * F.col("_a")).alias("r")))
+        new_rr = moved.groupBy("year").agg(F.sum(F.col("r") * F.col("r")).alias("_rr_new"))
+        st = cut_lineage(moved.join(new_rr, "year").select(
+            "year", "team", "n_i", "b", "x", "r",
+            (F.col("r") + F.when(F.col("_rr") > 0, F.col("_rr_new") / F.col("_rr"))
+             .otherwise(F.lit(0.0)) * F.col("p")).alias("p"),
+            (F.col("_rr_new") / F.greatest(F.col("_bb"), F.lit(1.0))).alias("_res")))
+        worst = st.agg(F.max("_res")).first()[0]
+        st = st.drop("_res")
+        if worst is None or worst <= tolerance:
+            break
+    return st.select(F.col("team").alias("team_id"), "year",
+                     F.col("n_i").cast("long").alias("games"), F.col("x").alias("rating"))
+
+
+def colley_ratings(results: DataFrame, max_group_pairs: int = 2_000_000,
+                   tolerance: float = 1e-24, max_rounds: int = 1000) -> DataFrame:
+    """Colley rating per team and season from decided rated games. Seasons
+    whose pair graph has at most ``max_group_pairs`` rows are solved in
+    memory, one task per season; larger seasons run as distributed conjugate
+    gradients."""
+    graph = cut_lineage(season_graph(results, decided_only=True))
+    sizes = graph.groupBy("year").agg(F.count(F.lit(1)).alias("pairs")).collect()
+    big = [r.year for r in sizes if r.pairs > max_group_pairs]
+    small = graph.where(~F.col("year").isin(*big)) if big else graph
+    out = small.groupBy("year").applyInPandas(
         _colley, "team_id long, year int, games long, rating double")
+    if big:
+        out = out.unionByName(_colley_distributed(graph.where(F.col("year").isin(*big)),
+                                                  tolerance, max_rounds))
+    return out
 
 
 def _win_walk(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -163,8 +223,59 @@ def _win_walk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"team_id": teams, "year": pdf["year"].iloc[0], "score": s / s.sum()})
 
 
-def win_graph_rank(results: DataFrame) -> DataFrame:
+def _walk_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+    """The damped walk by power iteration as DataFrame rounds: each round
+    joins the scores with the loss edges and sums the flow into each team;
+    per-season scalars (team count, mass of teams without losses) are small
+    aggregates. Each round is checkpointed to keep the plan short."""
+    losses = graph.select("year", F.col("team").alias("src"), F.col("other").alias("dst"),
+                          (F.col("games") - F.col("wins")).alias("w")).where(F.col("w") > 0)
+    out_w = losses.groupBy("year", "src").agg(F.sum("w").alias("_out"))
+    edges = cut_lineage(losses.join(out_w, ["year", "src"])
+                        .select("year", "src", "dst", (F.col("w") / F.col("_out")).alias("p")))
+    nodes = graph.select("year", F.col("team").alias("team_id")).distinct()
+    sizes = nodes.groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
+    nodes = cut_lineage(
+        nodes.join(out_w.select("year", F.col("src").alias("team_id"), "_out"),
+                   ["year", "team_id"], "left")
+        .join(sizes, "year").select("year", "team_id", "_n",
+                                    F.col("_out").isNull().alias("_dangling")))
+    scores = cut_lineage(nodes.select("year", "team_id", (F.lit(1.0) / F.col("_n")).alias("score")))
+    for _ in range(max_rounds):
+        flow = (edges.join(scores.withColumnRenamed("team_id", "src"), ["year", "src"])
+                .groupBy("year", F.col("dst").alias("team_id"))
+                .agg(F.sum(F.col("score") * F.col("p")).alias("_flow")))
+        dangling = (scores.join(nodes.where("_dangling").select("year", "team_id"),
+                                ["year", "team_id"])
+                    .groupBy("year").agg(F.sum("score").alias("_dmass")))
+        nxt = (nodes.join(flow, ["year", "team_id"], "left").join(dangling, "year", "left")
+               .select("year", "team_id",
+                       ((F.lit(1.0 - DAMPING) / F.col("_n")) + F.lit(DAMPING) * (
+                           F.coalesce("_flow", F.lit(0.0))
+                           + F.coalesce("_dmass", F.lit(0.0)) / F.col("_n"))).alias("score")))
+        nxt = cut_lineage(nxt)
+        change = (nxt.join(scores.withColumnRenamed("score", "_old"), ["year", "team_id"])
+                  .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0])
+        scores = nxt
+        if change is None or change <= tolerance:
+            break
+    total = scores.groupBy("year").agg(F.sum("score").alias("_t"))
+    return scores.join(total, "year").select(
+        "team_id", "year", (F.col("score") / F.col("_t")).alias("score"))
+
+
+def win_graph_rank(results: DataFrame, max_group_pairs: int = 2_000_000,
+                   tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """Random-walk score per team and season on the graph in which every
-    loss points from loser to winner."""
-    return season_graph(results, decided_only=True).groupBy("year").applyInPandas(
-        _win_walk, "team_id long, year int, score double")
+    loss points from loser to winner. Seasons whose pair graph has at most
+    ``max_group_pairs`` rows are solved in memory, one task per season; larger
+    seasons run as distributed power iteration."""
+    graph = cut_lineage(season_graph(results, decided_only=True))
+    sizes = graph.groupBy("year").agg(F.count(F.lit(1)).alias("pairs")).collect()
+    big = [r.year for r in sizes if r.pairs > max_group_pairs]
+    small = graph.where(~F.col("year").isin(*big)) if big else graph
+    out = small.groupBy("year").applyInPandas(_win_walk, "team_id long, year int, score double")
+    if big:
+        out = out.unionByName(_walk_distributed(graph.where(F.col("year").isin(*big)),
+                                                tolerance, max_rounds))
+    return out
