@@ -75,3 +75,21 @@ def test_tuned_model_beats_majority_and_survives_reload(spark, rows, sf_mid):
     relabelled = rows_of(loaded.predict(current.withColumn("id", F.col("id") + 0))
                          .select("id", "year", "prediction"))
     assert relabelled == again
+
+
+def test_distributed_boosting_gives_the_same_grid(spark, rows):
+    from seasonlab.models import boosting
+    study = playoff.split_study(rows)
+    grid = {"depths": (1, 3), "trees": (2, 4), "rates": (0.3,)}
+    grouped = playoff.tune(spark, {"s": study}, **grid)["s"]
+    old = boosting.MAX_GROUP_ROWS
+    try:
+        boosting.MAX_GROUP_ROWS = 0
+        spread = playoff.tune(spark, {"s": study}, **grid)["s"]
+    finally:
+        boosting.MAX_GROUP_ROWS = old
+    def rounded(grid):
+        return [tuple(round(v, 9) for v in row) for row in grid]
+
+    assert rounded(spread.grid_scores) == rounded(grouped.grid_scores)
+    assert (spread.test_correct, spread.test_total) == (grouped.test_correct, grouped.test_total)
