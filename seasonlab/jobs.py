@@ -72,6 +72,13 @@ def scoring_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.scoring_set(lg.teams, lg.schedule, lg.results)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each season's features compare with all seasons, the season in
+    progress included."""
+    lg = _league(spark, tables_dir)
+    return features.feature_drift(features.scoring_set(lg.teams, lg.schedule, lg.results))
+
+
 def cutoff_feature_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = _league(spark, tables_dir)
     return features.cutoff_feature_grid(lg.teams, lg.schedule, lg.results, lg.playoffs)
@@ -113,6 +120,11 @@ def orphan_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.orphan_violations(_league(spark, tables_dir).tables())
 
 
+def schedule_results_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return validation.schedule_results_gap(lg.schedule, lg.results, lg.playoffs)
+
+
 def type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.type_violations(read_table(spark, tables_dir, "teams"),
                                       read_table(spark, tables_dir, "game_feed"))

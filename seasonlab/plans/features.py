@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import WIN, outcome_name, points_for
@@ -194,6 +194,39 @@ def team_appearances(schedule: DataFrame, teams: DataFrame) -> DataFrame:
     return appearances(distinct_by_key(schedule, "id"), teams)
 
 
+FEATURE_COLUMNS = ("wins", "points", "goal_diff", "strength")
+
+
+def feature_drift(feature_rows: DataFrame,
+                  columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Per season and feature: values, mean, sample standard deviation, range,
+    and ``shift``, the distance of the season's mean from the mean over all
+    seasons in all-season standard deviations.
+
+    Fed with the scoring set it shows whether the in-progress season still
+    looks like the seasons the model was trained on. One aggregation per
+    (season, feature) keeps the value count and sums; the all-season figures
+    are pooled from those sums with a window over the small per-season table,
+    so the feature plan runs once.
+    """
+    long = (feature_rows.select("year", *[F.col(c).cast("double").alias(c) for c in columns])
+            .unpivot(["year"], list(columns), "feature", "value"))
+    per_season = long.groupBy("year", "feature").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"), F.sum("value").alias("_s1"),
+        F.sum(F.col("value") * F.col("value")).alias("_s2"))
+    every = Window.partitionBy("feature")
+    n_all, s1_all, s2_all = (F.sum("n").over(every), F.sum("_s1").over(every),
+                             F.sum("_s2").over(every))
+    pooled_mean = s1_all / n_all
+    pooled_var = F.when(n_all > 1, (s2_all - s1_all * s1_all / n_all) / (n_all - 1))
+    pooled_std = F.sqrt(F.greatest(pooled_var, F.lit(0.0)))
+    return per_season.select(
+        "year", "feature", "n", "mean", "std", "min", "max",
+        F.when(pooled_std > 0, (F.col("mean") - pooled_mean) / pooled_std).alias("shift"))
+
+
 # Reference SQL (DuckDB) stating each result above over the raw tables.
 _DEDUPED = """
 r AS (SELECT DISTINCT * FROM results),
@@ -305,3 +338,21 @@ SELECT game_id, year, team_id,
        CASE WHEN team_id = away_id THEN home_id ELSE away_id END AS opponent_id,
        team_id = home_id AS is_home
 FROM app WHERE team_id IN (SELECT id FROM t)"""
+
+FEATURE_DRIFT_SQL = _sql(
+    _DEDUPED, _WINS_CTE, _GOAL_DIFF_CTE, _STRENGTH_CTE,
+    """
+f AS (SELECT wins.year, CAST(wins.wins AS DOUBLE) AS wins, CAST(wins.points AS DOUBLE) AS points,
+             CAST(gd.goal_diff AS DOUBLE) AS goal_diff, CAST(strength.strength AS DOUBLE) AS strength
+      FROM wins JOIN gd ON gd.team_id = wins.id AND gd.year = wins.year
+      JOIN strength ON strength.id = wins.id AND strength.year = wins.year),
+l AS (SELECT year, 'wins' AS feature, wins AS value FROM f
+      UNION ALL SELECT year, 'points', points FROM f
+      UNION ALL SELECT year, 'goal_diff', goal_diff FROM f
+      UNION ALL SELECT year, 'strength', strength FROM f),
+ps AS (SELECT year, feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+              min(value) AS min, max(value) AS max FROM l GROUP BY year, feature),
+al AS (SELECT feature, avg(value) AS m, stddev_samp(value) AS sd FROM l GROUP BY feature)""",
+    select="""SELECT ps.year, ps.feature, CAST(ps.n AS BIGINT) AS n, ps.mean, ps.std, ps.min, ps.max,
+       CASE WHEN al.sd > 0 THEN (ps.mean - al.m) / al.sd END AS shift
+FROM ps JOIN al ON al.feature = ps.feature""")

@@ -192,6 +192,44 @@ def playoff_label_audit(teams: DataFrame, results: DataFrame, playoffs: DataFram
         "league", "year", "teams", "qualified", "conflicts")
 
 
+def schedule_results_gap(schedule: DataFrame, results: DataFrame,
+                         playoffs: DataFrame) -> DataFrame:
+    """Per season: scheduled games, how many of them have result rows, how
+    many have none, and how many games named by result rows are missing from
+    the schedule.
+
+    A season is finished when some team-season of it carries a qualification
+    label. In a finished season every scheduled game should have results, so
+    ``missing_results`` there is lost data; in the season in progress it is
+    the games still to play. A game's season is its scheduled year (the
+    smallest if copies disagree), else the smallest year of its result rows.
+    Rows without a game id are left to ``null_violations``. Schedule and
+    result rows are reduced to one row per game in a single aggregation with
+    a map-side partial step; a game has a handful of rows, so no key is hot.
+    """
+    sched = schedule.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("game_id"), F.col("year").alias("_s_year"),
+        F.lit(None).cast("int").alias("_r_year"), F.lit(1).alias("_s"), F.lit(0).alias("_r"))
+    res = results.where(F.col("game_id").isNotNull()).select(
+        "game_id", F.lit(None).cast("int").alias("_s_year"), F.col("year").alias("_r_year"),
+        F.lit(0).alias("_s"), F.lit(1).alias("_r"))
+    per_game = sched.unionByName(res).groupBy("game_id").agg(
+        F.min("_s_year").alias("_s_year"), F.min("_r_year").alias("_r_year"),
+        F.max("_s").alias("_s"), F.max("_r").alias("_r"))
+    scheduled, has_results = F.col("_s") == 1, F.col("_r") == 1
+    per_season = (per_game
+                  .withColumn("year", F.when(scheduled, F.col("_s_year")).otherwise(F.col("_r_year")))
+                  .groupBy("year").agg(
+                      F.count_if(scheduled).alias("scheduled_games"),
+                      F.count_if(scheduled & has_results).alias("games_with_results"),
+                      F.count_if(scheduled & ~has_results).alias("missing_results"),
+                      F.count_if(~scheduled).alias("unscheduled_games")))
+    labelled = playoffs.select("year").distinct().withColumn("_finished", F.lit(True))
+    return per_season.join(labelled, "year", "left").select(
+        "year", F.coalesce(F.col("_finished"), F.lit(False)).alias("finished"),
+        "scheduled_games", "games_with_results", "missing_results", "unscheduled_games")
+
+
 NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
     f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls FROM {t}"
@@ -266,3 +304,21 @@ SELECT l.league, l.year, CAST(count(DISTINCT l.team_id) AS BIGINT) AS teams,
        CAST(coalesce(max(c.conflicts), 0) AS BIGINT) AS conflicts
 FROM l LEFT JOIN c ON c.league = l.league AND c.year = l.year
 GROUP BY l.league, l.year"""
+
+SCHEDULE_RESULTS_GAP_SQL = """
+WITH u AS (SELECT id AS game_id, year AS s_year, NULL::INT AS r_year, 1 AS s, 0 AS r
+           FROM schedule WHERE id IS NOT NULL
+           UNION ALL
+           SELECT game_id, NULL::INT, year, 0, 1 FROM results WHERE game_id IS NOT NULL),
+g AS (SELECT game_id, min(s_year) AS s_year, min(r_year) AS r_year, max(s) AS s, max(r) AS r
+      FROM u GROUP BY game_id),
+y AS (SELECT CASE WHEN s = 1 THEN s_year ELSE r_year END AS year,
+             CAST(count(*) FILTER (WHERE s = 1) AS BIGINT) AS scheduled_games,
+             CAST(count(*) FILTER (WHERE s = 1 AND r = 1) AS BIGINT) AS games_with_results,
+             CAST(count(*) FILTER (WHERE s = 1 AND r = 0) AS BIGINT) AS missing_results,
+             CAST(count(*) FILTER (WHERE s = 0) AS BIGINT) AS unscheduled_games
+      FROM g GROUP BY 1)
+SELECT y.year, coalesce(y.year IN (SELECT year FROM playoffs WHERE year IS NOT NULL), false)
+         AS finished,
+       scheduled_games, games_with_results, missing_results, unscheduled_games
+FROM y"""

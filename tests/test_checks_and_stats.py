@@ -29,6 +29,9 @@ CASES = [
     ("playoff_label_audit", lambda s, d: validation.playoff_label_audit(
         League.read(s, d).teams, League.read(s, d).results, League.read(s, d).playoffs),
      validation.PLAYOFF_LABEL_AUDIT_SQL),
+    ("schedule_results_gap", lambda s, d: validation.schedule_results_gap(
+        League.read(s, d).schedule, League.read(s, d).results, League.read(s, d).playoffs),
+     validation.SCHEDULE_RESULTS_GAP_SQL),
     ("season_standings", lambda s, d: standings.season_standings(
         League.read(s, d).results, League.read(s, d).teams), standings.SEASON_STANDINGS_SQL),
     ("head_to_head", lambda s, d: standings.head_to_head(League.read(s, d).results),
@@ -110,3 +113,19 @@ def test_null_violations_count_each_copy(spark, sf_odd):
     out = {(r.table_name, r.column_name): r.nulls for r in
            validation.null_violations(League.read(spark, sf_odd).tables()).collect()}
     assert len(out) == 18 and out[("results", "id")] == 0
+
+
+def test_schedule_results_gap_by_hand(spark):
+    """A finished season with a lost game, a copied schedule row, a result
+    of an unscheduled game and rows without a game id."""
+    schedule = spark.createDataFrame(
+        [(10, 2001, 1, 2), (10, 2001, 1, 2), (11, 2001, 2, 1), (12, 2002, 1, 2), (None, 2002, 1, 2)],
+        "id long, year int, away_id long, home_id long")
+    results = spark.createDataFrame(
+        [(1, 10, 2001, 1, 3, 1), (2, 10, 2001, 2, 1, 2), (3, 99, 2001, 1, 2, 1),
+         (4, 99, 2001, 2, 0, 2), (5, None, 2002, 1, 1, 1), (6, 12, 2002, 2, None, 5)],
+        "id long, game_id long, year int, team_id long, goals int, points_id long")
+    playoffs = spark.createDataFrame([(1, 1, 2001, 1), (2, 2, None, 0)],
+                                     "id long, team_id long, year int, playoffs int")
+    got = rows_of(validation.schedule_results_gap(schedule, results, playoffs))
+    assert got == [(2001, True, 2, 1, 1, 1), (2002, False, 1, 1, 0, 0)]

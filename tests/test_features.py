@@ -36,6 +36,9 @@ CASES = [
      features.OPPONENT_PAIRS_SQL),
     ("team_appearances", lambda lg: features.team_appearances(lg.schedule, lg.teams),
      features.TEAM_APPEARANCES_SQL),
+    ("feature_drift",
+     lambda lg: features.feature_drift(features.scoring_set(lg.teams, lg.schedule, lg.results)),
+     features.FEATURE_DRIFT_SQL),
 ]
 
 
@@ -78,3 +81,21 @@ def test_cutoff_grid_at_41_is_the_training_set(spark, sf_small):
     at41 = grid.where("n = 41").drop("n")
     ts = features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs)
     assert rows_of(at41) == rows_of(ts)
+
+
+def test_feature_drift_by_hand(spark):
+    """Two seasons of two teams: pooled figures come from all four values."""
+    rows = spark.createDataFrame(
+        [(1, 2001, 1, 2, None, 4), (2, 2001, 3, 6, None, 4),
+         (1, 2002, 5, 10, 2, 4), (2, 2002, 7, 14, -2, 4)],
+        "id long, year int, wins long, points long, goal_diff long, strength long")
+    got = {(r.year, r.feature): r for r in features.feature_drift(rows).collect()}
+    assert len(got) == 8
+    w1, w2 = got[(2001, "wins")], got[(2002, "wins")]
+    assert (w1.n, w1.mean, w1.min, w1.max) == (2, 2.0, 1.0, 3.0)
+    sd = (sum((v - 4.0) ** 2 for v in (1, 3, 5, 7)) / 3) ** 0.5
+    assert w1.shift == pytest.approx(-2.0 / sd) and w2.shift == pytest.approx(2.0 / sd)
+    gd = got[(2001, "goal_diff")]
+    assert gd.n == 0 and gd.mean is None and gd.shift is None
+    assert got[(2002, "goal_diff")].shift == pytest.approx(0.0)
+    assert got[(2001, "strength")].std == 0.0 and got[(2001, "strength")].shift is None
