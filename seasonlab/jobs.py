@@ -421,6 +421,15 @@ def score_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/keyed")
 
 
+def rank_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well ranking by points at the cutoff alone predicts qualification,
+    per league-season: the bar the tuned model is measured against."""
+    lg = _league(spark, tables_dir)
+    training = features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs,
+                                     ordered=False)
+    return playoff.rank_baseline(training, lg.teams)
+
+
 def playoff_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on seasons before the last finished one and scores that season."""
     rows = _training(spark, tables_dir)

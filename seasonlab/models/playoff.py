@@ -325,6 +325,29 @@ def scorecard_accuracy(card: DataFrame) -> float:
     return row.c / row.n if row.n else 0.0
 
 
+def rank_baseline(training: DataFrame, teams: DataFrame) -> DataFrame:
+    """The standings baseline the model has to beat, per league-season with
+    labels: predict that the teams ranked in the top q by points at the
+    cutoff qualify, where q is the number of labelled qualifiers (teams tied
+    at the line all count as predicted), and report how many labels that
+    gets right.
+
+    Both the qualifier count and the rank are windows over the same
+    (league, year) partitioning, and the final count reuses it, so the
+    training rows are shuffled once.
+    """
+    league = teams.dropDuplicates(["id"]).select("id", "league")
+    group = Window.partitionBy("league", "year")
+    rows = (training.select("id", "year", "points", LABEL).join(league, "id")
+            .withColumn("_q", F.count_if(F.col(LABEL) == 1).over(group))
+            .withColumn("_rank", F.rank().over(group.orderBy(F.col("points").desc_nulls_last())))
+            .withColumn("prediction", (F.col("_rank") <= F.col("_q")).cast("int")))
+    return (rows.groupBy("league", "year").agg(
+        F.count(F.lit(1)).alias("teams"), F.max("_q").alias("qualifiers"),
+        F.count_if(F.col("prediction") == F.col(LABEL)).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("teams")))
+
+
 def _over_training_set(select: str) -> str:
     from seasonlab.plans.features import TRAINING_SET_SQL
     return f"WITH ts AS ({TRAINING_SET_SQL})\n{select}"
@@ -351,3 +374,14 @@ SELECT id, year, playoffs,
        CASE WHEN ss > 0 THEN (strength - ms) / ss WHEN strength IS NOT NULL THEN 0.0 END
          AS z_strength
 FROM ts, s""")
+
+RANK_BASELINE_SQL = _over_training_set("""
+, t AS (SELECT DISTINCT id, league FROM teams),
+r AS (SELECT t.league, ts.year, ts.playoffs,
+             count(*) FILTER (WHERE ts.playoffs = 1) OVER (PARTITION BY t.league, ts.year) AS q,
+             rank() OVER (PARTITION BY t.league, ts.year ORDER BY ts.points DESC NULLS LAST) AS rk
+      FROM ts JOIN t ON t.id = ts.id)
+SELECT league, year, CAST(count(*) AS BIGINT) AS teams, CAST(max(q) AS BIGINT) AS qualifiers,
+       CAST(count(*) FILTER (WHERE CAST(rk <= q AS INT) = playoffs) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE CAST(rk <= q AS INT) = playoffs) / count(*) AS accuracy
+FROM r GROUP BY league, year""")

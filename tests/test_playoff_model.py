@@ -32,6 +32,26 @@ def test_folds_and_scaling_match_reference_sql(spark, sf_mid, rows):
     assert_same(playoff.standardize_features(rows), con, playoff.STANDARDIZE_FEATURES_SQL)
 
 
+def test_rank_baseline_matches_reference_sql(spark, sf_mid, rows):
+    assert_same(playoff.rank_baseline(rows, League.read(spark, sf_mid).teams), duck(sf_mid),
+                playoff.RANK_BASELINE_SQL)
+
+
+def test_rank_baseline_by_hand(spark):
+    """Two qualifiers in league A; teams 2 and 3 tie at the line and are both
+    predicted in. League B's teams are not mixed in; a copied team row
+    counts once."""
+    training = spark.createDataFrame(
+        [(1, 2001, 60, 1), (2, 2001, 50, 1), (3, 2001, 50, 0), (4, 2001, 40, 0),
+         (5, 2001, 10, 1), (6, 2001, 30, 0)],
+        "id long, year int, points long, playoffs int")
+    teams = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (3, "A"), (4, "A"), (4, "A"), (5, "B"), (6, "B")],
+        "id long, league string")
+    got = rows_of(playoff.rank_baseline(training, teams))
+    assert got == [("A", 2001, 4, 2, 3, 0.75), ("B", 2001, 2, 1, 0, 0.0)]
+
+
 def test_holdout_has_exact_size_and_ignores_partitioning(rows):
     n = rows.count()
     split = playoff.holdout_split(rows)
