@@ -82,7 +82,15 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 def latest_pages(pages: DataFrame, kind: str) -> DataFrame:
     """The html of the latest good fetch of each page of one kind:
-    ``page_id, league, year, html``."""
+    ``page_id, league, year, html``.
+
+    The bodies are filtered to successful fetches of that kind before they
+    meet the chosen ids, so a join that cannot be broadcast shuffles only
+    the bodies that may be chosen, not those of other pages or errors.
+    """
     chosen = latest_fetches(pages).where(F.col("kind") == kind).select(
         "page_id", "league", "year")
-    return pages.select("page_id", "html").join(chosen, "page_id")
+    bodies = (page_kind(pages.select("page_id", "url", "status", "html"))
+              .where((F.col("status") == OK) & (F.col("kind") == kind))
+              .select("page_id", "html"))
+    return bodies.join(chosen, "page_id")
