@@ -485,6 +485,10 @@ def win_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.win_graph_rank(_league(spark, tables_dir).results)
 
 
+def one_goal_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standings.one_goal_games(_league(spark, tables_dir).results)
+
+
 def pythagorean_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = _league(spark, tables_dir)
     return standings.pythagorean_standings(lg.results, lg.teams)

@@ -354,6 +354,33 @@ FROM g LEFT JOIN w ON w.team_id = g.team_id AND w.year = g.year
 LEFT JOIN p ON p.team_id = g.team_id AND p.year = g.year"""
 
 
+def one_goal_games(results: DataFrame) -> DataFrame:
+    """Each team's record in games decided by one goal, per season, next to
+    all its games: ``games, one_goal_games, one_goal_wins, one_goal_points``
+    and the share of its games that were one-goal games.
+
+    Games count when they have exactly two rows of different teams with codes
+    1 to 4 and both goals known. A strong one-goal record with an ordinary
+    goal margin is usually luck that does not last. Games are reduced to one
+    row per game, then turned into one row per side and grouped with a
+    map-side partial step, so a team that plays many games is not a hot key.
+    """
+    g = two_sided_games(distinct_by_key(results, "id")).where(
+        is_valid_code("a_code") & is_valid_code("b_code") & (F.col("a_team") != F.col("b_team"))
+        & F.col("a_goals").isNotNull() & F.col("b_goals").isNotNull())
+    close = F.abs(F.col("a_goals") - F.col("b_goals")) == 1
+    sides = g.select("year", close.alias("_close"), F.inline(F.array(
+        F.struct(F.col("a_team").alias("team_id"), F.col("a_code").alias("code")),
+        F.struct(F.col("b_team").alias("team_id"), F.col("b_code").alias("code")))))
+    return (sides.groupBy("team_id", "year").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("_close").alias("one_goal_games"),
+        F.count_if(F.col("_close") & is_win("code")).alias("one_goal_wins"),
+        F.coalesce(F.sum(F.when(F.col("_close"), points_for("code"))), F.lit(0))
+        .cast("bigint").alias("one_goal_points"))
+        .withColumn("one_goal_share", F.col("one_goal_games") / F.col("games")))
+
+
 def pythagorean_standings(results: DataFrame, teams: DataFrame, exponent: float = 2.0) -> DataFrame:
     """Expected points from goals for and against next to actual points, per
     league, season and team: expected share = GF^e / (GF^e + GA^e) of the 2
@@ -383,3 +410,19 @@ SELECT league, year, team_id, gp, points, goals_for, goals_against,
             THEN power(goals_for, 2.0) / (power(goals_for, 2.0) + power(goals_against, 2.0))
                  * 2.0 * gp END AS luck
 FROM st"""
+
+ONE_GOAL_GAMES_SQL = f"""
+WITH {_TWO_SIDED},
+k AS (SELECT year, abs(a_goals - b_goals) = 1 AS close, a_team, b_team, a_code, b_code FROM g
+      WHERE a_code BETWEEN 1 AND 4 AND b_code BETWEEN 1 AND 4 AND a_team <> b_team
+        AND a_goals IS NOT NULL AND b_goals IS NOT NULL),
+s AS (SELECT year, close, a_team AS team_id, a_code AS code FROM k
+      UNION ALL SELECT year, close, b_team, b_code FROM k)
+SELECT team_id, year, CAST(count(*) AS BIGINT) AS games,
+       CAST(count(*) FILTER (WHERE close) AS BIGINT) AS one_goal_games,
+       CAST(count(*) FILTER (WHERE close AND code IN (1, 4)) AS BIGINT) AS one_goal_wins,
+       CAST(coalesce(sum(CASE WHEN close THEN CASE code WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2
+                                                   ELSE 0 END END), 0) AS BIGINT)
+         AS one_goal_points,
+       count(*) FILTER (WHERE close) / count(*) AS one_goal_share
+FROM s GROUP BY team_id, year"""

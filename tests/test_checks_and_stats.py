@@ -51,6 +51,8 @@ CASES = [
      standings.ROLLING_FORM_SQL),
     ("win_streaks", lambda s, d: standings.win_streaks(League.read(s, d).results),
      standings.WIN_STREAKS_SQL),
+    ("one_goal_games", lambda s, d: standings.one_goal_games(League.read(s, d).results),
+     standings.ONE_GOAL_GAMES_SQL),
     ("pythagorean_standings", lambda s, d: standings.pythagorean_standings(
         League.read(s, d).results, League.read(s, d).teams),
      standings.PYTHAGOREAN_STANDINGS_SQL),
@@ -129,3 +131,18 @@ def test_schedule_results_gap_by_hand(spark):
                                      "id long, team_id long, year int, playoffs int")
     got = rows_of(validation.schedule_results_gap(schedule, results, playoffs))
     assert got == [(2001, True, 2, 1, 1, 1), (2002, False, 1, 1, 0, 0)]
+
+
+def test_one_goal_games_by_hand(spark):
+    """A one-goal regulation game, a one-goal overtime game, a blowout, and
+    games left out: a NULL goal, an unknown code, a third row, and a copy."""
+    results = spark.createDataFrame(
+        [(1, 10, 2001, 1, 2, 1), (2, 10, 2001, 2, 1, 2),
+         (3, 11, 2001, 1, 2, 3), (4, 11, 2001, 2, 3, 1), (4, 11, 2001, 2, 3, 1),
+         (5, 12, 2001, 1, 4, 1), (6, 12, 2001, 2, 1, 2),
+         (7, 13, 2001, 1, None, 2), (8, 13, 2001, 2, 1, 1),
+         (9, 14, 2001, 1, 2, 5), (10, 14, 2001, 2, 1, 2),
+         (11, 15, 2001, 1, 2, 1), (12, 15, 2001, 2, 1, 2), (13, 15, 2001, 3, 0, 2)],
+        "id long, game_id long, year int, team_id long, goals int, points_id long")
+    got = rows_of(standings.one_goal_games(results))
+    assert got == [(1, 2001, 3, 2, 1, 3, round(2 / 3, 6)), (2, 2001, 3, 2, 1, 2, round(2 / 3, 6))]
