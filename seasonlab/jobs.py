@@ -485,6 +485,11 @@ def win_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.win_graph_rank(_league(spark, tables_dir).results)
 
 
+def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return standings.home_advantage(lg.schedule, lg.results, lg.teams)
+
+
 def one_goal_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standings.one_goal_games(_league(spark, tables_dir).results)
 

@@ -381,6 +381,49 @@ def one_goal_games(results: DataFrame) -> DataFrame:
         .withColumn("one_goal_share", F.col("one_goal_games") / F.col("games")))
 
 
+def home_advantage(schedule: DataFrame, results: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per league (of the home team) and season: games, home wins, the home
+    side's share of wins and of points, and its mean goal margin.
+
+    Games count when their two result rows (codes 1 to 4, goals known) are
+    the two scheduled sides, so a row of a team that is not in the game
+    leaves the game out. Results are first reduced to one row per game, then
+    joined with the schedule on the game id; the league comes from a lookup
+    on the (small, size-checked by the optimizer) team table.
+    """
+    g = two_sided_games(distinct_by_key(results, "id")).where(
+        is_valid_code("a_code") & is_valid_code("b_code")
+        & F.col("a_goals").isNotNull() & F.col("b_goals").isNotNull())
+    games = (distinct_by_key(schedule, "id")
+             .where(F.col("away_id") != F.col("home_id"))
+             .select(F.col("id").alias("game_id"), "away_id", "home_id"))
+    a_home = (F.col("a_team") == F.col("home_id")) & (F.col("b_team") == F.col("away_id"))
+    b_home = (F.col("b_team") == F.col("home_id")) & (F.col("a_team") == F.col("away_id"))
+
+    def home_side(a_value: str, b_value: str):
+        return F.when(a_home, F.col(a_value)).otherwise(F.col(b_value))
+
+    sided = (g.join(games, "game_id").where(a_home | b_home)
+             .select("year", "home_id",
+                     home_side("a_code", "b_code").alias("_hc"),
+                     home_side("b_code", "a_code").alias("_ac"),
+                     (home_side("a_goals", "b_goals") - home_side("b_goals", "a_goals"))
+                     .alias("_margin")))
+    league = distinct_by_key(teams, "id").select(F.col("id").alias("home_id"), "league")
+    out = sided.join(league, "home_id").groupBy("league", "year").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(is_win("_hc")).alias("home_wins"),
+        F.sum(points_for("_hc")).cast("bigint").alias("_hp"),
+        F.sum(points_for("_ac")).cast("bigint").alias("_ap"),
+        F.avg("_margin").alias("home_goal_margin"))
+    return out.select(
+        "league", "year", "games", "home_wins",
+        (F.col("home_wins") / F.col("games")).alias("home_win_share"),
+        F.when(F.col("_hp") + F.col("_ap") > 0, F.col("_hp") / (F.col("_hp") + F.col("_ap")))
+        .alias("home_points_share"),
+        "home_goal_margin")
+
+
 def pythagorean_standings(results: DataFrame, teams: DataFrame, exponent: float = 2.0) -> DataFrame:
     """Expected points from goals for and against next to actual points, per
     league, season and team: expected share = GF^e / (GF^e + GA^e) of the 2
@@ -426,3 +469,28 @@ SELECT team_id, year, CAST(count(*) AS BIGINT) AS games,
          AS one_goal_points,
        count(*) FILTER (WHERE close) / count(*) AS one_goal_share
 FROM s GROUP BY team_id, year"""
+
+HOME_ADVANTAGE_SQL = f"""
+WITH {_TWO_SIDED},
+s AS (SELECT DISTINCT id, away_id, home_id FROM schedule WHERE away_id <> home_id),
+t AS (SELECT DISTINCT id, league FROM teams),
+k AS (SELECT g.year, s.home_id,
+             CASE WHEN g.a_team = s.home_id THEN g.a_code ELSE g.b_code END AS hc,
+             CASE WHEN g.a_team = s.home_id THEN g.b_code ELSE g.a_code END AS ac,
+             CASE WHEN g.a_team = s.home_id THEN g.a_goals - g.b_goals
+                  ELSE g.b_goals - g.a_goals END AS margin
+      FROM g JOIN s ON s.id = g.game_id
+      WHERE g.a_code BETWEEN 1 AND 4 AND g.b_code BETWEEN 1 AND 4
+        AND g.a_goals IS NOT NULL AND g.b_goals IS NOT NULL
+        AND ((g.a_team = s.home_id AND g.b_team = s.away_id)
+             OR (g.b_team = s.home_id AND g.a_team = s.away_id))),
+p AS (SELECT t.league, k.year, count(*) AS games,
+             count(*) FILTER (WHERE hc IN (1, 4)) AS home_wins,
+             sum(CASE hc WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS hp,
+             sum(CASE ac WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS ap,
+             avg(margin) AS home_goal_margin
+      FROM k JOIN t ON t.id = k.home_id GROUP BY t.league, k.year)
+SELECT league, year, CAST(games AS BIGINT) AS games, CAST(home_wins AS BIGINT) AS home_wins,
+       home_wins / games AS home_win_share,
+       CASE WHEN hp + ap > 0 THEN hp / (hp + ap) END AS home_points_share, home_goal_margin
+FROM p"""

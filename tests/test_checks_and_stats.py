@@ -51,6 +51,9 @@ CASES = [
      standings.ROLLING_FORM_SQL),
     ("win_streaks", lambda s, d: standings.win_streaks(League.read(s, d).results),
      standings.WIN_STREAKS_SQL),
+    ("home_advantage", lambda s, d: standings.home_advantage(
+        League.read(s, d).schedule, League.read(s, d).results, League.read(s, d).teams),
+     standings.HOME_ADVANTAGE_SQL),
     ("one_goal_games", lambda s, d: standings.one_goal_games(League.read(s, d).results),
      standings.ONE_GOAL_GAMES_SQL),
     ("pythagorean_standings", lambda s, d: standings.pythagorean_standings(
@@ -146,3 +149,21 @@ def test_one_goal_games_by_hand(spark):
         "id long, game_id long, year int, team_id long, goals int, points_id long")
     got = rows_of(standings.one_goal_games(results))
     assert got == [(1, 2001, 3, 2, 1, 3, round(2 / 3, 6)), (2, 2001, 3, 2, 1, 2, round(2 / 3, 6))]
+
+
+def test_home_advantage_by_hand(spark):
+    """League A: a home win 3-1, an away overtime win 2-3 (home gets 1 point),
+    a game whose rows name a team not scheduled in it, and a copied schedule
+    row. A game with the same team on both sides is left out."""
+    schedule = spark.createDataFrame(
+        [(10, 2001, 2, 1), (10, 2001, 2, 1), (11, 2001, 1, 2), (12, 2001, 1, 2),
+         (13, 2001, 1, 1)], "id long, year int, away_id long, home_id long")
+    results = spark.createDataFrame(
+        [(1, 10, 2001, 2, 1, 2), (2, 10, 2001, 1, 3, 1),
+         (3, 11, 2001, 1, 3, 1), (4, 11, 2001, 2, 2, 3),
+         (5, 12, 2001, 1, 3, 1), (6, 12, 2001, 3, 2, 2),
+         (7, 13, 2001, 1, 3, 1), (8, 13, 2001, 1, 2, 2)],
+        "id long, game_id long, year int, team_id long, goals int, points_id long")
+    teams = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "id long, league string")
+    got = rows_of(standings.home_advantage(schedule, results, teams))
+    assert got == [("A", 2001, 2, 1, 0.5, 0.6, 0.5)]

@@ -12,7 +12,8 @@ FACT_JOBS = ["training_set", "scoring_set", "number_team_games", "rolling_form",
              "season_standings", "head_to_head", "game_result_consistency", "key_violations",
              "orphan_violations", "midseason_cutoff", "goal_diff", "remaining_strength",
              "full_season_strength", "home_away_splits", "opponent_pairs", "extract_game_cells",
-             "schedule_results_gap", "feature_drift", "rank_baseline", "one_goal_games"]
+             "schedule_results_gap", "feature_drift", "rank_baseline", "one_goal_games",
+             "home_advantage"]
 
 
 def _plan(df) -> str:
