@@ -477,6 +477,10 @@ def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.elo_ratings(_league(spark, tables_dir).results)
 
 
+def elo_pregame_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.elo_pregame_accuracy(_league(spark, tables_dir).results)
+
+
 def colley_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.colley_ratings(_league(spark, tables_dir).results)
 

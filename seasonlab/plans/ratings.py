@@ -38,6 +38,12 @@ def rated_games(results: DataFrame) -> DataFrame:
         "game_id", "year", "a_team", "b_team", "a_code", "b_code")
 
 
+def _elo_update(ra: float, rb: float, score_a: float) -> tuple[float, float, float]:
+    """A's expected score and both ratings after a game with A's score."""
+    ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
+    return ea, ra + ELO_K * (score_a - ea), rb + ELO_K * ((1.0 - score_a) - (1.0 - ea))
+
+
 def _elo_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Applies the games of each season in game order; the input partition is
     sorted by (year, game_id), so one pass with a rating table per season."""
@@ -58,10 +64,8 @@ def _elo_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if done is not None:
                     yield done
                 year, rating, games = y, {}, {}
-            ra, rb = rating.get(a, ELO_START), rating.get(b, ELO_START)
-            ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
-            rating[a] = ra + ELO_K * (s - ea)
-            rating[b] = rb + ELO_K * ((1.0 - s) - (1.0 - ea))
+            _, rating[a], rating[b] = _elo_update(rating.get(a, ELO_START),
+                                                  rating.get(b, ELO_START), s)
             games[a] = games.get(a, 0) + 1
             games[b] = games.get(b, 0) + 1
     done = flush()
@@ -69,18 +73,72 @@ def _elo_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield done
 
 
-def elo_ratings(results: DataFrame) -> DataFrame:
-    """Elo rating per team and season after its last game: every team starts
-    each season at 1500; each game moves both sides by K (S - E)."""
+def _elo_pregame_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Like ``_elo_stream``, but emits every game with both ratings before it
+    and A's expected score, one output batch per input batch."""
+    year, rating = None, {}
+    for pdf in batches:
+        ra_out, rb_out, ea_out = [], [], []
+        for y, a, b, s in zip(pdf["year"].tolist(), pdf["a_team"].tolist(),
+                              pdf["b_team"].tolist(), pdf["score_a"].tolist()):
+            if y != year:
+                year, rating = y, {}
+            ra, rb = rating.get(a, ELO_START), rating.get(b, ELO_START)
+            ea, rating[a], rating[b] = _elo_update(ra, rb, s)
+            ra_out.append(ra)
+            rb_out.append(rb)
+            ea_out.append(ea)
+        yield pd.DataFrame({"year": pdf["year"].to_numpy(), "game_id": pdf["game_id"].to_numpy(),
+                            "a_rating": ra_out, "b_rating": rb_out, "expected_a": ea_out,
+                            "score_a": pdf["score_a"].to_numpy()})
+
+
+def _elo_games(results: DataFrame) -> DataFrame:
+    """Rated games with A's score, one partition per season sorted by game."""
     g = rated_games(results).select(
         "year", "game_id", "a_team", "b_team",
         F.when(is_win("a_code"), 1.0).when(is_win("b_code"), 0.0).otherwise(0.5)
         .alias("score_a"))
-    ordered = g.repartition("year").sortWithinPartitions("year", "game_id")
-    return ordered.mapInPandas(
+    return g.repartition("year").sortWithinPartitions("year", "game_id")
+
+
+def elo_ratings(results: DataFrame) -> DataFrame:
+    """Elo rating per team and season after its last game: every team starts
+    each season at 1500; each game moves both sides by K (S - E)."""
+    return _elo_games(results).mapInPandas(
         _elo_stream, "team_id long, year int, games long, rating double")
 
 
+def elo_pregame_accuracy(results: DataFrame) -> DataFrame:
+    """How well the Elo ratings before each game call its result, per season.
+
+    Over rated games with a winner where the two ratings differ: how many the
+    higher-rated side won (``favourite_wins`` of ``favourite_games``), and
+    the share the ratings expected it to win (mean expected score of the
+    favourite). A win share well below the expected share means K or the
+    start level is off. The season replay streams games through one task per
+    season, as ``elo_ratings`` does; the counts are Spark aggregates.
+    """
+    pre = _elo_games(results).mapInPandas(
+        _elo_pregame_stream,
+        "year int, game_id long, a_rating double, b_rating double, expected_a double, "
+        "score_a double")
+    a_fav = F.col("a_rating") > F.col("b_rating")
+    counted = (F.col("a_rating") != F.col("b_rating")) & (F.col("score_a") != 0.5)
+    fav_won = F.when(a_fav, F.col("score_a") == 1.0).otherwise(F.col("score_a") == 0.0)
+    fav_expected = F.when(a_fav, F.col("expected_a")).otherwise(1.0 - F.col("expected_a"))
+    return (pre.groupBy("year").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(counted).alias("favourite_games"),
+        F.count_if(counted & fav_won).alias("favourite_wins"),
+        F.avg(F.when(counted, fav_expected)).alias("expected_share"))
+        .withColumn("favourite_win_share",
+                    F.when(F.col("favourite_games") > 0,
+                           F.col("favourite_wins") / F.col("favourite_games")))
+        .select("year", "games", "favourite_games", "favourite_wins", "favourite_win_share",
+                "expected_share"))
+
+
 def season_graph(results: DataFrame, decided_only: bool) -> DataFrame:
     """Per season, one row per ordered team pair that met: ``year, team,
     other, games, wins`` (games of team against other, and how many team

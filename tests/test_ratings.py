@@ -48,6 +48,36 @@ def test_elo_matches_a_plain_loop(spark, games):
         assert sum(vals) == pytest.approx(1500 * len(vals), abs=1e-6)
 
 
+def test_elo_pregame_accuracy_matches_a_plain_loop(spark, games):
+    results, rows = games
+    per_year = defaultdict(lambda: [0, 0, 0, 0.0])
+    rating, year = defaultdict(lambda: 1500.0), None
+    for g in rows:
+        if g.year != year:
+            year, rating = g.year, defaultdict(lambda: 1500.0)
+        ra, rb = rating[g.a_team], rating[g.b_team]
+        ea = 1 / (1 + 10 ** ((rb - ra) / 400))
+        sa = 1.0 if _win(g.a_code) else 0.0 if _win(g.b_code) else 0.5
+        acc = per_year[g.year]
+        acc[0] += 1
+        if ra != rb and sa != 0.5:
+            acc[1] += 1
+            acc[2] += (sa == 1.0) if ra > rb else (sa == 0.0)
+            acc[3] += ea if ra > rb else 1 - ea
+        rating[g.a_team], rating[g.b_team] = ra + 20 * (sa - ea), rb + 20 * ((1 - sa) - (1 - ea))
+    got = {r.year: r for r in ratings.elo_pregame_accuracy(results).collect()}
+    assert set(got) == set(per_year)
+    for y, (n, fav, won, expected) in per_year.items():
+        r = got[y]
+        assert (r.games, r.favourite_games, r.favourite_wins) == (n, fav, won)
+        if fav:
+            assert r.favourite_win_share == pytest.approx(won / fav)
+            assert r.expected_share == pytest.approx(expected / fav)
+            assert 0.5 < r.expected_share < 1.0
+        else:
+            assert r.favourite_win_share is None and r.expected_share is None
+
+
 def _decided(rows):
     return [g for g in rows if _win(g.a_code) + _win(g.b_code) == 1]
 
