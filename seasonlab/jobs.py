@@ -146,6 +146,11 @@ def playoff_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Season statistics.
 
+def qualification_cutline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lg = _league(spark, tables_dir)
+    return validation.qualification_cutline(lg.teams, lg.results, lg.playoffs)
+
+
 def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg = _league(spark, tables_dir)
     return standings.season_standings(lg.results, lg.teams)

@@ -163,6 +163,35 @@ def season_points(results: DataFrame) -> DataFrame:
             .agg(F.sum(points_or_zero("points_id")).cast("bigint").alias("points")))
 
 
+def labelled_points(teams: DataFrame, results: DataFrame, playoffs: DataFrame) -> DataFrame:
+    """``team_id, year, playoffs, league, points``: each distinct label of a
+    known team with the team's final points (0 without results)."""
+    league = distinct_by_key(teams, "id").select(F.col("id").alias("team_id"), "league")
+    return (distinct_by_key(playoffs, "id").select("team_id", "year", "playoffs").distinct()
+            .join(league, "team_id")
+            .join(season_points(results), ["team_id", "year"], "left")
+            .withColumn("points", F.coalesce("points", F.lit(0))))
+
+
+def qualification_cutline(teams: DataFrame, results: DataFrame,
+                          playoffs: DataFrame) -> DataFrame:
+    """Per league-season with labels: labelled and qualified teams, the
+    fewest final points that qualified, the most that did not, and whether
+    the line is clean (every qualifier has more points than every
+    non-qualifier; true when either side is empty). Tiny groups of
+    team-seasons, aggregated with a map-side partial step."""
+    labels = labelled_points(teams, results, playoffs)
+    qualified = F.col("playoffs") == 1
+    out = labels.groupBy("league", "year").agg(
+        F.countDistinct("team_id").alias("teams"),
+        F.countDistinct(F.when(qualified, F.col("team_id"))).alias("qualified"),
+        F.min(F.when(qualified, F.col("points"))).alias("lowest_qualifier_points"),
+        F.max(F.when(~qualified, F.col("points"))).alias("highest_other_points"))
+    return out.withColumn(
+        "clean", F.coalesce(F.col("lowest_qualifier_points") > F.col("highest_other_points"),
+                            F.lit(True)))
+
+
 def playoff_label_audit(teams: DataFrame, results: DataFrame, playoffs: DataFrame) -> DataFrame:
     """Per league-season with labels: labelled teams, qualified teams, and the
     number of (qualified, unqualified) pairs where the unqualified team has
@@ -172,11 +201,7 @@ def playoff_label_audit(teams: DataFrame, results: DataFrame, playoffs: DataFram
     value, and a running sum over the points values of a league-season gives,
     for each value, how many unqualified teams have more.
     """
-    league = distinct_by_key(teams, "id").select(F.col("id").alias("team_id"), "league")
-    labels = (distinct_by_key(playoffs, "id").select("team_id", "year", "playoffs").distinct()
-              .join(league, "team_id")
-              .join(season_points(results), ["team_id", "year"], "left")
-              .withColumn("points", F.coalesce("points", F.lit(0))))
+    labels = labelled_points(teams, results, playoffs)
     per_value = labels.groupBy("league", "year", "points").agg(
         F.count_if(F.col("playoffs") == 1).alias("_q"),
         F.count_if(F.col("playoffs") != 1).alias("_u"))
@@ -322,3 +347,20 @@ SELECT y.year, coalesce(y.year IN (SELECT year FROM playoffs WHERE year IS NOT N
          AS finished,
        scheduled_games, games_with_results, missing_results, unscheduled_games
 FROM y"""
+
+QUALIFICATION_CUTLINE_SQL = """
+WITH t AS (SELECT DISTINCT id, league FROM teams),
+p AS (SELECT DISTINCT team_id, year, playoffs FROM (SELECT DISTINCT * FROM playoffs)),
+pts AS (SELECT team_id, year,
+               sum(CASE points_id WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS points
+        FROM (SELECT DISTINCT * FROM results) GROUP BY team_id, year),
+l AS (SELECT t.league, p.year, p.team_id, p.playoffs, coalesce(pts.points, 0) AS points
+      FROM p JOIN t ON t.id = p.team_id
+      LEFT JOIN pts ON pts.team_id = p.team_id AND pts.year = p.year)
+SELECT league, year, CAST(count(DISTINCT team_id) AS BIGINT) AS teams,
+       CAST(count(DISTINCT team_id) FILTER (WHERE playoffs = 1) AS BIGINT) AS qualified,
+       CAST(min(points) FILTER (WHERE playoffs = 1) AS BIGINT) AS lowest_qualifier_points,
+       CAST(max(points) FILTER (WHERE playoffs <> 1) AS BIGINT) AS highest_other_points,
+       coalesce(min(points) FILTER (WHERE playoffs = 1) > max(points) FILTER (WHERE playoffs <> 1),
+                true) AS clean
+FROM l GROUP BY league, year"""

@@ -32,6 +32,9 @@ CASES = [
     ("schedule_results_gap", lambda s, d: validation.schedule_results_gap(
         League.read(s, d).schedule, League.read(s, d).results, League.read(s, d).playoffs),
      validation.SCHEDULE_RESULTS_GAP_SQL),
+    ("qualification_cutline", lambda s, d: validation.qualification_cutline(
+        League.read(s, d).teams, League.read(s, d).results, League.read(s, d).playoffs),
+     validation.QUALIFICATION_CUTLINE_SQL),
     ("season_standings", lambda s, d: standings.season_standings(
         League.read(s, d).results, League.read(s, d).teams), standings.SEASON_STANDINGS_SQL),
     ("head_to_head", lambda s, d: standings.head_to_head(League.read(s, d).results),
@@ -167,3 +170,21 @@ def test_home_advantage_by_hand(spark):
     teams = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "id long, league string")
     got = rows_of(standings.home_advantage(schedule, results, teams))
     assert got == [("A", 2001, 2, 1, 0.5, 0.6, 0.5)]
+
+
+def test_qualification_cutline_by_hand(spark):
+    """League A has a clean line (4 points qualify, 1 does not); league B has a
+    non-qualifier level with a qualifier; league C has only qualifiers, and a
+    copied label row counts once."""
+    teams = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, "B"), (5, "C")],
+                                  "id long, league string")
+    results = spark.createDataFrame(
+        [(1, 10, 2001, 1, 3, 1), (2, 10, 2001, 2, 1, 2), (3, 11, 2001, 1, 3, 4),
+         (4, 11, 2001, 2, 2, 3), (5, 12, 2001, 3, 1, 3), (6, 12, 2001, 4, 2, 3)],
+        "id long, game_id long, year int, team_id long, goals int, points_id long")
+    playoffs = spark.createDataFrame(
+        [(1, 1, 2001, 1), (2, 2, 2001, 0), (3, 3, 2001, 1), (4, 4, 2001, 0),
+         (5, 5, 2001, 1), (5, 5, 2001, 1)], "id long, team_id long, year int, playoffs int")
+    got = rows_of(validation.qualification_cutline(teams, results, playoffs))
+    assert got == [("A", 2001, 2, 1, 4, 1, True), ("B", 2001, 2, 1, 1, 1, False),
+                   ("C", 2001, 1, 1, 0, None, True)]

@@ -13,7 +13,7 @@ FACT_JOBS = ["training_set", "scoring_set", "number_team_games", "rolling_form",
              "orphan_violations", "midseason_cutoff", "goal_diff", "remaining_strength",
              "full_season_strength", "home_away_splits", "opponent_pairs", "extract_game_cells",
              "schedule_results_gap", "feature_drift", "rank_baseline", "one_goal_games",
-             "home_advantage"]
+             "home_advantage", "qualification_cutline", "elo_pregame_accuracy"]
 
 
 def _plan(df) -> str:
