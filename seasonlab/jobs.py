@@ -426,6 +426,13 @@ def score_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/keyed")
 
 
+def playoff_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout rows of the standard training run by the tuned model's
+    predicted chance of qualifying, with the observed share per bucket."""
+    study, tuned, _ = _standard_run(spark, tables_dir)
+    return playoff.calibration(tuned.model, study.test)
+
+
 def rank_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well ranking by points at the cutoff alone predicts qualification,
     per league-season: the bar the tuned model is measured against."""

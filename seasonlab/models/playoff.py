@@ -325,6 +325,32 @@ def scorecard_accuracy(card: DataFrame) -> float:
     return row.c / row.n if row.n else 0.0
 
 
+CALIBRATION_BUCKETS = 10
+
+
+def qualification_chance(margin: str = "margin"):
+    """The model's chance of qualifying from its margin F: the boosting loss
+    is log(1 + exp(-2yF)) for y in {-1, 1}, so P(y = 1) = 1 / (1 + exp(-2F))."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.coalesce(F.col(margin), F.lit(0.0))))
+
+
+def calibration(model: "PlayoffModel", rows: DataFrame,
+                buckets: int = CALIBRATION_BUCKETS) -> DataFrame:
+    """Labelled rows grouped by the model's predicted chance of qualifying
+    into equal-width buckets: ``bucket, low, high, rows, mean_chance,
+    observed_share``. Where the model can be trusted, the observed share of
+    qualifiers is close to the mean chance in every bucket. Empty buckets
+    have no row; the counts are partial aggregates."""
+    scored = model.margins(rows).withColumn("_p", qualification_chance())
+    bucket = F.least(F.floor(F.col("_p") * buckets), F.lit(buckets - 1)).cast("int")
+    return (scored.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("_p").alias("mean_chance"),
+        F.avg(F.col(LABEL).cast("double")).alias("observed_share"))
+        .select("bucket", (F.col("bucket") / F.lit(float(buckets))).alias("low"),
+                ((F.col("bucket") + 1) / F.lit(float(buckets))).alias("high"),
+                "rows", "mean_chance", "observed_share"))
+
+
 def rank_baseline(training: DataFrame, teams: DataFrame) -> DataFrame:
     """The standings baseline the model has to beat, per league-season with
     labels: predict that the teams ranked in the top q by points at the

@@ -85,6 +85,21 @@ def test_tuned_model_beats_majority_and_survives_reload(spark, rows, sf_mid):
     predicted = tuned.model.predict(study.test)
     correct = predicted.where(F.col("prediction") == F.col("playoffs")).count()
     assert correct == tuned.test_correct
+    # Calibration buckets agree with a plain computation over the margins, and
+    # a chance above one half is exactly a predicted qualifier.
+    margins = tuned.model.margins(study.test).collect()
+    buckets = {}
+    for r in margins:
+        p = 1 / (1 + math.exp(-2 * (r.margin or 0.0)))
+        assert (p > 0.5) == ((r.margin or 0.0) > 0)
+        acc = buckets.setdefault(min(int(p * 10), 9), [0, 0.0, 0])
+        acc[0], acc[1], acc[2] = acc[0] + 1, acc[1] + p, acc[2] + r.playoffs
+    cal = {r.bucket: r for r in playoff.calibration(tuned.model, study.test).collect()}
+    assert set(cal) == set(buckets) and sum(r.rows for r in cal.values()) == len(margins)
+    for b, (n, p_sum, q) in buckets.items():
+        assert cal[b].rows == n and cal[b].low == b / 10 and cal[b].high == (b + 1) / 10
+        assert cal[b].mean_chance == pytest.approx(p_sum / n)
+        assert cal[b].observed_share == pytest.approx(q / n)
     loaded = playoff.PlayoffModel.load(spark, path)
     lg = League.read(spark, sf_mid)
     current = scoring_set(lg.teams, lg.schedule, lg.results).where("year = 2025")
