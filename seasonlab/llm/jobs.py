@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonlab.llm.byte_model import score_texts
 from seasonlab.llm.exact_dedup import exact_duplicates
 from seasonlab.llm.language import fit_languages, label_languages
 from seasonlab.llm.line_dedup import drop_repeated_lines
@@ -70,3 +71,8 @@ def drop_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that it shares with at least four others."""
     return drop_repeated_lines(documents(spark, tables_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document's text, learned from nine tenths of the documents."""
+    return score_texts(documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seasonlab.llm.text_arrays import mix
 
 BUCKETS = 1 << 16
-SWITCH_PENALTY = 12.0
+SWITCH_PENALTY = 20.0
 # A script belongs to a language if it makes up this share of its letters.
 SCRIPT_SHARE = 0.005
 # Added to the score of a language that is not written in a word's script.
@@ -126,27 +126,41 @@ class LanguageModel:
         return scores - scores.mean(axis=1, keepdims=True) + self.scripts[letters.script]
 
 
+def _search(scores: np.ndarray, penalty: float, enter: np.ndarray, leave: np.ndarray) -> np.ndarray:
+    """Viterbi: the best languages of a run of words, given what each costs at its ends."""
+    rows, came = scores[1:].tolist(), []
+    total = (scores[0] - enter).tolist()
+    for row in rows:
+        top = max(total)
+        change, best = top - penalty, total.index(top)
+        came.append([i if t >= change else best for i, t in enumerate(total)])
+        total = [(t if t >= change else change) + s for t, s in zip(total, row, strict=True)]
+    path = [int((np.array(total) - leave).argmax())]
+    for back in reversed(came):
+        path.append(back[path[-1]])
+    return np.array(path[::-1])
+
+
 def _viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The best language of each word when every change of language costs ``penalty``."""
-    single = scores.sum(axis=0)
-    best = int(single.argmax())
-    # If no run of words gains more than one change costs, even when each of its
-    # words may be in any language, the best single language can't be beaten.
-    gain = np.cumsum(scores.max(axis=1) - scores[:, best])
-    gain = np.r_[0.0, gain]
-    if (gain - np.minimum.accumulate(gain)).max() <= penalty or len(scores) == 1:
-        return np.full(len(scores), best)
-    came = np.empty(scores.shape, dtype=np.int32)
-    total, stay = scores[0].copy(), np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        top = int(total.argmax())
-        change = total[top] - penalty > total
-        came[i] = np.where(change, top, stay)
-        total = np.where(change, total[top] - penalty, total) + scores[i]
-    path = np.empty(len(scores), dtype=np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = came[i, path[i]]
+    best = int(scores.sum(axis=0).argmax())
+    path = np.full(len(scores), best)
+    if scores.shape[1] == 1:
+        return path
+    # A run of words in other languages has to gain more than one change costs,
+    # and more than nothing up to each of its words, even with each word in the
+    # best of the others. Only stretches where that can be are searched.
+    gain = np.delete(scores, best, axis=1).max(axis=1) - scores[:, best]
+    total = np.r_[0.0, penalty + np.cumsum(gain)]
+    height = (total - np.minimum.accumulate(total))[1:]
+    if height.max() <= penalty:
+        return path
+    edges = np.flatnonzero(np.diff(np.r_[False, height > 0, False]))
+    away = np.full(scores.shape[1], penalty)
+    away[best] = 0.0
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        if height[a:b].max() > penalty:
+            path[a:b] = _search(scores[a:b], penalty, away * (a > 0), away * (b < len(scores)))
     return path
 
 
