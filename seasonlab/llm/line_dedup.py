@@ -9,27 +9,27 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonlab.llm.exact_dedup import fold_case
 from seasonlab.llm.text_arrays import mix
 from seasonlab.session import cut_lineage
 
 # A filter is kept in parts, so that parts of all partitions can be merged side
-# by side. 2**28 bits are 32 MB; fuller filters send more lines to the exact
-# count but never change the result.
+# by side. 2**28 bits are 32 MB, enough for some 100 million lines; fuller
+# filters send more lines to the exact count but never change the result.
 FILTER_BITS = 28
 _PART_BITS = 20
-_PROBES = 3
+_PROBES = 2
+_SPACE = " \t\n\x0b\f\r"
 
 
 def _key(line: Column) -> Column:
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.translate(bare, ascii_uppercase, ascii_lowercase)
+    return fold_case(F.btrim(line, F.lit(_SPACE)))
 
 
 def _places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -39,26 +39,24 @@ def _places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
 
 
 def _fill(bits: int):
-    """Filters of a partition's lines, in compressed parts."""
+    """Filters of a partition's lines, in compressed parts; needs 8 bytes of memory for each line."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once = np.zeros(1 << bits, dtype=bool)
-        again = np.zeros(1 << bits, dtype=bool)
-        for batch in batches:
-            hashes, n = np.unique(batch["hash"].to_numpy(), return_counts=True)
-            places = _places(hashes, bits)
-            seen = (n > 1) | np.logical_and.reduce([once[p] for p in places])
-            for p in places:
-                again[p[seen]] = True
-                once[p] = True
+        found = [batch["hash"].to_numpy() for batch in batches]
+        if not found:
+            return
+        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        once = np.sort(np.concatenate(_places(hashes, bits)))
+        again = np.sort(np.concatenate(_places(hashes[n > 1], bits)))
         size = 1 << min(bits, _PART_BITS)
-        for part in range((1 << bits) // size):
-            own = slice(part * size, (part + 1) * size)
-            if once[own].any():
-                yield pd.DataFrame({"part": [part], "once": [_pack(once[own])], "again": [_pack(again[own])]})
+        for part in np.unique(once // size):
+            yield pd.DataFrame({"part": [int(part)], "once": [_pack(once, part, size)], "again": [_pack(again, part, size)]})
     return run
 
 
-def _pack(bits: np.ndarray) -> bytes:
+def _pack(places: np.ndarray, part: int, size: int) -> bytes:
+    bits = np.zeros(size, dtype=bool)
+    a, b = np.searchsorted(places, [part * size, (part + 1) * size])
+    bits[places[a:b] - part * size] = True
     return zlib.compress(np.packbits(bits).tobytes(), 1)
 
 
@@ -114,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     split = F.split("text", "\n", -1)
     lines = texts.select("doc_id", F.explode(F.array_distinct(F.filter(
-        F.transform(split, _key), lambda x: F.char_length(x) >= min_chars))).alias("key"))
+        F.transform(F.filter(split, lambda x: F.char_length(x) >= min_chars), _key), lambda x: F.char_length(x) >= min_chars))).alias("key"))
     suspects = cut_lineage(repeated_lines(lines.withColumn("hash", F.xxhash64("key")), bits).select("doc_id", "key"))
     owners = suspects.groupBy("key", "doc_id").agg(F.lit(1).alias("one")).groupBy("key").agg(
         F.count("*").alias("n"), F.max("doc_id").alias("owner")).where(F.col("n") >= min_docs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names by doc_id and text_key
     (xxhash64 of the text), once each, with all their columns as they are."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    wanted = chosen.select(F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key"))
-    same = F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("key") == F.col("wanted_key"))
-    return rows.join(wanted, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")
+    # One key without nulls serves both steps, so that texts move once.
+    key = F.concat_ws(":", "text_key", "doc_id").alias("key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"), "doc_id").select("row", key)
+    return rows.join(chosen.select(key), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
