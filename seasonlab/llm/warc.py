@@ -69,11 +69,12 @@ def write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
                           F.octet_length("payload").alias("size")).distinct()
     owners = digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size").agg(
         F.max("capture_id").alias("owner"))
+    key = lambda digest: F.concat(F.coalesce(F.col("capture_id").cast("string"), F.lit("")), F.lit(":"), digest)
     roles = digests.join(owners, ["digest", "size"], "left").select(
-        F.col("capture_id").alias("id"), F.col("digest"), _base32("digest").alias("sha1"),
+        key(F.lower(F.hex("digest"))).alias("key"), _base32("digest").alias("sha1"),
         F.when(~F.col("capture_id").eqNullSafe(F.col("owner")), F.col("owner")).alias("owner"))
-    found = rows.join(roles, F.col("capture_id").eqNullSafe(F.col("id")) & (
-        F.unhex(F.sha1("payload")) == F.col("digest"))).dropDuplicates(["capture_id", "digest"])
+    # One key for both steps, so that payloads move once.
+    found = rows.withColumn("key", key(F.sha1("payload"))).join(roles, "key").dropDuplicates(["key"])
 
     uri, response = F.col("uri"), _record_id(F.col("capture_id"), "response")
     general = {"WARC-Date": F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": uri}
