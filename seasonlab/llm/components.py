@@ -8,37 +8,31 @@ from pyspark.sql import functions as F
 from seasonlab.session import cut_lineage
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Moves the links of every node to the smallest node around it.
+def _step(edges: DataFrame) -> DataFrame:
+    """Links every node and all its neighbours to the smallest of them.
 
-    ``larger`` moves a node's larger neighbours, otherwise the smaller ones
-    and the node itself. The smallest neighbour is an aggregate with a partial
-    step, and the join can be split by Spark, so a node with very many links
-    does not end up in one task.
+    The smallest is an aggregate with a partial step, and the join can be split
+    by Spark, so a node with very many links does not end up in one task.
     """
-    if larger:
-        around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        moved = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = down.groupBy("a").agg(F.min("b").alias("m"))
-        moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
-    return moved.where("a <> b").distinct()
+    around = edges.select(F.explode(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+        F.struct("a", F.col("a").alias("b")), F.struct(F.col("b").alias("a"), "b"))).alias("e")).select("e.*")
+    least = around.groupBy("a").agg(F.min("b").alias("m"))
+    return around.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in ``edges`` (columns a and b, any
     ordered type, no nulls); the component is its smallest node.
 
-    Alternates the two star steps until the links no longer change, which
-    takes a number of rounds logarithmic in the longest chain. Links of a node
-    to itself are left out; such a node alone gives no row.
+    Each round links all nodes to smaller ones until the links no longer change,
+    which takes a number of rounds logarithmic in the longest chain. Links of a
+    node to itself are left out; such a node alone gives no row.
     """
-    edges = edges.where("a <> b").distinct()
+    edges = edges.where("a <> b")
     seen = None
     while True:
-        edges = cut_lineage(_star(_star(edges, larger=True), larger=False))
+        edges = cut_lineage(_step(edges))
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
         if state == seen or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

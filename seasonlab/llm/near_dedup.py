@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlab.llm.components import connected_components
@@ -94,31 +94,34 @@ def _similar(percent: int):
 
 
 def _postings(classes: DataFrame, matches: int) -> DataFrame:
-    """(set_id, key): the lists in which every pair with enough collisions meets.
+    """(key, set_id, keys, signature): the lists in which every pair with enough collisions meets.
 
     Only values that several classes share are posted, and a class with fewer
     than ``matches`` of them can reach no other. Of the r values that a class
     shares, those it may leave unmatched and one more are enough to meet every
     partner; the rarest are taken, which keeps out long lists of common
-    passages.
+    passages. ``keys`` holds all lists of the class.
     """
     posted = classes.select("set_id", F.posexplode("signature").alias("at", "value")).select(
         "set_id", F.expr("shiftleft(CAST(at AS BIGINT), 32) + value").alias("key"))
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     held = posted.join(shared, "key").groupBy("set_id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys")).where(F.size("keys") >= matches)
-    return held.select("set_id", F.explode(F.slice("keys", 1, F.size("keys") - F.lit(matches - 1))).alias("x")).select(
-        "set_id", F.col("x.key").alias("key"))
-
-
-def _links(pairs: DataFrame, sets: DataFrame, matches: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that collide often enough and whose full sets agree."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    full = lambda name: sets.select(F.col("set_id").alias(name), F.col("members").alias(f"members_{name}"))
-    collisions = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")),
-                             F.lit(0), lambda n, x: n + x)
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= matches).select("a", "b")
-    return close.join(full("a"), "a").join(full("b"), "b").where(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("by_count")).where(F.size("by_count") >= matches)
+    lists = F.slice("by_count.key", 1, F.size("by_count") - F.lit(matches - 1))
+    return held.select("set_id", lists.alias("keys")).join(classes.select("set_id", "signature"), "set_id").select(
+        F.explode("keys").alias("key"), "set_id", "keys", "signature")
+
+
+def _collide(matches: int) -> Column:
+    """The signatures of a and b agree in enough coordinates."""
+    agree = F.zip_with("a.signature", "b.signature", lambda x, y: (x == y).cast("int"))
+    return F.aggregate(agree, F.lit(0), lambda n, x: n + x) >= matches
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets agree."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("members").alias(f"members_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
         _similar(percent)("members_a", "members_b")).select("a", "b")
 
 
@@ -147,30 +150,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, coordina
         F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("signature").alias("signature"))
     postings = cut_lineage(_postings(classes, matches))
 
-    wanted = classes.join(postings.select("set_id").distinct(), "set_id").select("set_id", "signature", "row.*")
+    wanted = classes.join(postings.select("set_id").distinct(), "set_id").select("set_id", "row.*")
     rows = docs.select(F.col("doc_id").alias("_id"), "text", F.xxhash64("text").alias("_key"))
     texts = rows.join(wanted, (F.col("_key") == F.col("text_key")) & F.col("_id").eqNullSafe(F.col("doc_id")))
     members = texts.select("set_id", "text").mapInArrow(_sorted_sets(width), "set_id binary, members binary")
-    sets = cut_lineage(members.dropDuplicates(["set_id"]).join(wanted.select("set_id", "signature"), "set_id"))
-
-    heads = [postings.groupBy("key").agg(F.min_by("set_id", F.xxhash64("set_id", "key", F.lit(r))).alias("head"))
-             for r in range(HEAD_ROUNDS)]
-    drawn = heads[0]
-    for more in heads[1:]:
-        drawn = drawn.union(more)
-    pairs = postings.join(drawn, "key").where("set_id <> head").select(
-        F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
-    near = cut_lineage(connected_components(_links(pairs, sets, matches, percent)))
-
-    grouped = postings.join(near.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("component"))
+    sets = cut_lineage(members.dropDuplicates(["set_id"]))
+
+    own = F.struct("set_id", "signature")
+    heads = postings.groupBy("key").agg(F.array(*[
+        F.min_by(own, F.xxhash64("set_id", "key", F.lit(r))) for r in range(HEAD_ROUNDS)]).alias("heads"))
+    drawn = heads.select("key", F.explode("heads").alias("b")).select("key", "b.*")
+    pairs = postings.alias("a").join(drawn.alias("b"), "key").where(
+        (F.col("a.set_id") != F.col("b.set_id")) & _collide(matches)).select(
+        F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    near = connected_components(_linked(pairs, sets, percent))
+
+    grouped = postings.join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_lists = cut_lineage(grouped.join(apart.select("key"), "key"))
-    left = open_lists.select("key", F.col("set_id").alias("a"), F.col("component").alias("group_a"))
-    right = open_lists.select("key", F.col("set_id").alias("b"), F.col("component").alias("group_b"))
-    crossing = left.join(right, "key").where("group_a < group_b").select("a", "b").distinct()
-    links = _links(crossing, sets, matches, percent)
-    merged = connected_components(links.union(near.select("node", "component")))
+    # A pair that meets in several lists is taken from one of them.
+    crossing = open_lists.alias("a").join(open_lists.alias("b"), "key").where(
+        (F.col("a.component") < F.col("b.component")) & _collide(matches)
+        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("key"))).select(
+        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    merged = connected_components(_linked(crossing, sets, percent).union(near.select("node", "component")))
 
     member = described.join(merged.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("component", "set_id"))
