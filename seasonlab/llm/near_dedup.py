@@ -11,8 +11,8 @@ No list of classes is ever expanded into all its pairs while its members may
 still belong together. First every member is compared with one member of its
 list, drawn anew for each list and round, which joins groups of copies by a
 number of comparisons in proportion to their size. Then all remaining pairs of
-a list that lie in different groups are compared, so that no link between
-groups is lost.
+a list that lie in different groups are compared where they meet, and only those
+that look similar go on, so that no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -75,8 +75,11 @@ def _sorted_sets(width: int):
         for batch in batches:
             for first, _, shingles, begin, text in _sets(batch["text"], width):
                 own = [np.unique(x).tobytes() for x in np.split(shingles, begin[1:])] if len(begin) else []
+                brief = [np.unique((x >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                         for x in np.split(shingles, begin[1:])] if len(begin) else []
                 yield pa.RecordBatch.from_arrays(
-                    [batch["set_id"].take(pa.array(first + text)), pa.array(own, pa.binary())], ["set_id", "members"])
+                    [batch["set_id"].take(pa.array(first + text)), pa.array(own, pa.binary()),
+                     pa.array(brief, pa.list_(pa.int32()))], ["set_id", "members", "brief"])
     return run
 
 
@@ -118,6 +121,13 @@ def _collide(matches: int) -> Column:
     return F.aggregate(agree, F.lit(0), lambda n, x: n + x) >= matches
 
 
+def _overlap(percent: int) -> Column:
+    """The sets of a and b, with 32 bits left of each shingle, are nearly similar
+    enough. One percent is given away for shingles that look alike by chance."""
+    both = F.size(F.array_intersect("a.brief", "b.brief"))
+    return 100 * both >= (percent - 1) * (F.size("a.brief") + F.size("b.brief") - both)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets agree."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("members").alias(f"members_{name}"))
@@ -153,7 +163,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, coordina
     wanted = classes.join(postings.select("set_id").distinct(), "set_id").select("set_id", "row.*")
     rows = docs.select(F.col("doc_id").alias("_id"), "text", F.xxhash64("text").alias("_key"))
     texts = rows.join(wanted, (F.col("_key") == F.col("text_key")) & F.col("_id").eqNullSafe(F.col("doc_id")))
-    members = texts.select("set_id", "text").mapInArrow(_sorted_sets(width), "set_id binary, members binary")
+    members = texts.select("set_id", "text").mapInArrow(_sorted_sets(width), "set_id binary, members binary, brief array<int>")
     sets = cut_lineage(members.dropDuplicates(["set_id"]))
 
     own = F.struct("set_id", "signature")
@@ -168,12 +178,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, coordina
     grouped = postings.join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_lists = cut_lineage(grouped.join(apart.select("key"), "key"))
+    open_lists = cut_lineage(grouped.join(apart.select("key"), "key").join(sets.select("set_id", "brief"), "set_id"))
     # A pair that meets in several lists is taken from one of them.
     crossing = open_lists.alias("a").join(open_lists.alias("b"), "key").where(
         (F.col("a.component") < F.col("b.component")) & _collide(matches)
-        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("key"))).select(
-        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("key"))
+        & _overlap(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     merged = connected_components(_linked(crossing, sets, percent).union(near.select("node", "component")))
 
     member = described.join(merged.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
