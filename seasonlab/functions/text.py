@@ -28,7 +28,7 @@ def strip_marker(text: Column | str, marker: str = "*") -> Column:
 
 def is_digits(text: Column | str) -> Column:
     """True if the text is a non-empty string of ASCII digits."""
-    return _col(text).rlike("^[0-9]+$")
+    return _col(text).rlike(r"^[0-9]+\z")
 
 
 def trimmed(text: Column | str) -> Column:

@@ -359,10 +359,8 @@ def export_league_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      new_work_dir(spark, "league-csv"))
 
 
-# The playoff model. One tuning per tables folder and process is shared by the
-# jobs that need the model of the standard training run.
+# The playoff model.
 
-_TUNED: dict = {}
 CURRENT_SEASON = 2025
 LAST_FINISHED_SEASON = 2024
 
@@ -380,12 +378,10 @@ def _scoring_rows(spark: SparkSession, tables_dir: str, season: int) -> DataFram
 
 
 def _standard_run(spark: SparkSession, tables_dir: str):
-    key = (id(spark), tables_dir)
-    if key not in _TUNED:
-        path = new_work_dir(spark, "playoff-model")
-        study, tuned = playoff.train(spark, _training(spark, tables_dir), path)
-        _TUNED[key] = (study, tuned, path)
-    return _TUNED[key]
+    """Trains on the tables as they are now: (study, tuned model, path of the saved model)."""
+    path = new_work_dir(spark, "playoff-model")
+    study, tuned = playoff.train(spark, _training(spark, tables_dir), path)
+    return study, tuned, path
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,10 +412,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the saved tuned model and predicts the current season."""
-    _, _, path = _standard_run(spark, tables_dir)
-    model = playoff.PlayoffModel.load(spark, path)
-    predictions = model.predict(_scoring_rows(spark, tables_dir, CURRENT_SEASON)).select(
+    """Trains, then predicts the current season with the saved model."""
+    return score_with_model(spark, tables_dir, _standard_run(spark, tables_dir)[2])
+
+
+def score_with_model(spark: SparkSession, tables_dir: str, model_path: str,
+                     season: int = CURRENT_SEASON) -> DataFrame:
+    """Predicts a season with a model saved before; trains nothing."""
+    model = playoff.PlayoffModel.load(spark, model_path)
+    predictions = model.predict(_scoring_rows(spark, tables_dir, season)).select(
         "id", "year", "prediction")
     out = new_work_dir(spark, "playoff-predictions")
     playoff.write_predictions(predictions, f"{out}/keyed", f"{out}/lines")

@@ -220,7 +220,7 @@ def standings_page_check(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_gp"), F.count_if(is_win("code")).alias("_w"),
         F.count_if(F.col("code") == 2).alias("_l"), F.count_if(F.col("code") == 3).alias("_ol"),
         F.sum(points_for("code")).cast("bigint").alias("computed_pts"))
-    cells = [F.element_at("_raw", i).try_cast("int") for i in range(2, 7)]
+    cells = [F.try_element_at("_raw", F.lit(i)).try_cast("int") for i in range(2, 7)]
     listed = _standings_rows(pages).select(
         "league", "year", F.replace("header", F.lit("*"), F.lit("")).alias("team"),
         *[c.alias(n) for c, n in zip(cells, ("_pgp", "_pw", "_pl", "_pol", "page_pts"))])

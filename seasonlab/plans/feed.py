@@ -121,9 +121,10 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
     """Per league-season: records, records over 48 hours late, records
     ingested after the 30th of June of their season, and the largest lateness
     in hours. Times without a zone are read as UTC, and dates start at UTC
-    midnight, whatever the session time zone."""
+    midnight, whatever the session time zone. A record whose date does not
+    exist is counted, but its lateness is unknown."""
     ntz = isinstance(feed.schema["ingested_at"].dataType, T.TimestampNTZType)
-    day = F.to_date("game_date")
+    day = F.try_to_date("game_date")
     start = _utc_midnight(F.year(day), F.month(day), F.dayofmonth(day), ntz)
     season_end = _utc_midnight(F.col("year"), F.lit(7), F.lit(1), ntz)
     lateness = F.timestamp_diff("MICROSECOND", start, F.col("ingested_at")) / F.lit(

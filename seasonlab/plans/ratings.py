@@ -193,6 +193,8 @@ def _colley(pdf: pd.DataFrame) -> pd.DataFrame:
         rr_new = r @ r
         p = r + (rr_new / rr) * p
         rr = rr_new
+    else:
+        raise RuntimeError("Colley ratings of a season have not converged")
     return pd.DataFrame({"team_id": teams, "year": pdf["year"].iloc[0],
                          "games": n_i.astype("int64"), "rating": x})
 
@@ -238,6 +240,8 @@ def _colley_distributed(graph: DataFrame, tolerance: float, max_rounds: int) ->
         st = st.drop("_res")
         if worst is None or worst <= tolerance:
             break
+    else:
+        raise RuntimeError(f"Colley ratings have not converged in {max_rounds} rounds")
     return st.select(F.col("team").alias("team_id"), "year",
                      F.col("n_i").cast("long").alias("games"), F.col("x").alias("rating"))
 
@@ -278,6 +282,8 @@ def _win_walk(pdf: pd.DataFrame) -> pd.DataFrame:
         s = nxt
         if done:
             break
+    else:
+        raise RuntimeError("the random walk of a season has not converged")
     return pd.DataFrame({"team_id": teams, "year": pdf["year"].iloc[0], "score": s / s.sum()})
 
 
@@ -317,6 +323,8 @@ def _walk_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> Da
         scores = nxt
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the random walk has not converged in {max_rounds} rounds")
     total = scores.groupBy("year").agg(F.sum("score").alias("_t"))
     return scores.join(total, "year").select(
         "team_id", "year", (F.col("score") / F.col("_t")).alias("score"))

@@ -32,8 +32,8 @@ def _table(html: Column, table_id: str) -> Column:
 
 
 def body_rows(html: Column, table_id: str) -> Column:
-    """Inner html of every ``tr`` inside the ``tbody`` of a table, in order."""
-    body = F.regexp_extract(_table(html, table_id), _TBODY, 1)
+    """Inner html of every ``tr`` inside the ``tbody`` parts of a table, in order."""
+    body = F.array_join(F.regexp_extract_all(_table(html, table_id), F.lit(_TBODY), 1), "")
     return F.regexp_extract_all(body, F.lit(_ROW), 1)
 
 

@@ -86,7 +86,7 @@ _STATE_COLS = [f.strip().split(" ")[0] for f in _STATE_SCHEMA.split(",")]
 
 def _contributions(records: DataFrame) -> DataFrame:
     """Adds what a record adds to the standings if it is the game's latest:
-    ``counted`` (valid and scored) and, per side, goals, win and points."""
+    ``counted`` (valid and scored, with goals that fit a 64-bit number) and, per side, goals, win and points."""
     checked = with_reason(records)
     away = trimmed("away_goals").try_cast("bigint")
     home = trimmed("home_goals").try_cast("bigint")
@@ -97,7 +97,7 @@ def _contributions(records: DataFrame) -> DataFrame:
 
     return checked.select(
         *GAME_KEY, "ingested_at", "feed_seq", "year",
-        F.coalesce(F.col("reason").isNull() & (trimmed("away_goals") != F.lit("")),
+        F.coalesce(F.col("reason").isNull() & away.isNotNull() & home.isNotNull(),
                    F.lit(False)).alias("counted"),
         F.col("away").alias("a_team"), away.alias("a_gf"), home.alias("a_ga"),
         (away > home).cast("bigint").alias("a_w"), pts(away, home).alias("a_pts"),
