@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -185,9 +186,16 @@ def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, found["n"].to_numpy(np.int64)[order]
 
 
+@lru_cache(maxsize=1)
+def _model(shared) -> ByteModel:
+    """The model of a broadcast, built once by each Python worker rather than by the driver."""
+    grams, order, _ = shared.value
+    return ByteModel(*grams, order)
+
+
 def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, common_counts = shared.value
+        model, (common, common_counts) = _model(shared), shared.value[2]
         for batch in batches:
             for first, part in chunks(batch["text"].to_pylist()):
                 words = split_words(part)
@@ -236,7 +244,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, max_grams
     total, kinds = n_words + ends, n_kinds + (ends > 0)
     least, common = _most_frequent(words, common_words)
     grams = _arrays(_most_frequent(counts.where("NOT word"), max_grams)[1])
-    shared = rows.sparkSession.sparkContext.broadcast((ByteModel(*grams, order), *_arrays(common)))
+    shared = rows.sparkSession.sparkContext.broadcast((grams, order, _arrays(common)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = cut_lineage(rows.mapInArrow(

@@ -84,13 +84,13 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
         F.expr(f"xxhash64({i}, {j}, fingerprint.high & {masks[i][0] | masks[j][0]}L, "
                f"fingerprint.low & {masks[i][1] | masks[j][1]}L)").alias("key")) for i, j in combinations(range(len(masks)), 2)])
     posted = fingerprints.select("fingerprint", F.explode(tables).alias("t")).select("fingerprint", "t.*")
-    agree = [f"((a.high ^ b.high) & {high}L) = 0 AND ((a.low ^ b.low) & {low}L) = 0" for high, low in masks]
+    a, b = "a.fingerprint", "b.fingerprint"
+    agree = [f"(({a}.high ^ {b}.high) & {high}L) = 0 AND (({a}.low ^ {b}.low) & {low}L) = 0" for high, low in masks]
     first = F.expr(f"slice(filter(array({', '.join(f'IF({x}, {n}, -1)' for n, x in enumerate(agree))}), x -> x >= 0), 1, 2)"
-                   " = array(i, j)")
-    return posted.withColumnRenamed("fingerprint", "a").join(
-        posted.select(F.col("fingerprint").alias("b"), "key", F.col("i").alias("i2"), F.col("j").alias("j2")), "key").where(
-        "a <> b AND i = i2 AND j = j2").withColumn("distance", distance("a", "b")).where(
-        (F.col("distance") <= radius) & first).select("a", "b", "distance")
+                   " = array(a.i, a.j)")
+    return posted.alias("a").join(posted.alias("b"), "key").where(
+        (F.col(a) != F.col(b)) & (distance(a, b) <= radius) & first & F.expr("a.i = b.i AND a.j = b.j")).select(
+        F.col(a).alias("a"), F.col(b).alias("b"), distance(a, b).alias("distance"))
 
 
 def count_near(docs: DataFrame, radius: int = 4) -> DataFrame:
