@@ -181,9 +181,9 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[int, DataFrame]:
 
 
 def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.select("key", "n").toPandas()
-    keys, order = np.unique(found["key"].to_numpy(np.int64).view(np.uint64), return_index=True)
-    return keys, found["n"].to_numpy(np.int64)[order]
+    found = counts.select("key", "n").toArrow()
+    keys, order = np.unique(found["key"].to_numpy().view(np.uint64), return_index=True)
+    return keys, found["n"].to_numpy()[order]
 
 
 @lru_cache(maxsize=1)
