@@ -154,7 +154,7 @@ def _count(order: int, most: int = 2_000_000):
                 [pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)], ["word", "key", "n"])
 
         for batch in batches:
-            for _, part in chunks(batch["text"].to_pylist(), 4_000_000):
+            for _, part in chunks(batch["text"].to_pylist()):
                 held[False].append(np.unique(_grams(part, order)[0], return_counts=True))
                 held[True].append(np.unique(word_hashes(split_words(part)), return_counts=True))
                 for word, parts in held.items():
