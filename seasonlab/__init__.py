@@ -13,7 +13,8 @@ Layout:
   numbering, first-n per group, appearances, pairs).
 * ``plans``     -- the batch jobs, one function per result table.
 * ``streaming`` -- Structured Streaming jobs over the results feed.
-* ``models``    -- MLlib training, tuning and scoring.
+* ``models``    -- training, tuning and scoring of boosted trees.
+* ``llm``       -- preparation of text corpora; optional.
 * ``jobs``      -- every job as ``job(spark, tables_dir)``, reading the
   parquet tables of one folder.
 """
