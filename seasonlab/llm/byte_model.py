@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +141,7 @@ def _merge(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
     return keys, np.bincount(where, weights=np.concatenate([n for _, n in held])).astype(np.int64)
 
 
-def _count(order: int, most: int = 2_000_000):
+def _count(order: int, most: int = 1_000_000):
     """Counts of a partition's grams and words, given out whenever many have gathered."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list] = {True: [], False: []}
@@ -186,11 +185,17 @@ def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, found["n"].to_numpy()[order]
 
 
-@lru_cache(maxsize=1)
+_BUILT: dict = {}
+
+
 def _model(shared) -> ByteModel:
-    """The model of a broadcast, built once by each Python worker rather than by the driver."""
-    grams, order, _ = shared.value
-    return ByteModel(*grams, order)
+    """The model of a broadcast, built once by each Python worker rather than by
+    the driver. An earlier one goes first, so that a worker never holds two."""
+    if shared not in _BUILT:
+        _BUILT.clear()
+        grams, order, _ = shared.value
+        _BUILT[shared] = ByteModel(*grams, order)
+    return _BUILT[shared]
 
 
 def _score(shared):
