@@ -12,7 +12,8 @@ still belong together. First every member is compared with one member of its
 list, drawn anew for each list and round, which joins groups of copies by a
 number of comparisons in proportion to their size. Then all remaining pairs of
 a list that lie in different groups are compared where they meet, and only those
-that look similar go on, so that no link between groups is lost.
+that look similar go on, so that no link between groups is lost. For that, long
+lists are cut into parts and each pair of parts is a piece of work of its own.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ from seasonlab.session import cut_lineage
 COORDINATES = 32
 MATCHES = 14
 HEAD_ROUNDS = 2
+# Shingles of the classes in one part of a list; a task holds two parts at once.
+PART_SHINGLES = 250_000
+# Signature values that are compared at once.
+COMPARED = 4_000_000
 
 _RNG = np.random.default_rng(20240229)
 _FACTORS = _RNG.integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -121,11 +126,103 @@ def _collide(matches: int) -> Column:
     return F.aggregate(agree, F.lit(0), lambda n, x: n + x) >= matches
 
 
-def _overlap(percent: int) -> Column:
-    """The sets of a and b, with 32 bits left of each shingle, are nearly similar
-    enough. One percent is given away for shingles that look alike by chance."""
-    both = F.size(F.array_intersect("a.brief", "b.brief"))
-    return 100 * both >= (percent - 1) * (F.size("a.brief") + F.size("b.brief") - both)
+def _rows_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and where each list begins, with the end of the last."""
+    lists = column.combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+
+
+def _cell_pairs(cell: pa.Table, matches: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a cell (two parts of one list, or one with itself) that lie in
+    different groups, agree in enough coordinates and have nearly similar sets.
+
+    Sets are compared by 32 bits of each shingle; one percent is given away for
+    shingles that look alike by chance. A pair that meets in several lists is
+    taken from the first of them.
+    """
+    part, low, high = (cell[c].to_numpy() for c in ("part", "low", "high"))
+    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+    group = np.unique(cell["component"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
+    if not len(left) or not len(right) or group.min() == group.max():
+        return left[:0], right[:0]
+    signature = _rows_of(cell["signature"])[0].reshape(len(part), -1)
+    keys, begin = _rows_of(cell["keys"])
+    coordinate = (keys + (1 << 31)) >> 32
+    posted = np.zeros(signature.shape, dtype=bool)
+    posted[np.repeat(np.arange(len(part)), np.diff(begin)), coordinate] = True
+    here = (int(cell["key"][0].as_py()) + (1 << 31)) >> 32
+
+    found = []
+    step = max(1, COMPARED // (len(right) * signature.shape[1]))
+    for rows in np.split(left, range(step, len(left), step)):
+        same = signature[rows, None] == signature[None, right]
+        met = same[..., :here] & posted[rows, None, :here] & posted[None, right, :here]
+        a, b = group[rows, None], group[None, right]
+        wanted = (same.sum(axis=2) >= matches) & ~met.any(axis=2) & (a < b if low[0] == high[0] else a != b)
+        i, j = np.nonzero(wanted)
+        found.append((rows[i], j))
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    if not len(a):
+        return a, b
+
+    brief, begin = _rows_of(cell["brief"])
+    sizes = np.diff(begin)
+    codes = np.unique(brief, return_inverse=True)[1]
+    others = np.concatenate([codes[begin[r]:begin[r + 1]] for r in right])
+    first = np.cumsum(sizes[right]) - sizes[right]
+    marked, close = np.zeros(codes.max() + 1, dtype=bool), np.zeros(len(a), dtype=bool)
+    at = np.flatnonzero(np.r_[True, a[1:] != a[:-1], True])
+    for start, end in zip(at[:-1], at[1:], strict=True):
+        row = a[start]
+        own, partners = codes[begin[row]:begin[row + 1]], b[start:end]
+        marked[own] = True
+        both = np.add.reduceat(marked[others], first, dtype=np.int64)[partners]
+        marked[own] = False
+        close[start:end] = 100 * both >= (percent - 1) * (sizes[row] + sizes[right[partners]] - both)
+    return a[close], right[b[close]]
+
+
+def _compare_cells(matches: int, percent: int):
+    """Reads cells one after the other; each may span several batches."""
+    def pairs(cell: pa.Table) -> pa.RecordBatch:
+        a, b = _cell_pairs(cell, matches, percent)
+        ids = cell["set_id"].combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = np.stack([batch[c].to_numpy() for c in ("key", "low", "high")], axis=1)
+            at = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1), len(names)]
+            for start, end in zip(at[:-1], at[1:], strict=True):
+                if held and tuple(names[start]) != last:
+                    yield pairs(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = tuple(names[start])
+        if held:
+            yield pairs(pa.Table.from_batches(held))
+    return run
+
+
+def _crossing(lists: DataFrame, matches: int, percent: int, part_shingles: int) -> DataFrame:
+    """Pairs (a, b) of one list that lie in different groups and look similar.
+
+    A list whose classes hold more than ``part_shingles`` shingles is dealt out
+    to parts, and every pair of parts is compared by itself, so that no task
+    holds a whole long list.
+    """
+    parts = lists.groupBy("key").agg(
+        F.ceil(F.sum(F.size("brief")) / F.lit(part_shingles)).cast("int").alias("parts"))
+    placed = lists.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part",
+        "set_id", "component", "signature", "keys", "brief")
+    return cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
+        _compare_cells(matches, percent), "a binary, b binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,12 +233,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, coordinates: int = COORDINATES,
-                    matches: int = MATCHES) -> DataFrame:
+                    matches: int = MATCHES, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """One row per document with the group of near duplicates it belongs to.
 
     ``docs`` has columns doc_id and text; others are not read. Two documents
     are linked when the shingles they share make up at least ``percent`` of
     the shingles of either; groups are the connected components of the links.
+    A task compares at most about twice ``part_shingles`` shingles at once.
     Returns doc_id, n_shingles (distinct), component_id (smallest doc_id of the
     group), kept (the document is that one) and text_key (xxhash64 of the text).
 
@@ -179,11 +277,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, coordina
         "component", F.coalesce("component", "set_id"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_lists = cut_lineage(grouped.join(apart.select("key"), "key").join(sets.select("set_id", "brief"), "set_id"))
-    # A pair that meets in several lists is taken from one of them.
-    crossing = open_lists.alias("a").join(open_lists.alias("b"), "key").where(
-        (F.col("a.component") < F.col("b.component")) & _collide(matches)
-        & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("key"))
-        & _overlap(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    crossing = _crossing(open_lists, matches, percent, part_shingles)
     merged = connected_components(_linked(crossing, sets, percent).union(near.select("node", "component")))
 
     member = described.join(merged.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(

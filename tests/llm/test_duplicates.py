@@ -55,9 +55,8 @@ def shingles(text: str | None, width: int = 5) -> set:
     return ({tuple(words[i:i + width]) for i in range(len(words) - width + 1)} or {tuple(words)}) if words else set()
 
 
-def test_near_duplicates(docs):
-    rows = [r for r in docs.collect() if r.doc_id is not None]
-    sets = {r.doc_id: shingles(r.text) for r in rows}
+def linked_groups(sets: dict[int, set]) -> dict[int, int]:
+    """The smallest id that each can reach, from comparing all pairs."""
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
@@ -65,6 +64,12 @@ def test_near_duplicates(docs):
             if both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+def test_near_duplicates(docs):
+    sets = {r.doc_id: shingles(r.text) for r in docs.collect() if r.doc_id is not None}
+    group = linked_groups(sets)
     found = near_duplicates(docs).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {
@@ -73,6 +78,24 @@ def test_near_duplicates(docs):
     assert max(Counter(group.values()).values()) >= 30
 
 
+def test_alike_texts_in_many_parts(spark):
+    """Most of these texts share a passage without being linked; some are linked in pairs and chains."""
+    rng = random.Random(11)
+    passage = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    rows = []
+    for i in range(150):
+        own = [f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(36, 70))]
+        rows.append((i, " ".join(passage + own)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join(passage + own[:-8])))
+    group = linked_groups({i: shingles(text) for i, text in rows})
+    assert 20 < len(set(group.values())) < len(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for shingles_of_part in (2_000, 1_000_000):
+        found = near_duplicates(docs, part_shingles=shingles_of_part).collect()
+        assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [
