@@ -5,16 +5,14 @@ with the same id count once) of different teams, both with outcome codes 1 to
 4. Spark reduces them to compact per-season inputs: one row per game for the
 sequential Elo pass, one row per team pair for the two graph ratings. Elo
 streams each season's games through one task holding one rating per team.
-Colley and the random walk solve a season in memory when its pair graph is
-under a checked size, and as distributed iterations (joins and aggregates
-per round) when it is larger.
+Colley and the random walk solve all seasons at once by distributed iterations
+(joins and aggregates per round), and fail if they do not converge.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,54 +155,12 @@ def season_graph(results: DataFrame, decided_only: bool) -> DataFrame:
         F.count(F.lit(1)).alias("games"), F.sum("win").cast("long").alias("wins"))
 
 
-def _index(pdf: pd.DataFrame):
-    teams = np.unique(np.concatenate([pdf["team"].to_numpy(), pdf["other"].to_numpy()]))
-    pos = {t: i for i, t in enumerate(teams.tolist())}
-    i = np.array([pos[t] for t in pdf["team"].tolist()], dtype=np.int64)
-    j = np.array([pos[t] for t in pdf["other"].tolist()], dtype=np.int64)
-    return teams, i, j
-
-
-def _colley(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solves the season's Colley system by conjugate gradients on the pair
-    list (the matrix is symmetric, positive definite and sparse)."""
-    teams, i, j = _index(pdf)
-    n_pair = pdf["games"].to_numpy(dtype=float)
-    wins = pdf["wins"].to_numpy(dtype=float)
-    size = len(teams)
-    n_i = np.bincount(i, weights=n_pair, minlength=size)
-    w_i = np.bincount(i, weights=wins, minlength=size)
-    b = 1.0 + (w_i - (n_i - w_i)) / 2.0
-
-    def matvec(x):
-        return (2.0 + n_i) * x - np.bincount(i, weights=n_pair * x[j], minlength=size)
-
-    x = np.full(size, 0.5)
-    r = b - matvec(x)
-    p = r.copy()
-    rr = r @ r
-    for _ in range(10 * size + 100):
-        if rr <= 1e-26 * max(1.0, b @ b):
-            break
-        ap = matvec(p)
-        alpha = rr / (p @ ap)
-        x += alpha * p
-        r -= alpha * ap
-        rr_new = r @ r
-        p = r + (rr_new / rr) * p
-        rr = rr_new
-    else:
-        raise RuntimeError("Colley ratings of a season have not converged")
-    return pd.DataFrame({"team_id": teams, "year": pdf["year"].iloc[0],
-                         "games": n_i.astype("int64"), "rating": x})
-
-
-def _colley_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+def _colley(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
     """Conjugate gradients on the Colley system as DataFrame rounds: the
     matrix-vector product is a join of the search direction with the pair
     graph and an aggregate per team; step sizes are per-season sums."""
-    pairs = cut_lineage(graph.select("year", "team", "other", F.col("games").cast("double")
-                                     .alias("n_ij")))
+    graph = cut_lineage(graph)
+    pairs = graph.select("year", "team", "other", F.col("games").cast("double").alias("n_ij"))
     teams = graph.groupBy("year", "team").agg(F.sum("games").alias("n_i"),
                                               F.sum("wins").alias("w_i"))
     b = F.lit(1.0) + (F.col("w_i") - (F.col("n_i") - F.col("w_i"))) / F.lit(2.0)
@@ -246,48 +202,14 @@ def _colley_distributed(graph: DataFrame, tolerance: float, max_rounds: int) ->
                      F.col("n_i").cast("long").alias("games"), F.col("x").alias("rating"))
 
 
-def colley_ratings(results: DataFrame, max_group_pairs: int = 2_000_000,
-                   tolerance: float = 1e-24, max_rounds: int = 1000) -> DataFrame:
-    """Colley rating per team and season from decided rated games. Seasons
-    whose pair graph has at most ``max_group_pairs`` rows are solved in
-    memory, one task per season; larger seasons run as distributed conjugate
-    gradients."""
-    graph = cut_lineage(season_graph(results, decided_only=True))
-    sizes = graph.groupBy("year").agg(F.count(F.lit(1)).alias("pairs")).collect()
-    big = [r.year for r in sizes if r.pairs > max_group_pairs]
-    small = graph.where(~F.col("year").isin(*big)) if big else graph
-    out = small.groupBy("year").applyInPandas(
-        _colley, "team_id long, year int, games long, rating double")
-    if big:
-        out = out.unionByName(_colley_distributed(graph.where(F.col("year").isin(*big)),
-                                                  tolerance, max_rounds))
-    return out
-
-
-def _win_walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stationary vector of the damped walk that follows losses to winners."""
-    teams, i, j = _index(pdf)
-    size = len(teams)
-    losses = (pdf["games"] - pdf["wins"]).to_numpy(dtype=float)
-    # Edge team -> other with weight = games team lost to other.
-    out_w = np.bincount(i, weights=losses, minlength=size)
-    keep = losses > 0
-    src, dst, w = i[keep], j[keep], losses[keep] / out_w[i[keep]]
-    dangling = out_w == 0
-    s = np.full(size, 1.0 / size)
-    for _ in range(10000):
-        flow = np.bincount(dst, weights=s[src] * w, minlength=size)
-        nxt = (1.0 - DAMPING) / size + DAMPING * (flow + s[dangling].sum() / size)
-        done = np.abs(nxt - s).max() <= RANK_TOLERANCE * nxt.min()
-        s = nxt
-        if done:
-            break
-    else:
-        raise RuntimeError("the random walk of a season has not converged")
-    return pd.DataFrame({"team_id": teams, "year": pdf["year"].iloc[0], "score": s / s.sum()})
+def colley_ratings(results: DataFrame, tolerance: float = 1e-24, max_rounds: int = 1000) -> DataFrame:
+    """Colley rating per team and season from decided rated games:
+    ``team_id, year, games, rating``. Raises RuntimeError if the squared
+    residual of a season stays above ``tolerance`` (relative)."""
+    return _colley(season_graph(results, decided_only=True), tolerance, max_rounds)
 
 
-def _walk_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
+def _win_walk(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
     """The damped walk by power iteration as DataFrame rounds: each round
     joins the scores with the loss edges and sums the flow into each team;
     per-season scalars (team count, mass of teams without losses) are small
@@ -330,18 +252,9 @@ def _walk_distributed(graph: DataFrame, tolerance: float, max_rounds: int) -> Da
         "team_id", "year", (F.col("score") / F.col("_t")).alias("score"))
 
 
-def win_graph_rank(results: DataFrame, max_group_pairs: int = 2_000_000,
-                   tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+def win_graph_rank(results: DataFrame, tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
     """Random-walk score per team and season on the graph in which every
-    loss points from loser to winner. Seasons whose pair graph has at most
-    ``max_group_pairs`` rows are solved in memory, one task per season; larger
-    seasons run as distributed power iteration."""
-    graph = cut_lineage(season_graph(results, decided_only=True))
-    sizes = graph.groupBy("year").agg(F.count(F.lit(1)).alias("pairs")).collect()
-    big = [r.year for r in sizes if r.pairs > max_group_pairs]
-    small = graph.where(~F.col("year").isin(*big)) if big else graph
-    out = small.groupBy("year").applyInPandas(_win_walk, "team_id long, year int, score double")
-    if big:
-        out = out.unionByName(_walk_distributed(graph.where(F.col("year").isin(*big)),
-                                                tolerance, max_rounds))
-    return out
+    loss points from loser to winner: ``team_id, year, score``. Raises
+    RuntimeError if a score still changes by more than ``tolerance``
+    (relative) after ``max_rounds`` rounds."""
+    return _win_walk(cut_lineage(season_graph(results, decided_only=True)), tolerance, max_rounds)

@@ -37,5 +37,5 @@ def test_unfinished_walk_fails(spark):
     graph = spark.createDataFrame([(2020, 1, 2, 3, 1), (2020, 2, 1, 3, 2), (2020, 2, 3, 2, 2), (2020, 3, 2, 2, 0)],
                                   "year int, team long, other long, games long, wins long")
     with pytest.raises(RuntimeError, match="not converged"):
-        ratings._walk_distributed(graph, 1e-9, 2)
-    assert ratings._walk_distributed(graph, 1e-6, 200).count() == 3
+        ratings._win_walk(graph, 1e-9, 2)
+    assert ratings._win_walk(graph, 1e-6, 200).count() == 3

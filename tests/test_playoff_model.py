@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from seasonlab.models import playoff
+from seasonlab.models import boosting, playoff
 from seasonlab.plans.features import scoring_set, training_set
 from seasonlab.session import cut_lineage
 from seasonlab.sources.tables import League
@@ -112,19 +112,19 @@ def test_tuned_model_beats_majority_and_survives_reload(spark, rows, sf_mid):
     assert relabelled == again
 
 
-def test_distributed_boosting_gives_the_same_grid(spark, rows):
-    from seasonlab.models import boosting
-    study = playoff.split_study(rows)
-    grid = {"depths": (1, 3), "trees": (2, 4), "rates": (0.3,)}
-    grouped = playoff.tune(spark, {"s": study}, **grid)["s"]
-    old = boosting.MAX_GROUP_ROWS
-    try:
-        boosting.MAX_GROUP_ROWS = 0
-        spread = playoff.tune(spark, {"s": study}, **grid)["s"]
-    finally:
-        boosting.MAX_GROUP_ROWS = old
-    def rounded(grid):
-        return [tuple(round(v, 9) for v in row) for row in grid]
-
-    assert rounded(spread.grid_scores) == rounded(grouped.grid_scores)
-    assert (spread.test_correct, spread.test_total) == (grouped.test_correct, grouped.test_total)
+def test_boosting_by_hand(spark):
+    """Bin 0 holds three rows of label 1 and one of label 0, bin 1 two of label 0."""
+    rows = [(0, i, True, int(i < 3), [int(i >= 4)]) for i in range(6)]
+    rows += [(0, 6, False, 1, [0]), (0, 7, False, 1, [0]), (0, 8, False, 1, [1])]
+    state = spark.createDataFrame(rows, "model int, rid int, fit boolean, y int, bins array<int>")
+    scores, splits, leaves = boosting.boost(spark, state, {0: boosting.Config(1, 0.1)}, 2, [1, 2], [0])
+    assert rows_of(scores) == [(0, 1, 2, 3), (0, 2, 2, 3)]
+    first = splits.where("tree = 0").first()
+    assert (first.node, first.feature, first.bin) == (1, 0, 0)
+    assert first.gain == pytest.approx(4 * 0.5**2 + 2 * 1.0)
+    value = {(r.tree, r.node): r.value for r in leaves.collect()}
+    assert (value[0, 2], value[0, 3]) == (0.5, -1.0)
+    # Each later tree fits 4y / (1 + exp(2yF)), here with F = 0.5 and F = -1.
+    up, down = 4 / (1 + math.exp(1)), -4 / (1 + math.exp(-1))
+    assert value[1, 2] == pytest.approx((3 * up + down) / 4)
+    assert value[1, 3] == pytest.approx(-4 / (1 + math.exp(2)))

@@ -132,24 +132,3 @@ def test_win_graph_rank_is_the_stationary_vector(spark, games):
         vals = np.array([got[(t, year)] for t in teams])
         assert vals.sum() == pytest.approx(1.0) and (vals > 0).all()
         assert np.allclose(vals, s, rtol=1e-4)
-
-
-def test_distributed_walk_agrees_with_in_memory_solve(spark, games):
-    results, _ = games
-    in_memory = {(r.team_id, r.year): r.score for r in ratings.win_graph_rank(results).collect()}
-    spread = {(r.team_id, r.year): r.score for r in
-              ratings.win_graph_rank(results, max_group_pairs=0, tolerance=1e-6).collect()}
-    assert set(spread) == set(in_memory)
-    for k, v in in_memory.items():
-        assert spread[k] == pytest.approx(v, rel=1e-4)
-
-
-def test_distributed_colley_agrees_with_in_memory_solve(spark, games):
-    results, _ = games
-    in_memory = {(r.team_id, r.year): r for r in ratings.colley_ratings(results).collect()}
-    spread = {(r.team_id, r.year): r for r in
-              ratings.colley_ratings(results, max_group_pairs=0).collect()}
-    assert set(spread) == set(in_memory)
-    for k, v in in_memory.items():
-        assert spread[k].games == v.games
-        assert spread[k].rating == pytest.approx(v.rating, abs=1e-8)
