@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 from datetime import datetime
 
 import pytest
@@ -19,12 +20,20 @@ def test_digits_end_with_the_text(spark):
 
 
 def test_rows_of_every_table_body(spark):
-    html = ('<table id="games"><tbody><tr><td>a</td></tr></tbody>'
+    page = ('<table id="games"><tbody><tr><td>a</td></tr></tbody>'
             "<tbody class='x'><tr><td>b</td></tr><tr><td>c</td></tr></tbody></table>")
-    df = spark.createDataFrame([(html,)], "html string")
+    df = spark.createDataFrame([(page,)], "html string")
     assert df.select(table_cells(F.col("html"), "games")).first()[0] == [["a"], ["b"], ["c"]]
 
 
+def test_character_references(spark):
+    texts = ["Montr&eacute;al", "Montr&#233;al&#xe9;", "O&#x27;Neil &apos;", "a&nbsp;b", "&amp;lt; &lt;", "&unheard; & x;", "&",
+             "&#0;&#xD800;&#1114112;", "&#150;&#x80;", "&#128512;", "", "plain", "&quot;end&quot;"]
+    page = "<table id='x' id=\"games\"><tbody><tr>" + "".join(f"<td>{t}</td>" for t in texts) + "</tr></tbody></table>"
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(table_cells(F.col("html"), "games")).first()[0] == [[html.unescape(t) for t in texts]]
+
+
 def test_date_that_does_not_exist(spark):
     at = datetime(2020, 3, 5)
     df = spark.createDataFrame([("L", 2020, "2020-02-30", at), ("L", 2020, "2020-03-01", at)],
