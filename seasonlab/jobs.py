@@ -8,8 +8,6 @@ done by the functions of ``seasonlab.plans``, ``seasonlab.streaming`` and
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +17,6 @@ from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
 from seasonlab.streaming import feed_stream
 
-log = logging.getLogger(__name__)
-
 
 def _league(spark: SparkSession, tables_dir: str) -> League:
     return League.read(spark, tables_dir)
@@ -444,14 +440,16 @@ def rank_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def playoff_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains on seasons before the last finished one and scores that season."""
+    """Trains on seasons before the last finished one and scores that season.
+    The verdicts and the total accuracy are written side by side, as
+    ``verdicts`` and ``accuracy`` in a new ``playoff-scorecard`` folder."""
     rows = _training(spark, tables_dir)
     _, tuned = playoff.train(spark, rows.where(F.col("year") < LAST_FINISHED_SEASON))
     predicted = tuned.model.predict(rows.where(F.col("year") == LAST_FINISHED_SEASON))
-    card = _written(playoff.scorecard(predicted, _league(spark, tables_dir).teams),
-                    "playoff-scorecard")
-    log.info("playoff scorecard %d: accuracy %.3f", LAST_FINISHED_SEASON,
-             playoff.scorecard_accuracy(card))
+    path = new_work_dir(spark, "playoff-scorecard")
+    playoff.scorecard(predicted, _league(spark, tables_dir).teams).write.parquet(f"{path}/verdicts")
+    card = spark.read.parquet(f"{path}/verdicts")
+    playoff.scorecard_accuracy(card).write.parquet(f"{path}/accuracy")
     return card
 
 

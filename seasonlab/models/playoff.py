@@ -318,11 +318,11 @@ def scorecard(predictions: DataFrame, teams: DataFrame) -> DataFrame:
                     .otherwise(F.lit("Incorrect")).alias("verdict")))
 
 
-def scorecard_accuracy(card: DataFrame) -> float:
-    """Correct over total of a scorecard."""
-    row = card.agg(F.count_if(F.col("verdict") == "Correct").alias("c"),
-                   F.count(F.lit(1)).alias("n")).first()
-    return row.c / row.n if row.n else 0.0
+def scorecard_accuracy(card: DataFrame) -> DataFrame:
+    """One row for a scorecard: ``correct, total, accuracy`` (NULL without rows)."""
+    return card.agg(F.count_if(F.col("verdict") == "Correct").alias("correct"),
+                    F.count(F.lit(1)).alias("total")).withColumn(
+        "accuracy", F.try_divide("correct", "total"))
 
 
 CALIBRATION_BUCKETS = 10

@@ -112,6 +112,17 @@ def test_tuned_model_beats_majority_and_survives_reload(spark, rows, sf_mid):
     assert relabelled == again
 
 
+def test_scorecard_by_hand(spark):
+    """Team 3 is missing from the teams; team 1 is listed twice."""
+    predicted = spark.createDataFrame([(1, 1, 1), (2, 1, 0), (3, 0, 0)], "id long, prediction int, playoffs int")
+    teams = spark.createDataFrame([(1, "Reds"), (1, "Reds"), (2, "Blues")], "id long, team string")
+    card = playoff.scorecard(predicted, teams)
+    assert sorted(map(tuple, card.collect())) == [
+        (1, "Reds", 1, 1, "Correct"), (2, "Blues", 1, 0, "Incorrect"), (3, None, 0, 0, "Correct")]
+    assert tuple(playoff.scorecard_accuracy(card).first()) == (2, 3, pytest.approx(2 / 3))
+    assert tuple(playoff.scorecard_accuracy(card.limit(0)).first()) == (0, 0, None)
+
+
 def test_boosting_by_hand(spark):
     """Bin 0 holds three rows of label 1 and one of label 0, bin 1 two of label 0."""
     rows = [(0, i, True, int(i < 3), [int(i >= 4)]) for i in range(6)]
