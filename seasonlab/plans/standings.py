@@ -8,7 +8,7 @@ all games is still split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import (LOSS, OVERTIME_LOSS, SHOOTOUT_WIN, WIN,
@@ -21,6 +21,11 @@ FORM_WINDOW = 10
 TOP_SCORELINES = 5
 
 
+def _known_goals(column: str) -> Column:
+    """The sum of the goals that are known; 0 if none is."""
+    return F.coalesce(F.sum(column).cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def season_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
     """Full-season record, points and goals per league, season and team, with
     the rank by points (ties share a rank). Only rows with codes 1 to 4 of
@@ -38,7 +43,7 @@ def season_standings(results: DataFrame, teams: DataFrame) -> DataFrame:
         F.count_if(F.col("points_id") == OVERTIME_LOSS).alias("otl"),
         F.count_if(F.col("points_id") == SHOOTOUT_WIN).alias("sow"),
         F.sum(points_for("points_id")).cast("bigint").alias("points"),
-        F.coalesce(F.sum("goals").cast("bigint"), F.lit(0).cast("bigint")).alias("goals_for"),
+        _known_goals("goals").alias("goals_for"),
         F.coalesce(F.sum("_against").cast("bigint"), F.lit(0).cast("bigint"))
         .alias("goals_against"))
     by_points = Window.partitionBy("league", "year").orderBy(F.col("points").desc())
@@ -65,7 +70,7 @@ def head_to_head(results: DataFrame) -> DataFrame:
         F.count_if(is_win("_ca")).alias("a_wins"), F.count_if(is_win("_cb")).alias("b_wins"),
         F.sum(points_for("_ca")).cast("bigint").alias("a_points"),
         F.sum(points_for("_cb")).cast("bigint").alias("b_points"),
-        F.sum("_ga").cast("bigint").alias("a_goals"), F.sum("_gb").cast("bigint").alias("b_goals"))
+        _known_goals("_ga").alias("a_goals"), _known_goals("_gb").alias("b_goals"))
 
 
 def home_away_splits(schedule: DataFrame, results: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def home_away_splits(schedule: DataFrame, results: DataFrame) -> DataFrame:
     return rows.groupBy("team_id", "year", "side").agg(
         F.count(F.lit(1)).alias("games"), F.count_if(is_win("points_id")).alias("wins"),
         F.sum(points_for("points_id")).cast("bigint").alias("points"),
-        F.sum("goals").cast("bigint").alias("goals"))
+        _known_goals("goals").alias("goals"))
 
 
 def overtime_share(results: DataFrame) -> DataFrame:
@@ -260,7 +265,8 @@ SELECT year, team_a, team_b, CAST(count(*) AS BIGINT) AS games,
        CAST(count(*) FILTER (WHERE cb IN (1, 4)) AS BIGINT) AS b_wins,
        CAST(sum(CASE ca WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS BIGINT) AS a_points,
        CAST(sum(CASE cb WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS BIGINT) AS b_points,
-       CAST(sum(ga) AS BIGINT) AS a_goals, CAST(sum(gb) AS BIGINT) AS b_goals
+       CAST(coalesce(sum(ga), 0) AS BIGINT) AS a_goals,
+       CAST(coalesce(sum(gb), 0) AS BIGINT) AS b_goals
 FROM o GROUP BY year, team_a, team_b"""
 
 HOME_AWAY_SPLITS_SQL = """
@@ -272,7 +278,7 @@ SELECT team_id, year, side, CAST(count(*) AS BIGINT) AS games,
        CAST(count(*) FILTER (WHERE points_id IN (1, 4)) AS BIGINT) AS wins,
        CAST(sum(CASE points_id WHEN 1 THEN 2 WHEN 3 THEN 1 WHEN 4 THEN 2 ELSE 0 END) AS BIGINT)
          AS points,
-       CAST(sum(goals) AS BIGINT) AS goals
+       CAST(coalesce(sum(goals), 0) AS BIGINT) AS goals
 FROM k WHERE side IS NOT NULL GROUP BY team_id, year, side"""
 
 OVERTIME_SHARE_SQL = """
