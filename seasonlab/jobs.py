@@ -8,6 +8,8 @@ done by the functions of ``seasonlab.plans``, ``seasonlab.streaming`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,6 +262,15 @@ def build_playoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(extraction.build_playoffs(_pages(spark, tables_dir), teams), "playoffs")
 
 
+def build_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds all five league tables from the pages in one run, in a new
+    ``league-tables`` folder, and returns the number of rows of each."""
+    tables = extraction.build_league(_pages(spark, tables_dir), new_work_dir(spark, "league-tables"))
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
+        for name, rows in tables.items()])
+
+
 def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = build_games(spark, tables_dir)
     return extraction.unmatched_team_names(games, extraction.build_teams(games))

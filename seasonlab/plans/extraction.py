@@ -184,6 +184,24 @@ def build_playoffs(pages: DataFrame, teams: DataFrame) -> DataFrame:
             .select("id", "team_id", "year", "playoffs"))
 
 
+def build_league(pages: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Builds games, teams, schedule, results and playoffs in one run and
+    writes each to ``{folder}/{name}.parquet``. The games pages are parsed
+    once; the other tables start from the written games and teams."""
+    spark = pages.sparkSession
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}.parquet")
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    games = written("games", build_games(pages))
+    teams = written("teams", build_teams(games))
+    return {"games": games, "teams": teams,
+            "schedule": written("schedule", build_schedule(games, teams)),
+            "results": written("results", build_results(games, teams)),
+            "playoffs": written("playoffs", build_playoffs(pages, teams))}
+
+
 def unmatched_team_names(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Names on the games whose nickname is not a team, with the number of
     games each appears in."""
@@ -256,7 +274,7 @@ def refetched_pages(pages: DataFrame) -> DataFrame:
 __all__ = [
     "latest_season_pages", "extract_game_cells", "malformed_game_rows",
     "extract_standings_headers", "build_games", "build_teams", "build_schedule",
-    "build_results", "build_playoffs", "unmatched_team_names", "unplayed_games",
+    "build_results", "build_playoffs", "build_league", "unmatched_team_names", "unplayed_games",
     "standings_page_check", "refetched_pages", "page_kind",
 ]
 

@@ -115,3 +115,14 @@ def test_text_comparison_flips_two_digit_scores(spark, sf_odd):
 def test_standings_page_check_mostly_agrees(spark, sf_odd):
     out = extraction.standings_page_check(read_table(spark, sf_odd, "game_pages")).collect()
     assert out and sum(r.matches for r in out) >= 0.5 * len(out)
+
+
+def test_league_in_one_run(spark, sf_small, tmp_path):
+    tables = extraction.build_league(read_table(spark, sf_small, "game_pages"), str(tmp_path))
+    statements = {"games": extraction.BUILD_GAMES_SQL, "teams": extraction.BUILD_TEAMS_SQL,
+                  "schedule": extraction.BUILD_SCHEDULE_SQL, "results": extraction.BUILD_RESULTS_SQL,
+                  "playoffs": extraction.BUILD_PLAYOFFS_SQL}
+    assert tables.keys() == statements.keys()
+    with duck(sf_small) as con:
+        for name, sql in statements.items():
+            assert_same(tables[name], con, sql)
