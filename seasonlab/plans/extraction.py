@@ -63,19 +63,22 @@ def malformed_game_rows(pages: DataFrame) -> DataFrame:
                     F.col("n_cells").cast("int").alias("n_cells")))
 
 
+def _rows_of_both(pages: DataFrame, *columns: str) -> DataFrame:
+    """The body rows of both standings tables, from one scan of the pages:
+    the given columns, ``table_no``, ``_pos`` and ``_row``."""
+    tables = F.array(*[body_rows(F.col("html"), t) for t in STANDINGS_TABLES])
+    return (pages.select(*columns, F.posexplode(tables).alias("table_no", "_rows"))
+            .select(*columns, "table_no", F.posexplode("_rows").alias("_pos", "_row")))
+
+
 def extract_standings_headers(pages: DataFrame) -> DataFrame:
     """The team header of each body row of both standings tables of every
     successful fetch, with its qualification mark."""
     ok = pages.where(F.col("status") == OK)
-    parts = []
-    for table_id in STANDINGS_TABLES:
-        rows = ok.select("page_id", F.posexplode(body_rows(F.col("html"), table_id))
-                         .alias("_pos", "_row"))
-        parts.append(rows.select(
-            "page_id", F.lit(table_id).alias("table_id"),
-            (F.col("_pos") + 1).cast("int").alias("row_no"),
-            header_cell(F.col("_row")).alias("header")))
-    out = parts[0].unionByName(parts[1])
+    table_ids = F.array(*[F.lit(t) for t in STANDINGS_TABLES])
+    out = _rows_of_both(ok, "page_id").select(
+        "page_id", F.get(table_ids, F.col("table_no")).alias("table_id"),
+        (F.col("_pos") + 1).cast("int").alias("row_no"), header_cell(F.col("_row")).alias("header"))
     return (out.where(F.col("header").isNotNull())
             .withColumn("qualified", suffix_flag("header")))
 
@@ -157,18 +160,11 @@ def build_results(games: DataFrame, teams: DataFrame) -> DataFrame:
 def _standings_rows(pages: DataFrame) -> DataFrame:
     """Body rows of both standings tables of the latest standings pages:
     ``page_id, league, year, table_no, row_no, cells, header``."""
-    latest = latest_pages(pages, "standings")
-    parts = []
-    for table_no, table_id in enumerate(STANDINGS_TABLES):
-        rows = latest.select("page_id", "league", "year",
-                             F.posexplode(body_rows(F.col("html"), table_id))
-                             .alias("_pos", "_row"))
-        parts.append(rows.select(
-            "page_id", "league", "year", F.lit(table_no).alias("table_no"),
-            (F.col("_pos") + 1).alias("row_no"),
-            row_cells(F.col("_row")).alias("_raw"),
-            header_cell(F.col("_row")).alias("header")))
-    return parts[0].unionByName(parts[1]).where(F.col("header").isNotNull())
+    rows = _rows_of_both(latest_pages(pages, "standings"), "page_id", "league", "year")
+    return rows.select(
+        "page_id", "league", "year", "table_no", (F.col("_pos") + 1).alias("row_no"),
+        row_cells(F.col("_row")).alias("_raw"),
+        header_cell(F.col("_row")).alias("header")).where(F.col("header").isNotNull())
 
 
 def build_playoffs(pages: DataFrame, teams: DataFrame) -> DataFrame:
