@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from seasonlab.llm.language import fit_languages, label_languages
 from seasonlab.llm.line_dedup import drop_repeated_lines
 from seasonlab.llm.mixing import mix_sources
 from seasonlab.llm.near_dedup import near_duplicates
-from seasonlab.llm.packing import pack_documents
+from seasonlab.llm.packing import Vocabulary, pack_documents
 from seasonlab.llm.personal_data import KINDS, joined_spans, mark_personal_data
 
 
@@ -21,10 +22,13 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def vocabulary(path: str | None = None) -> bytes:
-    """A byte-level vocabulary file; by default the one in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def vocabulary(path: str | None = None) -> Vocabulary:
+    """A byte-level vocabulary file; by default the one in the folder TOKENIZER_DIR.
+    The file of the same name that ends in .json holds its added tokens."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as ranks, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = json.load(tokenizer)["added_tokens"]
+        return Vocabulary(ranks.read(), tuple((token["content"], token["id"]) for token in added))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,23 +32,30 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level vocabulary."""
+
+    ranks: bytes                         # on each line a token in base 64 and its id
+    added: tuple[tuple[str, int], ...]   # texts that are one token wherever they appear, and their ids
+
+
 @lru_cache(maxsize=2)
-def _encoders(ranks: bytes):
+def _encoders(vocabulary: Vocabulary):
     from tiktoken import Encoding
 
-    merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tuple(Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+    merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    return tuple(Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens=dict(vocabulary.added))
                  for name, pattern in (("simple", _SPLIT + r"|\s+"), ("full", _SPLIT + r"|\s+(?!\S)|\s+")))
 
 
-def _pieces(ranks: bytes, end_id: int, capacity: int, with_ids: bool):
+def _pieces(vocabulary: Vocabulary, end_id: int, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        simple, full = _encoders(ranks)
+        simple, full = _encoders(vocabulary)
         for batch in batches:
             found, pieces = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
                 encoder = full if _DOUBLE_SPACE.search(text) else simple
-                ids = np.append(encoder.encode_to_numpy(text), end_id).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     found.append((row, start, len(piece), zlib.crc32(piece), len(ids)))
@@ -127,14 +135,12 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     return Plan(*columns)
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 1,
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 1,
                    with_ids: bool = False) -> DataFrame:
     """Places every token of every document in sequences of ``capacity`` tokens.
 
-    ``docs`` has columns doc_id and text; others are not read. ``ranks`` is the
-    content of a byte-level vocabulary file (a token in base 64 and its id on
-    each line). ``end_id`` ends each document, so that a null or empty text
-    gives that one token.
+    ``docs`` has columns doc_id and text; others are not read. ``end_id`` ends
+    each document, so that a null or empty text gives that one token.
 
     Returns one row per piece: doc_id, start (the document's tokens before it),
     length, ids_crc32 (of the ids as little-endian unsigned 32-bit numbers),
@@ -145,7 +151,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
     pieces = cut_lineage(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _pieces(ranks, end_id, capacity, with_ids), schema + (", ids array<int>" if with_ids else "")))
+        _pieces(vocabulary, end_id, capacity, with_ids), schema + (", ids array<int>" if with_ids else "")))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = pieces.sparkSession.sparkContext.broadcast(plan_sequences(counts, capacity))
 

@@ -96,6 +96,9 @@ def test_packing_keeps_every_token(docs, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that hold an added token.
+    added = [(500, "one <|endoftext|> two<|endoftext|><|endoftext|>\n\n three  <|endoftext|>"), (501, "<|endoftext|>" * 300)]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(added, "doc_id long, text string"))
     want = Counter()
     for r in docs.collect():
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], dtype="<u4")
