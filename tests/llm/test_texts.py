@@ -92,6 +92,19 @@ def test_scores(docs, no_docs):
     assert score_texts(docs, F.lit(True)).where("n_known > 0 OR train_tokens > 0").count() == 0
 
 
+def test_scores_use_every_learned_gram(docs):
+    rows = docs.collect()
+    data = lambda r: (r.text or "").encode()
+    learned = [data(r) for r in rows if r.doc_id is None or r.doc_id % 4]
+    for order in (5, 2):
+        model = ByteModel(*np.unique(_grams(learned, order)[0], return_counts=True), order)
+        want = sorted(zip([str(r.doc_id) for r in rows], model.score([data(r) for r in rows]), strict=True))
+        found = score_texts(docs, F.col("doc_id") % 4 == 0, order, common_grams=100).collect()
+        found = sorted((str(r.doc_id), r.score) for r in found)
+        assert [i for i, _ in found] == [i for i, _ in want]
+        assert [x for _, x in found] == pytest.approx([x for _, x in want], rel=1e-5)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
