@@ -25,7 +25,19 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/@:?#]+:[^\s/@?#]+)@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"(?:[ ]?(?:number|no\.?|nr\.?|Nr\.?))?[ :#=]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{1,4}){3,8}|[0-9]{8,17})(?![A-Za-z0-9])")
+# Characters of an international account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join([
+    *(f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items()),
+    # Of other countries, as far as it goes.
+    f"(?!{'|'.join(' '.join(_IBAN_LENGTHS.values()).split())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{1,4}}){{3,8}}"])
+# "Number" and its short forms, in the languages of the cues.
+_NUMBER = r"(?i:[ -]?(?:number|nummer|num[eé]ro|n[uú]mero|n[uú]m\.?|nr\.?|no\.?|n\.?[°º]|№))"
+_ACCOUNT = re.compile(rf"(?:{_NUMBER}[ :#=]{{0,3}}|[ :#=]{{1,3}})({_IBAN}|[0-9]{{8,17}})(?![A-Za-z0-9])")
 # Words that announce an account number, in the languages of the corpus.
 _CUES = ("iban", "account", "konto", "compte", "cuenta")
 

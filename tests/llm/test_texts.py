@@ -135,6 +135,17 @@ def test_logins_and_accounts():
     assert find_personal_data("an account of 1999 at https://example.org/a") == []
 
 
+@pytest.mark.parametrize(("before", "number", "after"), [  # made-up texts; the IBANs are published examples
+    ("IBAN: ", "DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("IBAN ", "GB82WEST12345698765432", " 12 EUR"),
+    ("IBAN=", "NO93 8601 1117 947", " OSLO"), ("IBAN-Nr.: ", "FR14 2004 1010 0505 0001 3M02 606", ""),
+    ("Kontonummer: ", "12345678", ""), ("Konto-Nr. ", "12345678", " BLZ 10000000"), ("Account Number: ", "12345678", "."),
+    ("ACCOUNT NO.", "12345678", ""), ("compte n°", "12345678901", ""), ("Compte numéro : ", "12345678901", ""),
+    ("cuenta número ", "12345678", ""), ("cuenta n.º ", "12345678", ""), ("account ", "12345678", "")])
+def test_account_forms(before, number, after):
+    found = [x[1:] for x in find_personal_data(before + number + after) if x[0] == "account"]
+    assert found == [(len(before), len(before + number))]
+
+
 def test_spans_of_documents(docs):
     assert all(r.s == "" for r in mark_personal_data(docs).select(joined_spans(F.col("personal")).alias("s")).collect())
     assert all(a <= b for a, b in pairwise(x[1] for x in find_personal_data("a@b.cd 10.0.0.1 e@f.gh")))
