@@ -171,12 +171,13 @@ def read_records(spark: SparkSession, folder: str, with_payload: bool = False) -
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: response (or revisit or resource), request and metadata.
+    """One nested row per capture: response (or revisit or resource), requests and metadata.
 
     Records belong together if one names the other as concurrent, or if both
     lead to the same response over one record between them. Of several requests
-    the one with the smallest id is taken; metadata is an array. A request or
-    metadata record that leads to no response is a capture without one.
+    the one with the smallest id is ``request`` and the rest, by id, are in the
+    array ``other_requests``; metadata is an array. A request or metadata record
+    that leads to no response is a capture without one.
     """
     records = cut_lineage(records)
     primary = records.where(F.col("type").isin(*_PRIMARY))
@@ -192,10 +193,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     companions = others.select("record_id", "type", row.alias("record")).join(
         links, F.col("record_id") == F.col("other"), "left").select(
         F.coalesce("capture", "record_id").alias("capture"), "type", "record")
+    by_id = lambda a, b: F.when(a["record_id"] < b["record_id"], -1).when(a["record_id"] > b["record_id"], 1).otherwise(0)
     grouped = companions.groupBy("capture").agg(
-        F.min_by("record", F.when(F.col("type") == "request", F.col("record.record_id"))).alias("request"),
+        F.array_sort(F.collect_list(F.when(F.col("type") == "request", F.col("record"))), by_id).alias("requests"),
         F.collect_list(F.when(F.col("type") == "metadata", F.col("record"))).alias("metadata"))
     return primary.select(F.col("record_id").alias("id"), row.alias("response")).join(
         grouped, F.col("id") == F.col("capture"), "full").select(
-        F.coalesce("id", "capture").alias("capture_id"), "response", "request",
+        F.coalesce("id", "capture").alias("capture_id"), "response", F.get("requests", F.lit(0)).alias("request"),
+        F.coalesce(F.filter("requests", lambda _, i: i > 0), F.array()).alias("other_requests"),
         F.coalesce("metadata", F.array()).alias("metadata"))

@@ -48,10 +48,12 @@ def record(kind, name, *lines, block=b""):
 
 def test_records_joined_over_others_and_alone(spark, tmp_path):
     members = [record(b"response", b"<r>", b"WARC-Concurrent-To: <q>"), record(b"request", b"<q>"),
-               record(b"metadata", b"<m>", b"warc-concurrent-to: <q>"), record(b"request", b"<lost>"), record(b"warcinfo", b"<i>")]
+               record(b"metadata", b"<m>", b"warc-concurrent-to: <q>"), record(b"request", b"<lost>"),
+               record(b"request", b"<s>", b"WARC-Concurrent-To: <r>"), record(b"request", b"<t>", b"WARC-Concurrent-To: <r>"), record(b"warcinfo", b"<i>")]
     (tmp_path / "x.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     found = {r.capture_id: r for r in assemble_captures(read_records(spark, str(tmp_path))).collect()}
     assert found["<r>"].request.record_id == "<q>" and [m.record_id for m in found["<r>"].metadata] == ["<m>"]
+    assert [m.record_id for m in found["<r>"].other_requests] == ["<s>", "<t>"] and found["<lost>"].other_requests == []
     assert found["<lost>"].response is None and found["<lost>"].request.record_id == "<lost>"
 
 
