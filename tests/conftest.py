@@ -1,18 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB comparison helpers."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from seasonlab.session import build_session
 
-LEAGUE_TABLES = ("teams", "schedule", "results", "playoffs", "game_pages", "game_feed")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -49,37 +45,3 @@ def sf_odd():
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in LEAGUE_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql: str):
-    got, want = rows_of(df), sql_rows(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

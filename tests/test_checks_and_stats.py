@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seasonlab.plans import standings, validation
 from seasonlab.sources.tables import League, read_table
 
-from conftest import assert_same, duck, rows_of
+from league_helpers import assert_same, duck, rows_of
 
 CASES = [
     ("null_violations", lambda s, d: validation.null_violations(League.read(s, d).tables()),

@@ -11,7 +11,7 @@ import pytest
 from seasonlab import jobs
 from seasonlab.__main__ import available_jobs, main
 
-from conftest import rows_of
+from league_helpers import rows_of
 
 
 def test_every_job_is_a_command():

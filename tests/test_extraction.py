@@ -9,7 +9,7 @@ import pytest
 from seasonlab.plans import extraction
 from seasonlab.sources.tables import read_table
 
-from conftest import assert_same, duck, rows_of
+from league_helpers import assert_same, duck, rows_of
 
 
 def _games_then(fn):

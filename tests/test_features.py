@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seasonlab.plans import features
 from seasonlab.sources.tables import League
 
-from conftest import assert_same, duck, rows_of
+from league_helpers import assert_same, duck, rows_of
 
 CASES = [
     ("wins_points", lambda lg: features.wins_points(lg.results, lg.teams),

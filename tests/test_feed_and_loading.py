@@ -14,7 +14,7 @@ from seasonlab.plans.features import training_set
 from seasonlab.sources.tables import League, read_table
 from seasonlab.streaming import feed_stream
 
-from conftest import assert_same, duck, rows_of, sql_rows
+from league_helpers import assert_same, duck, rows_of, sql_rows
 
 CASES = [
     ("classify_outcomes", feed.classify_outcomes, feed.CLASSIFY_OUTCOMES_SQL),

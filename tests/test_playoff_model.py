@@ -13,7 +13,7 @@ from seasonlab.plans.features import scoring_set, training_set
 from seasonlab.session import cut_lineage
 from seasonlab.sources.tables import League
 
-from conftest import assert_same, duck, rows_of
+from league_helpers import assert_same, duck, rows_of
 
 SMALL_GRID = {"depths": (1, 2), "trees": (3, 8), "rates": (0.1, 0.3)}
 

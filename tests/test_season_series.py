@@ -6,7 +6,7 @@ import pytest
 
 from seasonlab.plans import standings
 
-from conftest import rows_of
+from league_helpers import rows_of
 
 RESULTS = "id long, game_id long, year int, team_id long, goals int, points_id long"
 

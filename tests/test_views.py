@@ -5,7 +5,7 @@ from __future__ import annotations
 from seasonlab.functions.outcomes import OUTCOMES
 from seasonlab.sources.views import register_views
 
-from conftest import duck, rows_of, sql_rows
+from league_helpers import duck, rows_of, sql_rows
 
 POINTS_PER_TEAM_SEASON = """
 SELECT r.team_id, r.year, count(*) AS games, sum(p.points) AS points
