@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seasonlab.llm.byte_model import score_texts
 from seasonlab.llm.exact_dedup import exact_duplicates
 from seasonlab.llm.language import fit_languages, label_languages
+from seasonlab.llm.licenses import labels_of, mark_licenses
 from seasonlab.llm.line_dedup import drop_repeated_lines
 from seasonlab.llm.mixing import mix_sources
 from seasonlab.llm.near_dedup import near_duplicates
@@ -80,3 +81,14 @@ def drop_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document's text, learned from nine tenths of the documents."""
     return score_texts(documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    found = mark_licenses(documents(spark, tables_dir)).select("doc_id", "licenses.*")
+    names = F.filter("matches", lambda m: m["kind"] == "name")
+    starts = F.transform(names, lambda m: m["start"])
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels_of(names).alias("base_labels"), labels_of(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
