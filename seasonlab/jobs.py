@@ -427,13 +427,45 @@ def score_with_model(spark: SparkSession, tables_dir: str, model_path: str,
                      season: int = CURRENT_SEASON) -> DataFrame:
     """Predicts a season with a model saved before; trains nothing."""
     model = playoff.PlayoffModel.load(spark, model_path)
-    predictions = model.predict(_scoring_rows(spark, tables_dir, season)).select(
-        "id", "year", "prediction")
+    predictions = cut_lineage(model.predict(_scoring_rows(spark, tables_dir, season)).select(
+        "id", "year", "prediction"))
     out = new_work_dir(spark, "playoff-predictions")
-    playoff.write_predictions(predictions, f"{out}/keyed", f"{out}/lines")
+    predictions.write.parquet(f"{out}/keyed")
+    playoff.write_labels(predictions, f"{out}/lines")
     return spark.read.parquet(f"{out}/keyed")
 
 
+def train_file(spark: SparkSession, rows_csv: str, model: str) -> DataFrame:
+    """Trains the playoff model on the rows of a CSV file and saves it under the
+    path ``model``; returns the accuracies and the best parameters."""
+    rows = cut_lineage(playoff.read_rows(spark, rows_csv, label=True).drop("_metadata"))
+    study, tuned = playoff.train(spark, rows, model)
+    return playoff.train_report(spark, tuned, study)
+
+
+def score_file(spark: SparkSession, rows_csv: str, model: str, labels: str | None = None) -> DataFrame:
+    """Predicts the rows of a CSV file with the model saved under the path
+    ``model``, in the order of the file; with ``labels``, also writes there one
+    label per line without a header."""
+    saved = playoff.PlayoffModel.load(spark, model)
+    rows = saved.predict(playoff.read_rows(spark, rows_csv, label=False))
+    predictions = cut_lineage(playoff.in_file_order(rows).select("id", "year", "prediction"))
+    if labels:
+        playoff.write_labels(predictions, labels)
+    return predictions
+
+
+def train_and_score_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the training set and the rows to score as CSV files, trains on the
+    first and scores the second with the saved model, as the commands
+    ``train_file`` and ``score_file`` do."""
+    lg, work = _league(spark, tables_dir), new_work_dir(spark, "playoff-files")
+    features.write_training_csv(features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs), f"{work}/training")
+    features.write_training_csv(features.scoring_set(lg.teams, lg.schedule, lg.results), f"{work}/scoring")
+    train_file(spark, f"{work}/training", f"{work}/model").write.parquet(f"{work}/report")
+    return score_file(spark, f"{work}/scoring", f"{work}/model", f"{work}/labels")
+
+
 def playoff_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows of the standard training run by the tuned model's
     predicted chance of qualifying, with the observed share per bucket."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seasonlab.models import boosting
 from seasonlab.operators.sequence import assign_ids, running_totals
-from seasonlab.session import cut_lineage
+from seasonlab.sources.csv import read_csv_inferred
 
 FEATURES = ("wins", "points", "goal_diff", "strength")
 LABEL = "playoffs"
@@ -129,22 +129,19 @@ class PlayoffModel:
     splits: DataFrame
     leaves: DataFrame
 
-    def weights(self) -> dict[int, float]:
-        return {t: (1.0 if t == 0 else self.rate) for t in range(self.trees)}
-
     def margins(self, df: DataFrame) -> DataFrame:
-        rows = boosting.binned(standardize(df, self.stats, "_z_"),
-                               [f"_z_{f}" for f in FEATURES], self.thresholds)
-        keyed = cut_lineage(rows.withColumn("rid", F.monotonically_increasing_id()))
-        scores = boosting.predict_margin(keyed, self.splits, self.leaves, self.weights(),
-                                         self.depth)
-        return keyed.join(scores, "rid", "left").drop("rid", "bins",
-                                                       *[f"_z_{f}" for f in FEATURES])
+        """Adds ``margin``; the label is 1 where it is positive."""
+        z_cols = [f"_z_{f}" for f in FEATURES]
+        rows = boosting.binned(standardize(df, self.stats, "_z_"), z_cols, self.thresholds)
+        mine = F.col("tree") < self.trees
+        return boosting.with_margin(rows, self.splits.where(mine), self.leaves.where(mine), self.rate,
+                                    self.depth).drop("bins", *z_cols)
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Adds ``prediction`` (0/1); depends only on the four features."""
+        """Adds ``prediction`` (0/1); depends only on the four features. Rows
+        keep their order and partitions."""
         return self.margins(df).withColumn(
-            "prediction", (F.coalesce("margin", F.lit(0.0)) > 0).cast("int")).drop("margin")
+            "prediction", (F.col("margin") > 0).cast("int")).drop("margin")
 
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the total split gain of the trees."""
@@ -197,26 +194,22 @@ def tune(spark: SparkSession, studies: dict[str, Study], depths: Sequence[int] =
         thresholds = boosting.bin_thresholds(z_train, z_cols)
         with_folds = stratified_folds(train)
         rows = boosting.binned(standardize(with_folds, stats, "_z_"), z_cols, thresholds)
-        rows = rows.select("rid", F.col(LABEL).cast("int").alias("y"), "bins", "fold")
         info[name] = (stats, thresholds, train.count())
-        sets = []
-        for f in range(folds):
-            sets.append((f, rows.select("rid", "y", "bins", (F.col("fold") != f).alias("fit"))))
-        refit = rows.select("rid", "y", "bins", F.lit(True).alias("fit"))
+        # The study's models, numbered in sets of one for each (depth, rate):
+        # first the refits, which learn from all rows, then those of each fold.
+        first = len(models)
+        for fold in (-1, *range(folds)):
+            for c in configs:
+                meta[len(models)] = (name, fold, c)
+                models[len(models)] = c
+        numbers = lambda count: F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))).alias("model")
+        fold_of = F.floor((F.col("model") - first) / len(configs)) - 1
+        label = F.col(LABEL).cast("int").alias("y")
+        parts.append(rows.select("rid", label, "bins", "fold", numbers(len(configs) * (folds + 1)))
+                     .withColumn("fit", fold_of != F.col("fold")).drop("fold"))
         if study.test is not None:
             test = boosting.binned(standardize(study.test, stats, "_z_"), z_cols, thresholds)
-            refit = refit.unionByName(test.select(
-                "rid", F.col(LABEL).cast("int").alias("y"), "bins", F.lit(False).alias("fit")))
-        sets.append((-1, refit))
-        for fold, set_rows in sets:
-            ids = []
-            for c in configs:
-                mid = len(models)
-                models[mid] = c
-                meta[mid] = (name, fold, c)
-                ids.append(mid)
-            parts.append(set_rows.select(
-                F.explode(F.array(*[F.lit(m) for m in ids])).alias("model"), "*"))
+            parts.append(test.select("rid", label, "bins", numbers(len(configs)), F.lit(False).alias("fit")))
     state = parts[0]
     for p in parts[1:]:
         state = state.unionByName(p)
@@ -301,12 +294,30 @@ def train(spark: SparkSession, training: DataFrame, model_path: str | None = Non
     return study, tuned
 
 
-def write_predictions(predictions: DataFrame, keyed_path: str, lines_path: str) -> None:
-    """Writes ``(id, year, prediction)`` as parquet and, as a headerless CSV,
-    one label per line ordered by year then id (part files are written in
-    that order, so no single task has to hold them all)."""
-    predictions.select("id", "year", "prediction").write.parquet(keyed_path)
-    predictions.orderBy("year", "id").select("prediction").write.csv(lines_path)
+def write_labels(predictions: DataFrame, path: str) -> None:
+    """Writes the predictions as a headerless CSV, one label per line, in the
+    order of the rows: part files and their lines follow it."""
+    predictions.select("prediction").write.csv(path)
+
+
+def read_rows(spark: SparkSession, path: str, label: bool) -> DataFrame:
+    """Team-seasons from a CSV file with header, in any order of columns; further
+    columns are left out. Raises an error if a column is missing."""
+    names = ["id", "year", *FEATURES, *([LABEL] if label else [])]
+    rows = read_csv_inferred(spark, path)
+    missing = [name for name in names if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    types = {"id": "bigint", "year": "int", LABEL: "int"}
+    return rows.select(*[F.col(n).cast(types.get(n, "double")).alias(n) for n in names], "_metadata")
+
+
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Sorts rows that were just read from text files by file and line, so that
+    they can be written in that order again, in parts."""
+    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    names = [f"_place{i}" for i in range(len(place))]
+    return rows.withColumns(dict(zip(names, place))).orderBy(*names).drop("_metadata", *names)
 
 
 def scorecard(predictions: DataFrame, teams: DataFrame) -> DataFrame:

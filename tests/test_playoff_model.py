@@ -6,8 +6,10 @@ import math
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from seasonlab import jobs
 from seasonlab.models import boosting, playoff
 from seasonlab.plans.features import scoring_set, training_set
 from seasonlab.session import cut_lineage
@@ -139,3 +141,63 @@ def test_boosting_by_hand(spark):
     up, down = 4 / (1 + math.exp(1)), -4 / (1 + math.exp(-1))
     assert value[1, 2] == pytest.approx((3 * up + down) / 4)
     assert value[1, 3] == pytest.approx(-4 / (1 + math.exp(2)))
+
+
+def test_margin_is_the_weighted_sum_of_the_trees(spark):
+    """Tree 0 splits twice; tree 1 stops at the root's left child; tree 2 is a
+    single leaf and has no row with a split."""
+    splits = spark.createDataFrame([(0, 1, 0, 0, 1.0), (0, 3, 1, 2, 1.0), (1, 1, 1, 1, 1.0)],
+                                   "tree int, node int, feature int, bin int, gain double")
+    leaves = spark.createDataFrame(
+        [(0, 2, 1.0), (0, 6, 10.0), (0, 7, 100.0), (1, 2, 1000.0), (1, 3, -1000.0), (2, 1, 6.0)],
+        "tree int, node int, value double")
+    rows = spark.createDataFrame([([0, 0],), ([1, 2],), ([1, 3],), ([0, 2],)], "bins array<int>")
+    found = boosting.with_margin(rows, splits, leaves, 0.5, 2)
+    assert [r.margin for r in found.collect()] == [504.0, -487.0, -397.0, -496.0]
+
+
+@pytest.fixture(scope="module")
+def saved(spark, rows):
+    """A small model trained on the tables' rows."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    return playoff.train(spark, rows, path, depths=(2,), trees=(20,), rates=(0.3,))[1], path
+
+
+def test_scores_a_file_in_its_own_order(spark, rows, saved, tmp_path):
+    """The file has its columns in another order and one more; it is read in
+    pieces of 4 KB, so its lines pass through several tasks."""
+    tuned, path = saved
+    names = ["note", "strength", "year", "goal_diff", "id", "points", "wins"]
+    lines = [(i, r) for i, r in enumerate(rows.orderBy(F.rand(1)).collect() * 3)]
+    text = [",".join(names), *[f"n{i},{r.strength},{r.year},{'' if i == 5 else r.goal_diff},{r.id},{r.points},{r.wins}"
+                               for i, r in lines]]
+    (tmp_path / "rows.csv").write_text("\n".join(text) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = jobs.score_file(spark, str(tmp_path / "rows.csv"), path, str(tmp_path / "labels")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.id, r.year) for r in found] == [(r.id, r.year) for _, r in lines]
+    parts = sorted((tmp_path / "labels").glob("part-*"))
+    assert [int(x) for p in parts for x in p.read_text().split()] == [r.prediction for r in found]
+    expected = {(r.id, r.year): r.prediction for r in tuned.model.predict(rows).collect()}
+    assert all(r.prediction == expected[r.id, r.year] for i, r in enumerate(found) if i != 5)
+
+
+def test_files_without_columns_and_paths_without_models_are_errors(spark, saved, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,year,wins,points,goal_diff\n1,2000,1,2,3\n")
+    with pytest.raises(ValueError, match="no column strength"):
+        jobs.score_file(spark, str(tmp_path / "rows.csv"), saved[1])
+    with pytest.raises(AnalysisException):
+        jobs.score_file(spark, str(tmp_path / "rows.csv"), str(tmp_path / "no-model"))
+
+
+def test_trains_from_a_file_as_from_the_rows(spark, sf_small):
+    """Over the tables as they are: the file's model predicts as one trained on the table."""
+    found = rows_of(jobs.train_and_score_files(spark, sf_small))
+    lg = League.read(spark, sf_small)
+    training = training_set(lg.teams, lg.schedule, lg.results, lg.playoffs)
+    _, tuned = playoff.train(spark, cut_lineage(training))
+    scoring = scoring_set(lg.teams, lg.schedule, lg.results)
+    assert found == rows_of(tuned.model.predict(scoring).select("id", "year", "prediction"))
