@@ -8,12 +8,13 @@ done by the functions of ``seasonlab.plans``, ``seasonlab.streaming`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlab.plans import extraction, features, feed, loading, ratings, standings, validation
+from seasonlab.plans import extraction, features, feed, loading, page_ingest, ratings, standings, validation
 from seasonlab.models import playoff
 from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
@@ -54,20 +55,22 @@ def remaining_strength_counted(spark: SparkSession, tables_dir: str) -> DataFram
     return features.remaining_strength_counted(lg.schedule, lg.teams, lg.results)
 
 
-def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_set(spark: SparkSession, tables_dir: str, cutoff: int = features.CUTOFF,
+                 exclude: Sequence[int] = features.EXCLUDED_SEASONS) -> DataFrame:
     """The training set, also written as CSV with a header (ordered by year,
     then id) to a new folder of the shared folder."""
     lg = _league(spark, tables_dir)
     rows = cut_lineage(features.training_set(lg.teams, lg.schedule, lg.results, lg.playoffs,
-                                             ordered=False))
+                                             cutoff, exclude, ordered=False))
     ordered = rows.orderBy("year", "id")
     features.write_training_csv(ordered, new_work_dir(spark, "training-set"))
     return ordered
 
 
-def scoring_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scoring_set(spark: SparkSession, tables_dir: str, cutoff: int = features.CUTOFF,
+                exclude: Sequence[int] = features.EXCLUDED_SEASONS) -> DataFrame:
     lg = _league(spark, tables_dir)
-    return features.scoring_set(lg.teams, lg.schedule, lg.results)
+    return features.scoring_set(lg.teams, lg.schedule, lg.results, cutoff, exclude)
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +274,26 @@ def build_league(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, rows in tables.items()])
 
 
+def ingest_league_pages(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Replaces the league tables of ``database`` by those of the pages, and
+    returns what each season's pages gave. Without a name, a new database in the
+    shared folder takes them."""
+    folder = new_work_dir(spark, "league_pages")
+    if database is None:
+        database = folder.rsplit("/", 1)[1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}/database'")
+    return page_ingest.ingest_league_pages(_pages(spark, tables_dir), database, f"{folder}/tables")
+
+
+def pages_to_training_set(spark: SparkSession, tables_dir: str, cutoff: int = features.CUTOFF,
+                          exclude: Sequence[int] = features.EXCLUDED_SEASONS) -> DataFrame:
+    """The training rows of every league, from its pages alone; also written as
+    CSV with a header, ordered by league, year and id, to the shared folder."""
+    rows = cut_lineage(page_ingest.pages_to_training_set(_pages(spark, tables_dir), cutoff, exclude))
+    features.write_training_csv(rows.orderBy("league", "year", "id"), new_work_dir(spark, "training-set"))
+    return rows
+
+
 def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     games = build_games(spark, tables_dir)
     return extraction.unmatched_team_names(games, extraction.build_teams(games))
@@ -423,11 +446,11 @@ def score_playoff_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_model(spark, tables_dir, _standard_run(spark, tables_dir)[2])
 
 
-def score_with_model(spark: SparkSession, tables_dir: str, model_path: str,
+def score_with_model(spark: SparkSession, tables_dir: str, model: str,
                      season: int = CURRENT_SEASON) -> DataFrame:
     """Predicts a season with a model saved before; trains nothing."""
-    model = playoff.PlayoffModel.load(spark, model_path)
-    predictions = cut_lineage(model.predict(_scoring_rows(spark, tables_dir, season)).select(
+    saved = playoff.PlayoffModel.load(spark, model)
+    predictions = cut_lineage(saved.predict(_scoring_rows(spark, tables_dir, season)).select(
         "id", "year", "prediction"))
     out = new_work_dir(spark, "playoff-predictions")
     predictions.write.parquet(f"{out}/keyed")

@@ -14,7 +14,9 @@ page its first id, and game rows are numbered without being shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import classify_outcome, is_win, points_for
@@ -121,23 +123,26 @@ def build_games(pages: DataFrame, compare: str = "numeric") -> DataFrame:
         classify_outcome(home_goals, away_goals, kind).alias("home_result"))
 
 
-def build_teams(games: DataFrame) -> DataFrame:
+def build_teams(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The team dimension: distinct nicknames (last word) of home sides, with
     ids in code-point order. Shared nicknames merge; visitor-only teams are
-    absent."""
-    names = games.select(last_token("home").alias("team")).distinct()
-    ranked = assign_ids(names.withColumn("_b", F.substring("team", 1, 1)), ["_b"], ["team"])
-    return ranked.select("id", "team")
+    absent. With ``by``, such as ``league``, they merge within its values only,
+    and the table has these columns too; the builders below then match teams
+    by them as well."""
+    names = games.select(*by, last_token("home").alias("team")).distinct()
+    ranked = assign_ids(names.withColumn("_b", F.substring("team", 1, 1)), [*by, "_b"], ["team"])
+    return ranked.select("id", *by, "team")
 
 
-def _with_team(df: DataFrame, teams: DataFrame, name_col: str, id_col: str) -> DataFrame:
-    keys = teams.select(F.col("team").alias("_nick"), F.col("id").alias(id_col))
-    return df.withColumn("_nick", last_token(name_col)).join(keys, "_nick").drop("_nick")
+def _with_team(df: DataFrame, teams: DataFrame, nickname: Column, id_col: str) -> DataFrame:
+    by = [c for c in teams.columns if c not in ("id", "team")]
+    keys = teams.select(*by, F.col("team").alias("_nick"), F.col("id").alias(id_col))
+    return df.withColumn("_nick", nickname).join(keys, [*by, "_nick"]).drop("_nick")
 
 
 def build_schedule(games: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per game whose two nicknames are both teams."""
-    g = _with_team(_with_team(games, teams, "away", "away_id"), teams, "home", "home_id")
+    g = _with_team(_with_team(games, teams, last_token("away"), "away_id"), teams, last_token("home"), "home_id")
     return g.select("id", "year", "away_id", "home_id")
 
 
@@ -145,7 +150,7 @@ def build_results(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Two rows per game, away first: ids 2*game-1 and 2*game, goals and the
     outcome code of the side. A side whose nickname is not a team has no row."""
     sides = games.select(
-        F.col("id").alias("game_id"), "year",
+        F.col("id").alias("game_id"), "league", "year",
         F.inline(F.array(
             F.struct((F.col("id") * 2 - 1).alias("id"), F.col("away").alias("name"),
                      F.col("away_goals").alias("goals"),
@@ -153,7 +158,7 @@ def build_results(games: DataFrame, teams: DataFrame) -> DataFrame:
             F.struct((F.col("id") * 2).alias("id"), F.col("home").alias("name"),
                      F.col("home_goals").alias("goals"),
                      F.col("home_result").alias("points_id")))))
-    return (_with_team(sides, teams, "name", "team_id")
+    return (_with_team(sides, teams, last_token("name"), "team_id")
             .select("id", "game_id", "year", "team_id", "goals", "points_id"))
 
 
@@ -167,17 +172,18 @@ def _standings_rows(pages: DataFrame) -> DataFrame:
         header_cell(F.col("_row")).alias("header")).where(F.col("header").isNotNull())
 
 
-def build_playoffs(pages: DataFrame, teams: DataFrame) -> DataFrame:
+def qualification_labels(pages: DataFrame, teams: DataFrame) -> DataFrame:
     """A qualification label per standings row whose nickname is a team, with
-    ids in season, league, table (East first) and row order."""
-    rows = _standings_rows(pages).select(
-        "league", "year", "table_no", "row_no",
-        suffix_flag("header").alias("playoffs"),
-        strip_marker(last_token("header")).alias("_nick"))
-    keys = teams.select(F.col("team").alias("_nick"), F.col("id").alias("team_id"))
-    labelled = rows.join(keys, "_nick")
+    ids in season, league, table (East first) and row order, and its league."""
+    rows = _standings_rows(pages).withColumn("playoffs", suffix_flag("header"))
+    labelled = _with_team(rows, teams, strip_marker(last_token("header")), "team_id")
     return (assign_ids(labelled, ["year", "league"], ["table_no", "row_no"])
-            .select("id", "team_id", "year", "playoffs"))
+            .select("id", "league", "team_id", "year", "playoffs"))
+
+
+def build_playoffs(pages: DataFrame, teams: DataFrame) -> DataFrame:
+    """The qualification labels as a league table, without their league."""
+    return qualification_labels(pages, teams).drop("league")
 
 
 def build_league(pages: DataFrame, folder: str) -> dict[str, DataFrame]:
@@ -270,7 +276,7 @@ def refetched_pages(pages: DataFrame) -> DataFrame:
 __all__ = [
     "latest_season_pages", "extract_game_cells", "malformed_game_rows",
     "extract_standings_headers", "build_games", "build_teams", "build_schedule",
-    "build_results", "build_playoffs", "build_league", "unmatched_team_names", "unplayed_games",
+    "build_results", "build_playoffs", "qualification_labels", "build_league", "unmatched_team_names", "unplayed_games",
     "standings_page_check", "refetched_pages", "page_kind",
 ]
 

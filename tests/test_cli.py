@@ -39,4 +39,20 @@ def test_csv_output_has_a_header(spark, sf_small):
 
 def test_list_prints_the_jobs(capsys):
     assert main(["--list"]) == 0
-    assert "training_set" in capsys.readouterr().out.split()
+    out = capsys.readouterr().out.splitlines()
+    assert "wins_points" in out and "score_file --model [--labels]" in out
+
+
+def test_parameters_reach_the_job(spark, sf_small, tmp_path):
+    every = jobs.training_set(spark, sf_small, 10, ())
+    first = every.agg({"year": "min"}).first()[0]
+    main(["training_set", sf_small, str(tmp_path / "out"), "--cutoff", "10", "--exclude", str(first)], spark=spark)
+    found = rows_of(spark.read.parquet(str(tmp_path / "out")))
+    assert found == rows_of(every.where(f"year <> {first}")) and found
+
+
+def test_wrong_and_missing_parameters_are_refused(spark, sf_small, tmp_path, capsys):
+    for arguments, message in ((["wins_points", "--cutoff", "3"], "cutoff"), (["score_file"], "model")):
+        with pytest.raises(SystemExit):
+            main([arguments[0], sf_small, str(tmp_path / "out"), *arguments[1:]], spark=spark)
+        assert message in capsys.readouterr().err
