@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlab.plans import extraction, features, feed, loading, page_ingest, ratings, standings, validation
+from seasonlab.plans import (comparables, extraction, features, feed, loading, page_ingest, race, ratings, standings,
+                             validation)
 from seasonlab.models import playoff
 from seasonlab.session import cut_lineage, new_work_dir
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
@@ -325,6 +326,11 @@ def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.late_feed_rows(_feed(spark, tables_dir))
 
 
+def standings_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's standings as they were known at the start of each month."""
+    return feed.standings_as_known(_feed(spark, tables_dir))
+
+
 def feed_team_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_team_registry(_feed(spark, tables_dir))
 
@@ -548,6 +554,25 @@ def cutoff_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
         out, "n int, rows long, holdout_accuracy double, majority_accuracy double")
 
 
+# The season in progress.
+
+def clinch_status(spark: SparkSession, tables_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Which teams can still reach the last qualifying place of their league."""
+    lg = _league(spark, tables_dir)
+    return race.clinch_status(lg.teams, lg.schedule, lg.results, season)
+
+
+def playoff_odds(spark: SparkSession, tables_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Each team's chance to qualify, over drawn endings of the season."""
+    lg = _league(spark, tables_dir)
+    return race.playoff_odds(lg.teams, lg.schedule, lg.results, season)
+
+
+def comparable_seasons(spark: SparkSession, tables_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """The ten labelled team-seasons most like each team's season at the cutoff."""
+    return comparables.comparable_seasons(_scoring_rows(spark, tables_dir, season), _training(spark, tables_dir))
+
+
 # Ratings.
 
 def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

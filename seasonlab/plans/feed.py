@@ -9,7 +9,9 @@ classify, validate, measure and merge them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,16 +140,16 @@ def late_feed_rows(feed: DataFrame) -> DataFrame:
         F.max("_late").alias("max_lateness_hours"))
 
 
-def latest_per_game(records: DataFrame) -> DataFrame:
-    """One row per game key (no NULL key column): the record with the latest
+def latest_per_game(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per game key (no NULL key column) and ``by``: the record with the latest
     ingested_at, ties to the larger feed_seq. Merging is associative, so any
     batch split or arrival order gives the same rows."""
     keyed = records.where(F.col("league").isNotNull() & F.col("game_date").isNotNull()
                           & F.col("away").isNotNull() & F.col("home").isNotNull())
     rest = [c for c in ("year", "away_goals", "home_goals", "type")]
     latest = F.max(F.struct("ingested_at", "feed_seq", *rest)).alias("_r")
-    return keyed.groupBy(*GAME_KEY).agg(latest).select(
-        *GAME_KEY, *[F.col(f"_r.{c}").alias(c) for c in rest],
+    return keyed.groupBy(*GAME_KEY, *by).agg(latest).select(
+        *GAME_KEY, *by, *[F.col(f"_r.{c}").alias(c) for c in rest],
         F.col("_r.feed_seq").alias("feed_seq"), F.col("_r.ingested_at").alias("ingested_at"))
 
 
@@ -160,29 +162,59 @@ def first_of_each_content(records: DataFrame) -> DataFrame:
         F.col("_f.ingested_at").alias("ingested_at"))
 
 
-def standings_from_games(games: DataFrame) -> DataFrame:
-    """Standings per league, season and team name from the latest record of
-    each game; games whose record breaks a rule or has no score are left out."""
+def standings_from_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Standings per league, season, further columns ``by`` and team name from the
+    latest record of each game; games whose record breaks a rule or has no score
+    are left out. A score beyond 64 bits decides its game but adds no goals."""
     valid = with_reason(games).where(
         F.col("reason").isNull() & (trimmed("away_goals") != F.lit("")))
     away, home = trimmed("away_goals").try_cast("bigint"), trimmed("home_goals").try_cast("bigint")
     kind = F.upper(trimmed("type"))
 
     def side(team, own, other):
-        win = own > other
+        win = digits_order(trimmed(f"{team}_goals")) > digits_order(trimmed(f"{'home' if team == 'away' else 'away'}_goals"))
         otl = ~win & (kind == F.lit("OT"))
-        return F.struct(team.alias("team"), own.alias("gf"), other.alias("ga"),
+        return F.struct(F.col(team).alias("team"), own.alias("gf"), other.alias("ga"),
                         win.cast("int").alias("w"),
                         (F.when(win, 2).when(otl, 1).otherwise(0)).alias("pts"))
 
-    sides = valid.select("league", "year", F.inline(F.array(
-        side(F.col("away"), away, home), side(F.col("home"), home, away))))
-    return sides.groupBy("league", "year", "team").agg(
+    sides = valid.select("league", "year", *by, F.inline(F.array(
+        side("away", away, home), side("home", home, away))))
+    return sides.groupBy("league", "year", *by, "team").agg(
         F.count(F.lit(1)).alias("gp"), F.sum("w").cast("bigint").alias("wins"),
         F.sum("pts").cast("bigint").alias("points"), F.sum("gf").cast("bigint").alias("goals_for"),
         F.sum("ga").cast("bigint").alias("goals_against"))
 
 
+# Months from November before a season's year to its May, at whose start
+# standings are taken.
+_FIRST_MONTH, _MONTHS = -2, 7
+
+
+def standings_as_known(feed: DataFrame) -> DataFrame:
+    """The standings of each season as they were known at the start of each month
+    from November to May: ``league, year, as_of, team`` and the totals.
+
+    A record counts from its arrival until the next one for its game, so later
+    corrections change no earlier standings. Of the records of a game that arrive
+    in the same month only the latest can count, and it is chosen before records
+    move, so a game with very many records is no burden.
+    """
+    arrived = F.col("ingested_at")
+    if not isinstance(feed.schema["ingested_at"].dataType, T.TimestampNTZType):
+        arrived = F.to_utc_timestamp(arrived, F.current_timezone())
+    month = (F.year(arrived) * 12 + F.month(arrived) - 1).alias("month")
+    latest = latest_per_game(feed.select("*", month), by=["month"])
+    following = F.lead("month").over(Window.partitionBy(*GAME_KEY).orderBy("month"))
+    first = F.col("year") * 12 + _FIRST_MONTH
+    starts = F.greatest(F.col("month") + 1, first)
+    ends = F.least(following, first + (_MONTHS - 1))
+    known = (latest.withColumns({"_from": starts, "_to": ends}).where(F.col("_from") <= F.col("_to"))
+             .withColumn("_month", F.explode(F.sequence("_from", "_to"))))
+    as_of = F.make_date(F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1))
+    return standings_from_games(known.withColumn("as_of", as_of), by=["as_of"])
+
+
 def normalized_name(name: Column | str) -> Column:
     """A team name reduced for matching: trimmed, inner runs of spaces
     collapsed, '&' spelled 'and', and lower case."""
@@ -304,3 +336,23 @@ SELECT league, year, team, CAST(count(*) AS BIGINT) AS gp,
        CAST(count(*) FILTER (WHERE w) AS BIGINT) AS wins, CAST(sum(pts) AS BIGINT) AS points,
        CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
 FROM s GROUP BY league, year, team"""
+
+# Restated date by date: each standing is that over the records before its date.
+STANDINGS_AS_KNOWN_SQL = f"""
+WITH d AS (SELECT DISTINCT year AS season, CAST(make_date(year - 1, 11, 1) + to_months(m) AS DATE) AS as_of
+           FROM game_feed, range(7) AS r(m)),
+known AS (SELECT f.*, d.season, d.as_of FROM game_feed f JOIN d ON f.ingested_at < CAST(d.as_of AS TIMESTAMP)),
+u AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season, as_of, league, game_date, away, home
+                                                  ORDER BY ingested_at DESC, feed_seq DESC) AS rn FROM known
+                     WHERE league IS NOT NULL AND game_date IS NOT NULL AND away IS NOT NULL AND home IS NOT NULL)
+      WHERE rn = 1 AND year = season),
+q AS ({QUARANTINE_FEED_ROWS_SQL}),
+v AS (SELECT *, CAST(trim(away_goals, ' ') AS BIGINT) AS a, CAST(trim(home_goals, ' ') AS BIGINT) AS h,
+             upper(trim(type, ' ')) AS k
+      FROM u WHERE feed_seq NOT IN (SELECT feed_seq FROM q) AND trim(away_goals, ' ') <> ''),
+s AS (SELECT league, year, as_of, away AS team, a AS gf, h AS ga, k FROM v
+      UNION ALL SELECT league, year, as_of, home, h, a, k FROM v)
+SELECT league, year, as_of, team, count(*) AS gp, count(*) FILTER (WHERE gf > ga) AS wins,
+       CAST(sum(CASE WHEN gf > ga THEN 2 WHEN k = 'OT' THEN 1 ELSE 0 END) AS BIGINT) AS points,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+FROM s GROUP BY league, year, as_of, team"""

@@ -91,19 +91,22 @@ def _elo_pregame_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
                             "score_a": pdf["score_a"].to_numpy()})
 
 
-def _elo_games(results: DataFrame) -> DataFrame:
+def _elo_games(results: DataFrame, season: int | None = None) -> DataFrame:
     """Rated games with A's score, one partition per season sorted by game."""
-    g = rated_games(results).select(
+    games = rated_games(results)
+    if season is not None:
+        games = games.where(F.col("year") == season)
+    g = games.select(
         "year", "game_id", "a_team", "b_team",
         F.when(is_win("a_code"), 1.0).when(is_win("b_code"), 0.0).otherwise(0.5)
         .alias("score_a"))
     return g.repartition("year").sortWithinPartitions("year", "game_id")
 
 
-def elo_ratings(results: DataFrame) -> DataFrame:
-    """Elo rating per team and season after its last game: every team starts
-    each season at 1500; each game moves both sides by K (S - E)."""
-    return _elo_games(results).mapInPandas(
+def elo_ratings(results: DataFrame, season: int | None = None) -> DataFrame:
+    """Elo rating per team and season (or one season) after its last game: every
+    team starts each season at 1500; each game moves both sides by K (S - E)."""
+    return _elo_games(results, season).mapInPandas(
         _elo_stream, "team_id long, year int, games long, rating double")
 
 
