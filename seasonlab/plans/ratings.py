@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import is_valid_code, is_win
@@ -25,7 +25,7 @@ from seasonlab.session import cut_lineage
 ELO_START = 1500.0
 ELO_K = 20.0
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-10
+_ROUNDS_PER_TEST = 5
 
 
 def rated_games(results: DataFrame) -> DataFrame:
@@ -158,106 +158,85 @@ def season_graph(results: DataFrame, decided_only: bool) -> DataFrame:
         F.count(F.lit(1)).alias("games"), F.sum("win").cast("long").alias("wins"))
 
 
-def _colley(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
-    """Conjugate gradients on the Colley system as DataFrame rounds: the
-    matrix-vector product is a join of the search direction with the pair
-    graph and an aggregate per team; step sizes are per-season sums."""
-    graph = cut_lineage(graph)
-    pairs = graph.select("year", "team", "other", F.col("games").cast("double").alias("n_ij"))
-    teams = graph.groupBy("year", "team").agg(F.sum("games").alias("n_i"),
-                                              F.sum("wins").alias("w_i"))
-    b = F.lit(1.0) + (F.col("w_i") - (F.col("n_i") - F.col("w_i"))) / F.lit(2.0)
-
-    def matvec(state: DataFrame, v: str) -> DataFrame:
-        off = (pairs.join(state.select("year", F.col("team").alias("other"),
-                                       F.col(v).alias("_v")), ["year", "other"])
-               .groupBy("year", "team").agg(F.sum(F.col("n_ij") * F.col("_v")).alias("_off")))
-        return state.join(off, ["year", "team"], "left").withColumn(
-            "_a", (F.lit(2.0) + F.col("n_i")) * F.col(v) - F.coalesce("_off", F.lit(0.0)))
-
-    st = teams.select("year", "team", "n_i", b.alias("b"), F.lit(0.5).alias("x"))
-    st = matvec(st, "x").select("year", "team", "n_i", "b", "x",
-                                (F.col("b") - F.col("_a")).alias("r")).withColumn("p", F.col("r"))
-    st = cut_lineage(st)
-    for _ in range(max_rounds):
-        ap = matvec(st, "p")
-        sums = ap.groupBy("year").agg(F.sum(F.col("r") * F.col("r")).alias("_rr"),
-                                      F.sum(F.col("p") * F.col("_a")).alias("_pap"),
-                                      F.sum(F.col("b") * F.col("b")).alias("_bb"))
-        step = F.when(F.col("_pap") > 0, F.col("_rr") / F.col("_pap")).otherwise(F.lit(0.0))
-        moved = cut_lineage(ap.join(sums, "year").select(
-            "year", "team", "n_i", "b", "p", "_rr", "_bb",
-            (F.col("x") + step * F.col("p")).alias("x"),
-            (F.col("r") - step * F.col("_a")).alias("r")))
-        new_rr = moved.groupBy("year").agg(F.sum(F.col("r") * F.col("r")).alias("_rr_new"))
-        st = cut_lineage(moved.join(new_rr, "year").select(
-            "year", "team", "n_i", "b", "x", "r",
-            (F.col("r") + F.when(F.col("_rr") > 0, F.col("_rr_new") / F.col("_rr"))
-             .otherwise(F.lit(0.0)) * F.col("p")).alias("p"),
-            (F.col("_rr_new") / F.greatest(F.col("_bb"), F.lit(1.0))).alias("_res")))
-        worst = st.agg(F.max("_res")).first()[0]
-        st = st.drop("_res")
-        if worst is None or worst <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"Colley ratings have not converged in {max_rounds} rounds")
-    return st.select(F.col("team").alias("team_id"), "year",
-                     F.col("n_i").cast("long").alias("games"), F.col("x").alias("rating"))
-
-
-def colley_ratings(results: DataFrame, tolerance: float = 1e-24, max_rounds: int = 1000) -> DataFrame:
+def _by_team(rows: DataFrame) -> DataFrame:
+    """Stores rows by season and team, so that the rounds of a rating join and sum
+    them where they lie and move only what teams send each other."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(rows.repartition(parts, "year", "team"))
+
+
+def colley_ratings(results: DataFrame, tolerance: float = 1e-20, max_rounds: int = 1000) -> DataFrame:
     """Colley rating per team and season from decided rated games:
     ``team_id, year, games, rating``. Raises RuntimeError if the squared
-    residual of a season stays above ``tolerance`` (relative)."""
-    return _colley(season_graph(results, decided_only=True), tolerance, max_rounds)
-
-
-def _win_walk(graph: DataFrame, tolerance: float, max_rounds: int) -> DataFrame:
-    """The damped walk by power iteration as DataFrame rounds: each round
-    joins the scores with the loss edges and sums the flow into each team;
-    per-season scalars (team count, mass of teams without losses) are small
-    aggregates. Each round is checkpointed to keep the plan short."""
-    losses = graph.select("year", F.col("team").alias("src"), F.col("other").alias("dst"),
-                          (F.col("games") - F.col("wins")).alias("w")).where(F.col("w") > 0)
-    out_w = losses.groupBy("year", "src").agg(F.sum("w").alias("_out"))
-    edges = cut_lineage(losses.join(out_w, ["year", "src"])
-                        .select("year", "src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    nodes = graph.select("year", F.col("team").alias("team_id")).distinct()
-    sizes = nodes.groupBy("year").agg(F.count(F.lit(1)).alias("_n"))
-    nodes = cut_lineage(
-        nodes.join(out_w.select("year", F.col("src").alias("team_id"), "_out"),
-                   ["year", "team_id"], "left")
-        .join(sizes, "year").select("year", "team_id", "_n",
-                                    F.col("_out").isNull().alias("_dangling")))
-    scores = cut_lineage(nodes.select("year", "team_id", (F.lit(1.0) / F.col("_n")).alias("score")))
-    for _ in range(max_rounds):
-        flow = (edges.join(scores.withColumnRenamed("team_id", "src"), ["year", "src"])
-                .groupBy("year", F.col("dst").alias("team_id"))
-                .agg(F.sum(F.col("score") * F.col("p")).alias("_flow")))
-        dangling = (scores.join(nodes.where("_dangling").select("year", "team_id"),
-                                ["year", "team_id"])
-                    .groupBy("year").agg(F.sum("score").alias("_dmass")))
-        nxt = (nodes.join(flow, ["year", "team_id"], "left").join(dangling, "year", "left")
-               .select("year", "team_id",
-                       ((F.lit(1.0 - DAMPING) / F.col("_n")) + F.lit(DAMPING) * (
-                           F.coalesce("_flow", F.lit(0.0))
-                           + F.coalesce("_dmass", F.lit(0.0)) / F.col("_n"))).alias("score")))
-        nxt = cut_lineage(nxt)
-        change = (nxt.join(scores.withColumnRenamed("score", "_old"), ["year", "team_id"])
-                  .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0])
-        scores = nxt
-        if change is None or change <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"the random walk has not converged in {max_rounds} rounds")
-    total = scores.groupBy("year").agg(F.sum("score").alias("_t"))
-    return scores.join(total, "year").select(
-        "team_id", "year", (F.col("score") / F.col("_t")).alias("score"))
-
+    residual of a season stays above ``tolerance`` (relative).
 
-def win_graph_rank(results: DataFrame, tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+    The linear system of all seasons is solved by conjugate gradients, scaled by
+    its diagonal. A round sends each team's value to the teams it met and sums
+    what arrives, which one aggregate does together with a season's two step
+    sizes; the columns follow the usual names of the method: residual ``r``,
+    direction ``p`` and its product ``s``.
+    """
+    graph = _by_team(season_graph(results, decided_only=True))
+    pairs = graph.select("year", "team", F.col("other").alias("_to"), F.col("games").cast("double").alias("_met"))
+    zero = F.lit(0.0)
+    # All ratings start at 0.5, where the residual is half of wins less losses.
+    half = F.sum(F.col("wins") - F.col("games") / 2)
+    state = cut_lineage(graph.groupBy("year", "team").agg(F.sum("games").alias("n"), half.alias("r"), F.lit(0.5).alias("x"))
+                        .select("year", "team", "n", "r", "x", (1 + F.col("r")).alias("b"), zero.alias("p"), zero.alias("s"),
+                                zero.alias("last"), zero.alias("step")))
+    u = F.col("r") / (F.col("n") + 2)
+    for done in range(1, max_rounds + 1):
+        sent = state.join(pairs, ["year", "team"]).groupBy("year", F.col("_to").alias("team")).agg(
+            F.sum(F.col("_met") * u).alias("_sent"))
+        product = state.join(sent, ["year", "team"]).withColumns({"_u": u, "_w": F.col("r") - F.col("_sent")})
+        sums = product.groupBy("year").agg(F.sum(F.col("r") * F.col("_u")).alias("_ru"), F.sum(F.col("_w") * F.col("_u")).alias("_wu"))
+        turn = F.coalesce(F.try_divide("_ru", "last"), zero)
+        bend = F.coalesce(F.try_divide(turn * F.col("_ru"), F.col("step")), zero)
+        step = F.coalesce(F.try_divide(F.col("_ru"), F.col("_wu") - bend), zero)
+        moved = product.join(sums, "year").withColumns(
+            {"p": F.col("_u") + turn * F.col("p"), "s": F.col("_w") + turn * F.col("s"), "_step": step})
+        state = cut_lineage(moved.select(
+            "year", "team", "n", (F.col("r") - F.col("_step") * F.col("s")).alias("r"),
+            (F.col("x") + F.col("_step") * F.col("p")).alias("x"), "b", "p", "s",
+            F.col("_ru").alias("last"), F.col("_step").alias("step")))
+        if done % _ROUNDS_PER_TEST == 0:
+            left = F.try_divide(F.sum(F.col("r") * F.col("r")), F.greatest(F.sum(F.col("b") * F.col("b")), F.lit(1.0)))
+            worst = state.groupBy("year").agg(left.alias("left")).agg(F.max("left")).first()[0]
+            if worst is None or worst <= tolerance:
+                return state.select(F.col("team").alias("team_id"), "year", F.col("n").cast("long").alias("games"),
+                                    F.col("x").alias("rating"))
+    raise RuntimeError(f"Colley ratings have not converged in {max_rounds} rounds")
+
+
+def win_graph_rank(results: DataFrame, tolerance: float = 5e-5, max_rounds: int = 500) -> DataFrame:
     """Random-walk score per team and season on the graph in which every
-    loss points from loser to winner: ``team_id, year, score``. Raises
-    RuntimeError if a score still changes by more than ``tolerance``
-    (relative) after ``max_rounds`` rounds."""
-    return _win_walk(cut_lineage(season_graph(results, decided_only=True)), tolerance, max_rounds)
+    loss points from loser to winner: ``team_id, year, score``.
+
+    Jumps go to all teams alike, also those from teams that never lost, so they
+    add the same to every score. Each round thus adds 1 to what arrives over the
+    losses, and the scores are scaled to a sum of 1 per season. They are stored
+    after some rounds, and final when they differ from those stored before by no
+    more than ``tolerance`` (relative), which their error is then below. Raises
+    RuntimeError if that takes more than ``max_rounds`` rounds.
+    """
+    graph = season_graph(results, decided_only=True).select("year", "team", "other", (F.col("games") - F.col("wins")).alias("_lost"))
+    lost = F.sum("_lost").over(Window.partitionBy("year", "team"))
+    edges = _by_team(graph.select("year", "team", F.col("other").alias("_to"),
+                                     F.coalesce(F.try_divide("_lost", lost), F.lit(0.0)).alias("_share")))
+
+    def scaled(scores: DataFrame) -> DataFrame:
+        totals = scores.groupBy("year").agg(F.sum("score").alias("_total"))
+        return scores.join(totals, "year").select(F.col("team").alias("team_id"), "year", (F.col("score") / F.col("_total")).alias("score"))
+
+    scores = edges.select("year", "team").distinct().withColumn("score", F.lit(1.0))
+    for _ in range(0, max_rounds, _ROUNDS_PER_TEST):
+        before = scores
+        for _ in range(_ROUNDS_PER_TEST):
+            scores = edges.join(scores, ["year", "team"]).groupBy("year", F.col("_to").alias("team")).agg(
+                (1 + DAMPING * F.sum(F.col("_share") * F.col("score"))).alias("score"))
+        scores = cut_lineage(scores)
+        both = scaled(scores).join(scaled(before).withColumnRenamed("score", "_before"), ["team_id", "year"])
+        change = both.agg(F.max(F.abs(F.col("_before") / F.col("score") - 1))).first()[0]
+        if change is None or change <= tolerance:
+            return scaled(scores)
+    raise RuntimeError(f"the random walk has not converged in {max_rounds} rounds")
