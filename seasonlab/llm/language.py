@@ -1,9 +1,9 @@
 """Language of texts and of the spans within mixed-language texts.
 
-The script of a word narrows down the languages it may be in. Each candidate
-scores the word by its letter trigrams, and the Viterbi algorithm labels the
-words of a text so that their scores, less a penalty for each change of
-language, are largest.
+The script of a word narrows down the languages it may be in; a word in a
+script that no language uses is in none of them. Each candidate scores the word
+by its letter trigrams, and the Viterbi algorithm labels the words of a text so
+that their scores, less a penalty for each change of language, are largest.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ BUCKETS = 1 << 16
 SWITCH_PENALTY = 20.0
 # A script belongs to a language if it makes up this share of its letters.
 SCRIPT_SHARE = 0.005
-# Added to the score of a language that is not written in a word's script.
-FOREIGN_SCRIPT = -20.0
+# Score of a word for a language that isn't a candidate; no change costs as much.
+_EXCLUDED = -1000.0
 _CHUNK_CHARS = 500_000
 
 # First code points of scripts and of the stretches between them.
@@ -113,17 +113,21 @@ def _chunks(texts: list[str | None], size: int) -> Iterator[tuple[int, list[str]
 class LanguageModel:
     languages: list[str]
     grams: np.ndarray     # log share of each trigram bucket, by bucket and language
-    scripts: np.ndarray   # 0 or FOREIGN_SCRIPT, by script and language
+    scripts: np.ndarray   # whether a script is used, by script and language
     prior: np.ndarray     # log share of the rows learned from
 
     def word_scores(self, letters: _Letters) -> np.ndarray:
+        """The score of each word by language; 0 for all if it has no candidate."""
         if not len(letters.starts):
             return np.zeros((0, len(self.languages)))
         each = self.grams[letters.bucket] * letters.used[:, None]
-        # Places that no candidate is written for would only add noise, so the
-        # scores of a word are taken relative to the mean of all languages.
+        # The scores of a word are taken relative to the mean of all languages.
         scores = np.add.reduceat(each, letters.starts, axis=0)
-        return scores - scores.mean(axis=1, keepdims=True) + self.scripts[letters.script]
+        scores -= scores.mean(axis=1, keepdims=True)
+        candidates = self.scripts[letters.script]
+        scores[~candidates] = _EXCLUDED
+        scores[~candidates.any(axis=1)] = 0.0
+        return scores
 
 
 def _search(scores: np.ndarray, penalty: float, enter: np.ndarray, leave: np.ndarray) -> np.ndarray:
@@ -194,7 +198,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5000) -> Languag
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel(["und"], np.zeros((BUCKETS, 1), np.float32), np.zeros((len(_SCRIPTS), 1)), np.zeros(1))
+        return LanguageModel(["und"], np.zeros((BUCKETS, 1), np.float32), np.ones((len(_SCRIPTS), 1), bool), np.zeros(1))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, rows_per_language / counts[k])])
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * float(1 << 30))
     found = (chosen.select("text", "lang").mapInPandas(_count(languages), "lang int, bucket int, n long")
@@ -205,7 +209,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 5000) -> Languag
     written = letters > SCRIPT_SHARE * letters.sum(axis=0)
     rows_of = np.array([counts[k] for k in languages], dtype=float)
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32),
-                         np.where(written, 0.0, FOREIGN_SCRIPT), np.log(rows_of / rows_of.sum()))
+                         written, np.log(rows_of / rows_of.sum()))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
@@ -214,13 +218,15 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
     * lang: the language of most letters, ``und`` if the text is null or has no letter;
     * score: from 0 to 1, the share of those letters times the certainty of
       their language over the others;
+    * known: the share of letters in scripts of the languages; where it is 0,
+      ``lang`` is the commonest language, with a score of 0;
     * spans: start, end (code points, end exclusive) and lang of every run of
       words in one language.
 
     An existing column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
+    kind = "struct<lang: string, score: double, known: double, spans: array<struct<start: int, end: int, lang: string>>>"
 
     @F.pandas_udf(kind)
     def label(texts: pd.Series) -> pd.DataFrame:
@@ -228,23 +234,25 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
         for _, part in _chunks(texts.tolist(), _CHUNK_CHARS * 4 // max(4, len(known.languages))):
             letters = _letters(part)
             scores = known.word_scores(letters)
+            in_script = known.scripts.any(axis=1)[letters.script]
             limits = np.searchsorted(letters.text, np.arange(len(part) + 1))
             for i, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
                 if a == b:
-                    out.append(("und", 0.0, []))
+                    out.append(("und", 0.0, 0.0, []))
                     continue
                 own = scores[a:b]
                 own[0] += known.prior
                 path = _viterbi(own, penalty)
                 sizes = letters.ends[a:b] - letters.starts[a:b]
-                weight = np.bincount(path, weights=sizes, minlength=len(known.languages))
-                best = int(weight.argmax())
+                weight = np.bincount(path, weights=sizes * in_script[a:b], minlength=len(known.languages))
+                best = int(weight.argmax()) if weight.any() else int(path[0])
                 sums = own[path == best].sum(axis=0)
                 certain = 1 / np.exp(np.minimum(sums - sums[best], 50)).sum()
                 cuts = np.r_[0, np.flatnonzero(np.diff(path)) + 1, b - a]
                 spans = [(int(letters.starts[a + x] - letters.origin[i]), int(letters.ends[a + y - 1] - letters.origin[i]),
                           known.languages[path[x]]) for x, y in zip(cuts[:-1], cuts[1:], strict=True)]
-                out.append((known.languages[best], float(certain * weight[best] / weight.sum()), spans))
-        return pd.DataFrame(out, columns=["lang", "score", "spans"])
+                out.append((known.languages[best], float(certain * weight[best] / sizes.sum()),
+                            float(weight.sum() / sizes.sum()), spans))
+        return pd.DataFrame(out, columns=["lang", "score", "known", "spans"])
 
     return docs.withColumn("language", label("text"))

@@ -105,13 +105,17 @@ def mix_sources(docs: DataFrame, max_epochs: float | None = 2.0, entropy: float
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as ``mix_sources`` shows them: repeated by their
-    number of epochs, each block in one partition and in its order. All columns
-    stay as they are."""
-    order = mix_sources(docs, **options).select(
+    number of epochs and in the order of blocks and positions. Every partition,
+    and so every file written from them, holds a stretch of that order. All
+    columns stay as they are."""
+    order = cut_lineage(mix_sources(docs, **options).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_key"),
-        F.col("block").alias("_block"), F.col("position").alias("_position"))
+        F.col("block").alias("_block"), F.col("position").alias("_position")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("name"),
                        F.xxhash64("text").alias("key"))
     same = ((F.col("key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))
             & F.col("name").eqNullSafe(F.col("_source")))
-    return rows.join(order, same).repartition("_block").sortWithinPartitions("_block", "_position").select("row.*")
+    blocks = (order.agg(F.max("_block")).first()[0] or 0) + 1
+    parts = min(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    part = F.floor(F.col("_block") * parts / blocks).cast("int")
+    return rows.join(order, same).repartitionById(parts, part).sortWithinPartitions("_block", "_position").select("row.*")

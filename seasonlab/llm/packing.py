@@ -163,3 +163,43 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
     drawn = pieces.withColumn("_draw", F.xxhash64("doc_id", "start", "ids_crc32"))
     ranked = total_before(drawn, ["length"], "_draw", F.lit(1), "_rank")
     return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
+
+
+# Bits of a sequence id in pack_in_order below those of the partition: a run's
+# number in its partition, and the sequence's in its run.
+_RUN_BITS, _SEQUENCE_BITS = 21, 22
+_ROW_BITS = 33  # of monotonically_increasing_id, below the partition
+
+
+def pack_in_order(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 1,
+                  run_rows: int = 1024) -> DataFrame:
+    """Like ``pack_documents``, but documents share sequences only with others of
+    the same run of about ``run_rows`` rows, in the order in which ``docs`` are read.
+
+    So what an order of training ensures for each of its stretches, such as the
+    shares of sources or the distance between copies of a document, also holds for
+    the sequences. Those of a run have neighbouring ids, in random order. Ids have
+    gaps; each run leaves a part of a sequence empty.
+    """
+    place_of_row = F.monotonically_increasing_id()
+    row = place_of_row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    run = F.shiftleft(F.shiftright(place_of_row, _ROW_BITS), _RUN_BITS) + F.floor(row / run_rows)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    numbers = "start long, length long, ids_crc32 long, doc_tokens long"
+    pieces = docs.select(F.struct("doc_id", run.alias("run")).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _pieces(vocabulary, end_id, capacity, False), f"doc_id struct<doc_id: {id_type}, run: long>, {numbers}")
+
+    def place(of_run: pa.Table) -> pa.Table:
+        lengths, number, counts = np.unique(of_run["length"].to_numpy(), return_inverse=True, return_counts=True)
+        order = np.argsort(number, kind="stable")
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        plan = plan_sequences(dict(zip(lengths.tolist(), counts.tolist())), capacity)
+        sequence, offset = plan.place(lengths[number], rank)
+        run = of_run["run"][0].as_py()
+        mixed = np.random.default_rng(run).permutation(int(sequence.max()) + 1)
+        return (of_run.drop(["run"]).append_column("sequence_id", pa.array((run << _SEQUENCE_BITS) + mixed[sequence]))
+                .append_column("offset", pa.array(offset)))
+
+    return pieces.select("doc_id.doc_id", "doc_id.run", "start", "length", "ids_crc32", "doc_tokens").groupBy("run").applyInArrow(
+        place, f"doc_id {id_type}, {numbers}, sequence_id long, offset long")

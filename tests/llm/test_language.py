@@ -46,6 +46,17 @@ def test_texts_without_letters(docs, model):
             assert r.language.lang in model.languages
 
 
+def test_scripts_narrow_the_languages(spark, model):
+    """The model knows English, French and Russian; the texts are made up."""
+    texts = ["これは日本語の文章です。今日は天気がいい。", "日本語 the thing", "Привет MIT стоит", "ничего то ни ко ра"]
+    japanese, mixed, russian, plain = [
+        r.language for r in label_languages(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()]
+    assert japanese.lang in model.languages and (japanese.score, japanese.known) == (0.0, 0.0)
+    assert mixed.lang == "en" and mixed.known == pytest.approx(8 / 11)
+    assert [s.lang == "ru" for s in russian.spans] == [True, False, True] and russian.known == 1.0
+    assert plain.lang == "ru" and plain.known == 1.0
+
+
 def test_nothing_to_learn_from(no_docs, docs):
     assert {r.language.lang for r in label_languages(docs, fit_languages(no_docs)).collect()} == {"und"}
 

@@ -13,7 +13,7 @@ import pytest
 
 from seasonlab.llm.jobs import vocabulary
 from seasonlab.llm.mixing import fit_exponent, mix_sources, mixed_documents
-from seasonlab.llm.packing import fill_window, pack_documents, plan_sequences
+from seasonlab.llm.packing import fill_window, pack_documents, pack_in_order, plan_sequences
 
 
 def test_exponent(spark):
@@ -113,3 +113,39 @@ def test_packing_keeps_every_token(docs, no_docs):
         ends[r.sequence_id] += r.length
     assert max(ends.values()) == 256
     assert pack_documents(no_docs, vocabulary()).collect() == []
+
+
+def test_sequences_keep_the_order_of_mixing(spark, tmp_path):
+    """The copies of a repeated document belong to different rounds of its source, so
+    they are seldom close, and every stretch of sequences has the shares of the
+    sources."""
+    rng = random.Random(9)
+    rows = [(i, f"d{i} " + "w " * rng.randint(5, 40), "big" if i % 4 else f"s{i % 3}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    mixed_documents(docs, max_epochs=2.0, block_tokens=10_000).write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    found = pack_in_order(mixed, vocabulary(), capacity=256, run_rows=200).collect()
+    assert Counter(r.doc_id for r in found) == Counter(r.doc_id for r in mixed.collect())
+    ends, of_document, tokens = defaultdict(int), defaultdict(set), defaultdict(Counter)
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+        of_document[r.doc_id].add(r.sequence_id)
+        tokens[r.sequence_id][rows[r.doc_id][2]] += r.length
+    assert max(ends.values()) == 256 and sum(ends.values()) > 0.97 * 256 * len(ends)
+    order = {sequence: i for i, sequence in enumerate(sorted(ends))}
+    repeated = [s for s in of_document.values() if len(s) > 1]
+    assert len(repeated) > 300
+    assert sum(abs(order[a] - order[b]) < 20 for a, b in repeated) < 0.05 * len(repeated)
+    whole, width = sum(tokens.values(), Counter()), len(order) // 6
+    for first in range(0, len(order) - width, width):
+        part = sum((tokens[s] for s in sorted(ends)[first:first + width]), Counter())
+        assert all(part[k] / part.total() == pytest.approx(n / whole.total(), abs=0.05) for k, n in whole.items())
+
+
+def test_odd_rows_are_packed_in_order(docs, no_docs):
+    found = pack_in_order(docs, vocabulary(), capacity=256, run_rows=30).collect()
+    plain = pack_documents(docs, vocabulary(), capacity=256).collect()
+    key = lambda r: (r.doc_id, r.start, r.length, r.ids_crc32, r.doc_tokens)
+    assert Counter(map(key, found)) == Counter(map(key, plain))
+    assert pack_in_order(no_docs, vocabulary()).collect() == []
