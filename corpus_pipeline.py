@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the
 folder of tables. Its result is written before the next stage reads it, so
-that a stage can be run again by itself.
+that a stage can be run again by itself. Documents may have nulls in any column,
+empty texts and repeated rows; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,16 +16,24 @@ from seasonlab.llm.jobs import documents, vocabulary
 from seasonlab.llm.language import fit_languages, label_languages
 from seasonlab.llm.mixing import mixed_documents
 from seasonlab.llm.near_dedup import near_duplicates
-from seasonlab.llm.packing import pack_documents
+from seasonlab.llm.packing import pack_in_order
 from seasonlab.llm.rows import keep_rows
 from seasonlab.session import new_work_dir
 
 
+# Documents stay if at least this share of their letters is in scripts that the
+# languages of the corpus use.
+KNOWN_SHARE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages of the corpus; those
-    without any letters go."""
+    """Documents that may be in one of the languages of the corpus, which are those
+    that its documents name. Texts in other scripts or without letters go; a
+    document that doesn't name its language gets the one that was found."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return label_languages(rows, fit_languages(docs)).where("language.lang <> 'und'").select("row.*")
+    kept = label_languages(rows, fit_languages(docs)).where(F.col("language.known") >= KNOWN_SHARE)
+    found = F.coalesce("row.lang", "language.lang").alias("lang")
+    return kept.select(*[found if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +52,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048 tokens."""
-    return pack_documents(docs, vocabulary())
+    """The place of every document's tokens in sequences of 2048 tokens, which keep
+    the order of mixing."""
+    return pack_in_order(docs, vocabulary())
 
 
 STAGES = [
