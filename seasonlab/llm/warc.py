@@ -8,12 +8,15 @@ revisit: a record without the body that refers to the response that has it.
 
 from __future__ import annotations
 
-import gzip
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from io import BytesIO
+from io import BufferedReader, BytesIO, RawIOBase
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import BinaryIO
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +27,7 @@ from seasonlab.session import cut_lineage
 
 _END = "\r\n"
 _PRIMARY = ("response", "revisit", "resource")
+_COMPANIONS = ("request", "metadata")
 _RECORD = ("type string, record_id string, uri string, date string, concurrent_to array<string>, refers_to string, "
            "payload_bytes long, payload_digest string, fields map<string, string>")
 
@@ -58,7 +62,8 @@ def write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
 
     Of captures with equal payloads of at least ``min_revisit_bytes`` bytes, the
     one with the largest capture_id is the response, and the others refer to
-    it. A row that repeats another's id and payload is written once.
+    it. A row that repeats another's id and payload is written once. Line breaks
+    in a uri are written as %0D and %0A.
 
     Payloads are moved once, by their capture's id, so that a body that many
     pages share does not gather in one file.
@@ -76,7 +81,8 @@ def write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
     # One key for both steps, so that payloads move once.
     found = rows.withColumn("key", key(F.sha1("payload"))).join(roles, "key").dropDuplicates(["key"])
 
-    uri, response = F.col("uri"), _record_id(F.col("capture_id"), "response")
+    uri = F.replace(F.replace("uri", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    response = _record_id(F.col("capture_id"), "response")
     general = {"WARC-Date": F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": uri}
     again = F.col("owner").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
@@ -98,7 +104,24 @@ def write_captures(captures: DataFrame, folder: str, min_revisit_bytes: int = 0)
     found.select(records.alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
 
 
-def _headers(stream: BytesIO) -> list[tuple[str, str]]:
+class _Parts(RawIOBase):
+    """An archive of which one part is in memory at a time."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self.parts, self.held = parts, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if not self.held:
+            self.held = memoryview(next(self.parts, b""))
+        size = min(len(buffer), len(self.held))
+        buffer[:size], self.held = self.held[:size], self.held[size:]
+        return size
+
+
+def _headers(stream: BinaryIO) -> list[tuple[str, str]]:
     """Header lines up to the empty line; names in lower case."""
     found = []
     while (line := stream.readline().strip()):
@@ -107,8 +130,7 @@ def _headers(stream: BytesIO) -> list[tuple[str, str]]:
     return found
 
 
-def _records(content: bytes, with_payload: bool) -> Iterator[tuple]:
-    stream = gzip.GzipFile(fileobj=BytesIO(content)) if content[:2] == b"\x1f\x8b" else BytesIO(content)
+def _records(stream: BinaryIO, with_payload: bool) -> Iterator[tuple]:
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             if version.strip():
@@ -116,6 +138,8 @@ def _records(content: bytes, with_payload: bool) -> Iterator[tuple]:
             continue
         headers = _headers(stream)
         first = dict(reversed(headers))
+        if not first.get("content-length", "").isdigit():
+            raise ValueError(f"record {first.get('warc-record-id')} doesn't state its length")
         block = stream.read(int(first["content-length"]))
         if len(block) < int(first["content-length"]):
             raise ValueError(f"the archive ends within record {first.get('warc-record-id')}")
@@ -137,13 +161,14 @@ def _records(content: bytes, with_payload: bool) -> Iterator[tuple]:
 
 
 def read_records(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
-    """One row per record of all archives in a folder, compressed or not.
+    """One row per record of all archives in a folder, compressed (``*.gz``) or not.
 
     Returns type, record_id, uri, date, concurrent_to, refers_to, payload_bytes,
     payload_digest (base-32 SHA-1), fields (HTTP headers or metadata, names in
     lower case) and, if asked for, the payload. Size and digest of a revisit are
-    those of the payload it refers to. An archive is read by one task, and its
-    compressed bytes have to fit into memory. One that breaks off fails the query.
+    those of the payload it refers to. A compressed archive passes through one task
+    in parts, so that only single records have to fit into memory; others are read
+    as a whole. An archive that breaks off fails the query.
     """
     schema = _RECORD + (", payload binary" if with_payload else "")
     kinds = [pa.string()] * 4 + [pa.list_(pa.string()), pa.string(), pa.int64(), pa.string(),
@@ -156,18 +181,32 @@ def read_records(spark: SparkSession, folder: str, with_payload: bool = False) -
             return pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-        for batch in batches:
-            for content in batch["content"]:
-                held = []
-                for record in _records(content.as_py(), with_payload):
-                    held.append(record)
-                    if len(held) == 500:
-                        yield batch_of(held)
-                        held = []
-                if held:
+        for _, parts in groupby(_file_parts(batches), itemgetter(0)):
+            archive = BufferedReader(_Parts(part for _, part in parts), 1 << 20)
+            held = []
+            for record in _records(archive, with_payload):
+                held.append(record)
+                if len(held) == 500:
                     yield batch_of(held)
+                    held = []
+            if held:
+                yield batch_of(held)
+
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.gz").text(folder)
+    whole = spark.read.format("binaryFile").option("pathGlobFilter", "*[!z]").load(folder)
+    return lines.select(file, F.col("value").cast("binary").alias("content")).mapInArrow(run, schema).union(
+        whole.select(file, "content").mapInArrow(run, schema))
+
 
-    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(run, schema)
+def _file_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """The lines of each batch and file as one piece, with a line end after each."""
+    for batch in batches:
+        files = batch["file"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(files)) + 1).tolist(), len(files)]
+        for start, end in pairwise(cuts):
+            if end > start:
+                yield files[start], b"\n".join(batch["content"][start:end].to_pylist()) + b"\n"
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -177,11 +216,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     lead to the same response over one record between them. Of several requests
     the one with the smallest id is ``request`` and the rest, by id, are in the
     array ``other_requests``; metadata is an array. A request or metadata record
-    that leads to no response is a capture without one.
+    that leads to no response is a capture without one. Records of other types,
+    such as ``warcinfo``, belong to no capture.
     """
     records = cut_lineage(records)
     primary = records.where(F.col("type").isin(*_PRIMARY))
-    others = records.where(~F.col("type").isin(*_PRIMARY))
+    others = records.where(F.col("type").isin(*_COMPANIONS))
     named = others.select(F.col("record_id").alias("other"), F.explode("concurrent_to").alias("to"))
     heads = primary.select(F.col("record_id").alias("capture"))
     direct = named.join(heads, F.col("to") == F.col("capture")).select("other", "capture").union(

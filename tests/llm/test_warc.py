@@ -54,6 +54,7 @@ def test_records_joined_over_others_and_alone(spark, tmp_path):
     found = {r.capture_id: r for r in assemble_captures(read_records(spark, str(tmp_path))).collect()}
     assert found["<r>"].request.record_id == "<q>" and [m.record_id for m in found["<r>"].metadata] == ["<m>"]
     assert [m.record_id for m in found["<r>"].other_requests] == ["<s>", "<t>"] and found["<lost>"].other_requests == []
+    assert found.keys() == {"<r>", "<lost>"}  # the archive's own description is no capture
     assert found["<lost>"].response is None and found["<lost>"].request.record_id == "<lost>"
 
 
@@ -66,3 +67,26 @@ def test_broken_archive_fails(spark, tmp_path):
 def test_no_captures(spark, tmp_path):
     write_captures(spark.createDataFrame([], SCHEMA), f"{tmp_path}/a")
     assert assemble_captures(read_records(spark, f"{tmp_path}/a")).collect() == []
+
+
+def test_line_breaks_in_a_uri(spark, tmp_path):
+    rows = [(1, "http://host.example/\r\nContent-Length: 0\n", AT, "text", None, None)]
+    write_captures(spark.createDataFrame(rows, SCHEMA), f"{tmp_path}/a")
+    row = read_records(spark, f"{tmp_path}/a").first()
+    assert (row.uri, row.payload_bytes) == ("http://host.example/%0D%0AContent-Length: 0%0A", 4)
+
+
+def test_archives_are_read_in_parts(spark, tmp_path):
+    """Records that cross many batches of lines, in files that share a task; the last one breaks off."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + b"\n\r\n \xff" * 60_000
+    for name in "ab":
+        with gzip.open(tmp_path / f"{name}.warc.gz", "wb") as archive:
+            for i in range(30):
+                archive.write(record(b"response", b"<%s%d>" % (name.encode(), i), b"Content-Type: application/http", block=block))
+    found = read_records(spark, str(tmp_path)).collect()
+    digest = b32encode(sha1(block[19:]).digest()).decode()
+    assert sorted(r.record_id for r in found) == sorted(f"<{name}{i}>" for name in "ab" for i in range(30))
+    assert {(r.payload_bytes, r.payload_digest) for r in found} == {(len(block) - 19, digest)}
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record(b"response", b"<r>", block=b"abc" * 9)[:-20]))
+    with pytest.raises(Exception, match="ends within record"):
+        read_records(spark, str(tmp_path)).collect()
