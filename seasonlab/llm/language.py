@@ -255,4 +255,5 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
                             float(weight.sum() / sizes.sum()), spans))
         return pd.DataFrame(out, columns=["lang", "score", "known", "spans"])
 
-    return docs.withColumn("language", label("text"))
+    # Not repeated where a filter and a column both use the label.
+    return docs.withColumn("language", label.asNondeterministic()("text"))

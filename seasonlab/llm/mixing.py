@@ -16,6 +16,9 @@ from seasonlab.llm.ranks import total_before
 from seasonlab.session import cut_lineage
 
 TOLERANCE = 1e-6
+# Weights of up to so many sources go to every task, so that the documents of a
+# large source don't gather in one.
+_FEW_SOURCES = 10_000
 
 
 def fit_exponent(sources: DataFrame, max_epochs: float | None = None, entropy: float | None = None) -> float:
@@ -90,6 +93,8 @@ def mix_sources(docs: DataFrame, max_epochs: float | None = 2.0, entropy: float
         "name", F.when(F.col("tokens") > 0, F.pow(size, F.lit(exponent)) / total).otherwise(0.0).alias("weight"),
         F.when(F.col("tokens") > 0, F.pow(size / largest, F.lit(exponent - 1))).otherwise(1.0).alias("epochs"),
         F.col("tokens").alias("source_tokens"))
+    if sources.count() <= _FEW_SOURCES:
+        shares = F.broadcast(shares)
     shown = rows.join(shares, "name").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("epochs") - 1e-9).cast("int") - 1))).withColumn(
         "draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_key"))
