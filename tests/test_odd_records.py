@@ -42,9 +42,13 @@ def test_date_that_does_not_exist(spark):
     assert (row.records, row.late_records, row.max_lateness_hours) == (2, 1, 96.0)
 
 
-def test_unfinished_walk_fails(spark):
-    graph = spark.createDataFrame([(2020, 1, 2, 3, 1), (2020, 2, 1, 3, 2), (2020, 2, 3, 2, 2), (2020, 3, 2, 2, 0)],
-                                  "year int, team long, other long, games long, wins long")
+def test_unfinished_ratings_fail(spark):
+    """Three teams in a row, whose ratings take many rounds to this precision."""
+    winners = [(1, 2), (1, 2), (2, 1), (2, 3), (3, 2), (3, 2)]
+    rows = [(2 * g + side, g, 2020, team, 1, 1 + side) for g, pair in enumerate(winners) for side, team in enumerate(pair)]
+    results = spark.createDataFrame(rows, "id long, game_id long, year int, team_id long, goals int, points_id long")
     with pytest.raises(RuntimeError, match="not converged"):
-        ratings._win_walk(graph, 1e-9, 2)
-    assert ratings._win_walk(graph, 1e-6, 200).count() == 3
+        ratings.win_graph_rank(results, tolerance=1e-15, max_rounds=5)
+    with pytest.raises(RuntimeError, match="not converged"):
+        ratings.colley_ratings(results, max_rounds=4)
+    assert ratings.win_graph_rank(results).count() == ratings.colley_ratings(results).count() == 3
