@@ -34,6 +34,13 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _new_database(spark: SparkSession, folder: str) -> str:
+    """Creates a database named after a folder of one run."""
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE `{name}` LOCATION '{folder}/database'")
+    return name
+
+
 # Mid-season features and the training set.
 
 def wins_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,10 +287,8 @@ def ingest_league_pages(spark: SparkSession, tables_dir: str, database: str | No
     returns what each season's pages gave. Without a name, a new database in the
     shared folder takes them."""
     folder = new_work_dir(spark, "league_pages")
-    if database is None:
-        database = folder.rsplit("/", 1)[1].replace("-", "_")
-        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}/database'")
-    return page_ingest.ingest_league_pages(_pages(spark, tables_dir), database, f"{folder}/tables")
+    return page_ingest.ingest_league_pages(_pages(spark, tables_dir), database or _new_database(spark, folder),
+                                           f"{folder}/tables")
 
 
 def pages_to_training_set(spark: SparkSession, tables_dir: str, cutoff: int = features.CUTOFF,
@@ -367,6 +372,14 @@ def load_league(spark: SparkSession, tables_dir: str) -> DataFrame:
                                new_work_dir(spark, "league-store"))
 
 
+def load_sound_rows(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Loads all sound rows into the tables of ``database`` (by default a new one in
+    the shared folder) and returns the others with the reason."""
+    folder = new_work_dir(spark, "league_rows")
+    return loading.load_sound_rows(spark, _league(spark, tables_dir).tables(), database or _new_database(spark, folder),
+                                   f"{folder}/tables")
+
+
 def append_league_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends the tables to a new store twice; the second run refuses all."""
     store = new_work_dir(spark, "league-append")

@@ -162,13 +162,18 @@ def first_of_each_content(records: DataFrame) -> DataFrame:
         F.col("_f.ingested_at").alias("ingested_at"))
 
 
+def goals_of(score: str) -> Column:
+    """The goals of a valid score; 0 if they exceed 64 bits."""
+    return F.coalesce(trimmed(score).try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def standings_from_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Standings per league, season, further columns ``by`` and team name from the
     latest record of each game; games whose record breaks a rule or has no score
     are left out. A score beyond 64 bits decides its game but adds no goals."""
     valid = with_reason(games).where(
         F.col("reason").isNull() & (trimmed("away_goals") != F.lit("")))
-    away, home = trimmed("away_goals").try_cast("bigint"), trimmed("home_goals").try_cast("bigint")
+    away, home = goals_of("away_goals"), goals_of("home_goals")
     kind = F.upper(trimmed("type"))
 
     def side(team, own, other):

@@ -9,6 +9,7 @@ Every check runs before anything is written.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from pyspark.sql import types as T
 from seasonlab.functions.outcomes import points_table
 from seasonlab.plans.feed import latest_per_game
 from seasonlab.plans.features import training_set
+from seasonlab.session import cut_lineage
 from seasonlab.sources import snapshots
+from seasonlab.sources.catalog import replace_tables
 from seasonlab.sources.csv import read_csv_typed, write_csv
 from seasonlab.sources.tables import GAME_FEED_SCHEMA, LEAGUE_SCHEMAS, POINTS_SCHEMA
 
@@ -120,6 +123,58 @@ def append_league_rows(spark: SparkSession, tables: dict[str, DataFrame], store:
         report, "table_name string, offered long, appended long, refused long")
 
 
+def load_sound_rows(spark: SparkSession, tables: dict[str, DataFrame], database: str, folder: str) -> DataFrame:
+    """Replaces the league tables of ``database`` by the sound rows of ``tables``,
+    and its table ``rejected`` by the others, which are returned: ``table_name, id,
+    reason``. Their files go to the new ``folder``.
+
+    A row is rejected for the first of these reasons: ``null`` (in any column),
+    ``too_long`` (a team's name) or ``orphan`` (it names a row that isn't loaded), so
+    a rejected team takes along its games, and these the results of both sides.
+    Rows with the same id count once.
+    """
+    sound, rejected = {"points": points_table(spark)}, []
+    for name in LOAD_ORDER[1:]:
+        rows = _typed(tables[name], name).dropDuplicates(["id"])
+        has_null, orphan = F.lit(False), F.lit(False)
+        for column in rows.columns:
+            has_null = has_null | F.col(column).isNull()
+        for i, (child, column, parent) in enumerate(LOAD_FOREIGN_KEYS):
+            if child == name:
+                known = sound[parent].select(F.col("id").alias(column), F.lit(True).alias(f"_known{i}"))
+                rows = rows.join(known, column, "left")
+                orphan = orphan | F.col(f"_known{i}").isNull()
+        reason = F.when(has_null, "null")
+        for column in TEXT_LIMITS.get(name, ()):
+            reason = reason.when(F.char_length(column) > MAX_TEXT, "too_long")
+        checked = cut_lineage(rows.select(*SCHEMAS[name].fieldNames(), reason.when(orphan, "orphan").alias("_reason")))
+        sound[name] = checked.where("_reason IS NULL").drop("_reason")
+        rejected.append(checked.where("_reason IS NOT NULL").select(
+            F.lit(name).alias("table_name"), "id", F.col("_reason").alias("reason")))
+    replace_tables(spark, database, {**sound, "rejected": reduce(DataFrame.unionByName, rejected)}, folder)
+    return spark.table(f"`{database}`.`rejected`")
+
+
+LOAD_SOUND_ROWS_SQL = """
+WITH t AS (SELECT *, CASE WHEN id IS NULL OR team IS NULL OR full_name IS NULL OR league IS NULL THEN 'null'
+                          WHEN length(team) > 255 THEN 'too_long' END AS reason FROM (SELECT DISTINCT * FROM teams)),
+team AS (SELECT id FROM t WHERE reason IS NULL),
+s AS (SELECT *, CASE WHEN id IS NULL OR year IS NULL OR away_id IS NULL OR home_id IS NULL THEN 'null'
+                     WHEN away_id NOT IN (FROM team) OR home_id NOT IN (FROM team) THEN 'orphan' END AS reason
+      FROM (SELECT DISTINCT * FROM schedule)),
+game AS (SELECT id FROM s WHERE reason IS NULL),
+r AS (SELECT *, CASE WHEN id IS NULL OR game_id IS NULL OR year IS NULL OR team_id IS NULL OR goals IS NULL
+                       OR points_id IS NULL THEN 'null'
+                     WHEN team_id NOT IN (FROM team) OR game_id NOT IN (FROM game) OR points_id NOT BETWEEN 1 AND 4
+                       THEN 'orphan' END AS reason FROM (SELECT DISTINCT * FROM results)),
+p AS (SELECT *, CASE WHEN id IS NULL OR team_id IS NULL OR year IS NULL OR playoffs IS NULL THEN 'null'
+                     WHEN team_id NOT IN (FROM team) THEN 'orphan' END AS reason FROM (SELECT DISTINCT * FROM playoffs))
+SELECT 'teams' AS table_name, id, reason FROM t WHERE reason IS NOT NULL
+UNION ALL SELECT 'schedule', id, reason FROM s WHERE reason IS NOT NULL
+UNION ALL SELECT 'results', id, reason FROM r WHERE reason IS NOT NULL
+UNION ALL SELECT 'playoffs', id, reason FROM p WHERE reason IS NOT NULL"""
+
+
 TRAINING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("wins", T.LongType()), T.StructField("points", T.LongType()),

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seasonlab.functions.text import trimmed
-from seasonlab.plans.feed import CONTENT, GAME_KEY, with_reason
+from seasonlab.functions.text import digits_order, trimmed
+from seasonlab.plans.feed import CONTENT, GAME_KEY, goals_of, with_reason
 from seasonlab.sources import snapshots
 from seasonlab.sources.tables import GAME_FEED_SCHEMA
 
@@ -86,10 +86,11 @@ _STATE_COLS = [f.strip().split(" ")[0] for f in _STATE_SCHEMA.split(",")]
 
 def _contributions(records: DataFrame) -> DataFrame:
     """Adds what a record adds to the standings if it is the game's latest:
-    ``counted`` (valid and scored, with goals that fit a 64-bit number) and, per side, goals, win and points."""
+    ``counted`` (valid and scored) and, per side, goals, win and points. A score
+    beyond 64 bits decides its game but adds no goals."""
     checked = with_reason(records)
-    away = trimmed("away_goals").try_cast("bigint")
-    home = trimmed("home_goals").try_cast("bigint")
+    away, home = goals_of("away_goals"), goals_of("home_goals")
+    away_order, home_order = (digits_order(trimmed(f"{side}_goals")) for side in ("away", "home"))
     kind = F.upper(trimmed("type"))
 
     def pts(own, other):
@@ -97,12 +98,11 @@ def _contributions(records: DataFrame) -> DataFrame:
 
     return checked.select(
         *GAME_KEY, "ingested_at", "feed_seq", "year",
-        F.coalesce(F.col("reason").isNull() & away.isNotNull() & home.isNotNull(),
-                   F.lit(False)).alias("counted"),
+        (F.col("reason").isNull() & (F.coalesce(trimmed("away_goals"), F.lit("")) != "")).alias("counted"),
         F.col("away").alias("a_team"), away.alias("a_gf"), home.alias("a_ga"),
-        (away > home).cast("bigint").alias("a_w"), pts(away, home).alias("a_pts"),
+        (away_order > home_order).cast("bigint").alias("a_w"), pts(away_order, home_order).alias("a_pts"),
         F.col("home").alias("h_team"), home.alias("h_gf"), away.alias("h_ga"),
-        (home > away).cast("bigint").alias("h_w"), pts(home, away).alias("h_pts"))
+        (home_order > away_order).cast("bigint").alias("h_w"), pts(home_order, away_order).alias("h_pts"))
 
 
 def _side_rows(rec: dict, sign: int) -> list[dict]:
