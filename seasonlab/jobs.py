@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlab.plans import (comparables, extraction, features, feed, loading, page_ingest, race, ratings, standings,
+from seasonlab.plans import (comparables, extraction, features, feed, feed_features, loading, page_ingest, race, ratings, standings,
                              validation)
 from seasonlab.models import playoff
 from seasonlab.session import cut_lineage, new_work_dir
@@ -508,6 +508,13 @@ def train_and_score_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_file(spark, f"{work}/scoring", f"{work}/model", f"{work}/labels")
 
 
+def score_game_feed(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Predicts from the results feed which teams qualify, with the model saved
+    under the path ``model`` (by default one trained on the league tables)."""
+    saved = playoff.PlayoffModel.load(spark, model or _standard_run(spark, tables_dir)[2])
+    return _written(saved.predict(feed_features.feed_scoring_set(_feed(spark, tables_dir))), "feed-predictions")
+
+
 def playoff_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows of the standard training run by the tuned model's
     predicted chance of qualifying, with the observed share per bucket."""
