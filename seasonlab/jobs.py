@@ -18,7 +18,7 @@ from seasonlab.plans import (comparables, extraction, features, feed, feed_featu
                              validation)
 from seasonlab.models import playoff
 from seasonlab.session import cut_lineage, new_work_dir
-from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
+from seasonlab.sources.tables import League, read_table
 from seasonlab.streaming import feed_stream
 
 
@@ -352,7 +352,7 @@ def ingest_game_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = f"{tables_dir.rstrip('/')}/game_feed.parquet"
     feed_stream.ingest_game_feed(spark, source, f"{work}/games",
                                  f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(GAME_FEED_SCHEMA).parquet(f"{work}/games")
+    return feed_stream.read_games(spark, f"{work}/games")
 
 
 def live_standings(spark: SparkSession, tables_dir: str) -> DataFrame:

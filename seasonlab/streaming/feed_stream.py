@@ -4,28 +4,34 @@
 ``live_standings`` keeps standings that always reflect the latest record of
 every game, so a correction replaces what the corrected record contributed.
 
-Both keep their progress in a checkpoint folder: the per-key state lives in
-Spark's state store (distributed by key, versioned per micro-batch) and the
-sinks commit exactly once, so stopping and restarting at any point gives the
-same final rows.
+Each batch is reduced by Spark aggregates and compared only with stored rows of
+the months in which its games were played, so its cost depends on these months
+and not on the length of the stream. Tables are only appended to, and a batch
+that runs again after a stop changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from seasonlab.functions.text import digits_order, trimmed
-from seasonlab.plans.feed import CONTENT, GAME_KEY, goals_of, with_reason
+from seasonlab.plans.feed import CONTENT, first_of_each_content, latest_per_game, standings_from_games
 from seasonlab.sources import snapshots
 from seasonlab.sources.tables import GAME_FEED_SCHEMA
 
+MONTH = "month"
+TOTALS = ("gp", "wins", "points", "goals_for", "goals_against")
+STANDINGS_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("league", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("team", T.StringType()),
+    *[T.StructField(name, T.LongType()) for name in TOTALS],
+])
+
 
 def read_feed_stream(spark: SparkSession, source: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,16 +48,41 @@ def read_feed_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits the record with the smallest feed_seq of a content the first
-    time that content is seen; later copies add nothing."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    state.update((True,))
-    yield rows.loc[[rows["feed_seq"].idxmin()]]
+def _month() -> Column:
+    """The month of a game as text; games without a readable date share one value."""
+    found = F.regexp_extract("game_date", r"^\d{4}-(0[1-9]|1[0-2])", 0)
+    return F.when(found != "", found).otherwise("other")
+
+
+def _months_of(batch: DataFrame) -> list[str]:
+    return [row[0] for row in batch.select(_month()).distinct().collect()]
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Adds rows to a table partitioned by month, in few files a month."""
+    rows.hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(MONTH, T.StringType())])).parquet(path)
+
+
+def _create(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Makes sure that the table's folder exists before the first batch reads it."""
+    spark.createDataFrame([], schema).withColumn(MONTH, F.lit("")).write.mode("append").partitionBy(MONTH).parquet(path)
+
+
+def _start(stream: DataFrame, on_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def append_new_records(batch: DataFrame, table_path: str) -> None:
+    """Appends the records whose content isn't in the games table yet."""
+    stored = _stored(batch.sparkSession, table_path, GAME_FEED_SCHEMA).where(F.col(MONTH).isin(_months_of(batch)))
+    same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in CONTENT])
+    fresh = first_of_each_content(batch).alias("new").join(stored.alias("old"), same, "left_anti")
+    _append(fresh.withColumn(MONTH, _month()), table_path)
 
 
 def ingest_game_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -59,123 +90,45 @@ def ingest_game_feed(spark: SparkSession, source: str, table_path: str, checkpoi
                      available_now: bool = True) -> StreamingQuery:
     """Starts the stream that appends each distinct feed record once to the
     parquet games table at ``table_path``."""
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
-    firsts = stream.groupBy(*CONTENT).applyInPandasWithState(
-        _first_unseen, GAME_FEED_SCHEMA, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
-    writer = (firsts.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-# Contribution of one game record to the standings, computed with Spark
-# expressions before the stateful step; the state keeps the latest record.
-_SIDE_FIELDS = ("team", "gf", "ga", "w", "pts")
-DELTA_SCHEMA = T.StructType([
-    T.StructField("league", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("team", T.StringType()), T.StructField("gp", T.LongType()),
-    T.StructField("wins", T.LongType()), T.StructField("points", T.LongType()),
-    T.StructField("goals_for", T.LongType()), T.StructField("goals_against", T.LongType()),
-])
-_STATE_SCHEMA = ("ingested_at timestamp, feed_seq long, counted boolean, league string, "
-                 "year int, a_team string, a_gf long, a_ga long, a_w long, a_pts long, "
-                 "h_team string, h_gf long, h_ga long, h_w long, h_pts long")
-_STATE_COLS = [f.strip().split(" ")[0] for f in _STATE_SCHEMA.split(",")]
-
-
-def _contributions(records: DataFrame) -> DataFrame:
-    """Adds what a record adds to the standings if it is the game's latest:
-    ``counted`` (valid and scored) and, per side, goals, win and points. A score
-    beyond 64 bits decides its game but adds no goals."""
-    checked = with_reason(records)
-    away, home = goals_of("away_goals"), goals_of("home_goals")
-    away_order, home_order = (digits_order(trimmed(f"{side}_goals")) for side in ("away", "home"))
-    kind = F.upper(trimmed("type"))
-
-    def pts(own, other):
-        return F.when(own > other, 2).when(kind == F.lit("OT"), 1).otherwise(0).cast("bigint")
-
-    return checked.select(
-        *GAME_KEY, "ingested_at", "feed_seq", "year",
-        (F.col("reason").isNull() & (F.coalesce(trimmed("away_goals"), F.lit("")) != "")).alias("counted"),
-        F.col("away").alias("a_team"), away.alias("a_gf"), home.alias("a_ga"),
-        (away_order > home_order).cast("bigint").alias("a_w"), pts(away_order, home_order).alias("a_pts"),
-        F.col("home").alias("h_team"), home.alias("h_gf"), away.alias("h_ga"),
-        (home_order > away_order).cast("bigint").alias("h_w"), pts(home_order, away_order).alias("h_pts"))
-
-
-def _side_rows(rec: dict, sign: int) -> list[dict]:
-    out = []
-    for p in ("a", "h"):
-        out.append({"league": rec["league"], "year": rec["year"], "team": rec[f"{p}_team"],
-                    "gp": sign, "wins": sign * int(rec[f"{p}_w"]),
-                    "points": sign * int(rec[f"{p}_pts"]),
-                    "goals_for": sign * int(rec[f"{p}_gf"]),
-                    "goals_against": sign * int(rec[f"{p}_ga"])})
-    return out
-
-
-def _latest_delta(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps the latest record of a game (by ingested_at, then feed_seq) and
-    emits the change it makes to the standings: the previous latest record's
-    contribution taken back, the new one's added."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["ingested_at", "feed_seq"])
-    newest = rows.iloc[-1]
-    old = dict(zip(_STATE_COLS, state.get)) if state.exists else None
-    if old is not None and (pd.Timestamp(old["ingested_at"]), old["feed_seq"]) >= (
-            pd.Timestamp(newest["ingested_at"]), newest["feed_seq"]):
-        return
-    new = {c: newest[c] for c in _STATE_COLS}
-    new["league"] = key[0]
-    delta = []
-    if old is not None and old["counted"]:
-        delta += _side_rows(old, -1)
-    if bool(new["counted"]):
-        delta += _side_rows(new, 1)
-    state.update(tuple(None if pd.isna(new[c]) else new[c] for c in _STATE_COLS))
-    if delta:
-        yield pd.DataFrame(delta, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def apply_standings_delta(spark: SparkSession, deltas: DataFrame, table_root: str,
-                          batch_id: int) -> None:
-    """Adds one micro-batch of standings changes to the standings snapshot;
-    a replayed batch finds its version committed and changes nothing."""
-    version = batch_id + 1
-    latest = snapshots.latest_version(spark, table_root)
-    if latest is not None and latest >= version:
-        return
-    previous = snapshots.read_version(spark, table_root, DELTA_SCHEMA)
-    merged = (previous.unionByName(deltas)
-              .groupBy("league", "year", "team")
-              .agg(*[F.sum(c).cast("bigint").alias(c)
-                     for c in ("gp", "wins", "points", "goals_for", "goals_against")])
-              .where(F.col("gp") != 0))
-    snapshots.commit_version(spark, table_root, version, {snapshots.DATA: merged})
+    _create(spark, table_path, GAME_FEED_SCHEMA)
+    return _start(read_feed_stream(spark, source, max_files_per_trigger),
+                  lambda batch, _: append_new_records(batch, table_path), checkpoint, available_now)
+
+
+def read_games(spark: SparkSession, table_path: str) -> DataFrame:
+    """The records of the games table."""
+    return _stored(spark, table_path, GAME_FEED_SCHEMA).drop(MONTH)
+
+
+def update_standings(batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Stores the batch's latest record of each game, then new totals for the
+    months of these games. A team whose games no longer count gets zeros, which
+    replace what it had."""
+    spark, records = batch.sparkSession, f"{table_root}/records"
+    _append(latest_per_game(batch).withColumn(MONTH, _month()), records)
+    stored = _stored(spark, records, GAME_FEED_SCHEMA).where(F.col(MONTH).isin(_months_of(batch)))
+    latest = latest_per_game(stored, by=[MONTH])
+    seen = stored.select(
+        "league", "year", MONTH, F.explode(F.array("away", "home")).alias("team"),
+        *[F.lit(0).cast("long").alias(name) for name in TOTALS])
+    totals = standings_from_games(latest, by=[MONTH]).unionByName(seen).groupBy("league", "year", MONTH, "team").agg(
+        *[F.sum(name).alias(name) for name in TOTALS])
+    _append(totals.withColumn("batch", F.lit(batch_id).cast("long")), f"{table_root}/totals")
 
 
 def live_standings(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Starts the stream that keeps standings per league, season and team."""
-    stream = read_feed_stream(spark, source, max_files_per_trigger).where(
-        F.col("league").isNotNull() & F.col("game_date").isNotNull()
-        & F.col("away").isNotNull() & F.col("home").isNotNull())
-    deltas = _contributions(stream).groupBy(*GAME_KEY).applyInPandasWithState(
-        _latest_delta, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_standings_delta(
-                  df.sparkSession, df, table_root, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    _create(spark, f"{table_root}/records", GAME_FEED_SCHEMA)
+    _create(spark, f"{table_root}/totals", STANDINGS_SCHEMA)
+    return _start(read_feed_stream(spark, source, max_files_per_trigger),
+                  lambda batch, batch_id: update_standings(batch, batch_id, table_root), checkpoint, available_now)
 
 
 def read_standings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current standings table."""
-    return snapshots.read_version(spark, table_root, DELTA_SCHEMA)
+    """The current standings: the newest totals of each team and month, summed."""
+    newest = _stored(spark, f"{table_root}/totals", STANDINGS_SCHEMA).groupBy("league", "year", "team", MONTH).agg(
+        F.max(F.struct("batch", *TOTALS)).alias("newest"))
+    return newest.groupBy("league", "year", "team").agg(
+        *[F.sum(f"newest.{name}").alias(name) for name in TOTALS]).where(F.col("gp") > 0)

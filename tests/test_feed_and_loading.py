@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from seasonlab.plans import feed, loading
 from seasonlab.plans.features import training_set
-from seasonlab.sources.tables import League, read_table
+from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
 from seasonlab.streaming import feed_stream
 
 from league_helpers import assert_same, duck, rows_of, sql_rows
@@ -78,10 +79,34 @@ def test_streams_survive_restart(spark, sf_odd):
     q = feed_stream.ingest_game_feed(spark, src, f"{work}/games", f"{work}/ck2",
                                      max_files_per_trigger=1)
     q.awaitTermination()
-    got = rows_of(spark.read.parquet(f"{work}/games"))
+    got = rows_of(feed_stream.read_games(spark, f"{work}/games"))
     assert got == sql_rows(duck(sf_odd), feed.INGEST_GAME_FEED_SQL)
 
 
+def test_a_correction_takes_back_what_a_game_gave(spark):
+    """Made-up games: a later record without a score clears its game, one that arrives out of order
+    changes nothing, and a batch that runs twice counts once."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part, schema in (("records", GAME_FEED_SCHEMA), ("totals", feed_stream.STANDINGS_SCHEMA)):
+        feed_stream._create(spark, f"{work}/{part}", schema)
+
+    def batch(*rows):
+        return spark.createDataFrame([(seq, "L", 2024, day, "A", a, "B", b, kind, datetime(2024, 1, arrived))
+                                      for seq, day, a, b, kind, arrived in rows], GAME_FEED_SCHEMA)
+
+    def totals():
+        return {r.team: tuple(r)[3:] for r in feed_stream.read_standings(spark, work).collect()}
+
+    feed_stream.update_standings(batch((1, "2023-12-01", "3", "1", "", 2), (2, "2024-01-05", "2", "4", "OT", 6)), 0, work)
+    assert totals() == {"A": (2, 1, 3, 5, 5), "B": (2, 1, 2, 5, 5)}
+    second = batch((3, "2023-12-01", "0", "1", "", 3), (4, "2023-12-01", "9", "1", "", 1))
+    for _ in range(2):
+        feed_stream.update_standings(second, 1, work)
+        assert totals() == {"A": (2, 0, 1, 2, 5), "B": (2, 2, 4, 5, 2)}
+    feed_stream.update_standings(batch((5, "2023-12-01", "", "", "", 4), (6, "2024-01-05", "", "", "", 7)), 2, work)
+    assert totals() == {}
+
+
 def test_merge_is_order_free_and_idempotent(spark, sf_odd):
     records = read_table(spark, sf_odd, "game_feed")
     want = sql_rows(duck(sf_odd), feed.UPSERT_FEED_GAMES_SQL)
