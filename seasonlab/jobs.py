@@ -559,8 +559,9 @@ def cutoff_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy of the tuned model at each feature cutoff; all
     cutoffs are tuned in one run."""
     studies, sizes = {}, {}
+    grid = cut_lineage(cutoff_feature_grid(spark, tables_dir))
     for n in features.CUTOFF_GRID:
-        rows = _training(spark, tables_dir, n)
+        rows = grid.where(F.col("n") == n).drop("n")
         sizes[n] = rows.count()
         studies[str(n)] = playoff.split_study(rows)
     tuned = playoff.tune(spark, studies)

@@ -38,8 +38,9 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str] = "id") -> DataFrame
 
 
 def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n: int,
-            unique: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows of each group in ``order`` (all rows of a shorter group).
+            unique: Sequence[str] | None = None, position: str | None = None) -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (all rows of a shorter group),
+    with their 1-based place in a column ``position`` if that is given.
 
     ``unique`` names columns that identify a row, such that copies of a row
     share them and the order: copies then count once and only one is kept.
@@ -52,7 +53,7 @@ def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n:
     ranked = df.withColumn("_rank", rank.over(w)).where(F.col("_rank") <= F.lit(n))
     if unique:
         ranked = ranked.dropDuplicates([*keys, *unique])
-    return ranked.drop("_rank")
+    return ranked.withColumnRenamed("_rank", position) if position else ranked.drop("_rank")
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column,

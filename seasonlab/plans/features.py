@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlab.functions.outcomes import WIN, outcome_name, points_for
@@ -140,13 +140,38 @@ def write_training_csv(training: DataFrame, path: str) -> None:
 def cutoff_feature_grid(teams: DataFrame, schedule: DataFrame, results: DataFrame,
                         playoffs: DataFrame, cutoffs: Sequence[int] = CUTOFF_GRID,
                         excluded: Sequence[int] = EXCLUDED_SEASONS) -> DataFrame:
-    """The training set recomputed at several cutoffs, tagged with ``n``."""
-    parts = [training_set(teams, schedule, results, playoffs, n, excluded, ordered=False)
-             .select(F.lit(n).cast("int").alias("n"), "*") for n in cutoffs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The training set recomputed at several cutoffs, tagged with ``n``.
+
+    Games are numbered once, up to the largest cutoff, and each group sums them
+    per cutoff, so more cutoffs need no further reading or shuffling.
+    """
+    last, season = max(cutoffs), ["team_id", "year"]
+
+    def upto(n: int, value: Column) -> Column:
+        return F.sum(F.when(F.col("_pos") <= n, value)).cast("bigint")
+
+    early = first_n(kept_results(results, teams, excluded), season, ["game_id", "id"], last, ["id"], "_pos")
+    won = (F.col("points_id") == WIN).cast("int")
+    earned = early.groupBy(*season).agg(*[upto(n, value).alias(f"{name}{n}") for n in cutoffs
+                                          for name, value in (("wins", won), ("points", points_for("points_id")))])
+    pairs = first_n(paired_rows(results), season, ["game_id", "id", "opponent_row_id"], last,
+                    ["id", "opponent_row_id"], "_pos")
+    margins = pairs.groupBy(*season).agg(
+        *[upto(n, F.col("goals") - F.col("opponent_goals")).alias(f"diff{n}") for n in cutoffs])
+
+    opponents = earned.select(F.col("team_id").alias("opponent_id"), "year", *[F.col(f"wins{n}").alias(f"met{n}") for n in cutoffs])
+    met = appearances(distinct_by_key(schedule, "id"), teams).join(opponents, ["opponent_id", "year"])
+    total = met.groupBy(*season).agg(F.count("*").alias("_games"), *[F.sum(f"met{n}").alias(f"all{n}") for n in cutoffs])
+    head = first_n(met, season, ["game_id"], last, position="_pos").groupBy(*season).agg(
+        *[upto(n, F.col(f"met{n}")).alias(f"head{n}") for n in cutoffs])
+
+    labels = distinct_by_key(playoffs, "id").select("team_id", "year", "playoffs")
+    rows = earned.join(margins, season).join(total, season).join(head, season).join(labels, season)
+    per_cutoff = F.array(*[F.struct(
+        F.lit(n).cast("int").alias("n"), F.col(f"wins{n}").alias("wins"), F.col(f"points{n}").alias("points"),
+        F.col(f"diff{n}").alias("goal_diff"), (F.col(f"all{n}") - F.col(f"head{n}")).alias("strength")) for n in cutoffs])
+    return rows.select("team_id", "year", "playoffs", "_games", F.inline(per_cutoff)).where("_games > n").select(
+        "n", F.col("team_id").alias("id"), "year", "wins", "points", "goal_diff", "strength", "playoffs")
 
 
 def results_with_points(results: DataFrame, teams: DataFrame) -> DataFrame:

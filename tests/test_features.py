@@ -83,6 +83,16 @@ def test_cutoff_grid_at_41_is_the_training_set(spark, sf_small):
     assert rows_of(at41) == rows_of(ts)
 
 
+def test_cutoff_grid_equals_a_training_set_per_cutoff(spark, sf_odd):
+    lg = League.read(spark, sf_odd)
+    tables = (lg.teams, lg.schedule, lg.results, lg.playoffs)
+    cutoffs = (1, 7, 41, 60)
+    grid = rows_of(features.cutoff_feature_grid(*tables, cutoffs=cutoffs))
+    assert {row[0] for row in grid} >= {1, 7, 41}
+    for n in cutoffs:
+        assert [row[1:] for row in grid if row[0] == n] == rows_of(features.training_set(*tables, n=n))
+
+
 def test_feature_drift_by_hand(spark):
     """Two seasons of two teams: pooled figures come from all four values."""
     rows = spark.createDataFrame(
