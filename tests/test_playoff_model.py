@@ -143,6 +143,19 @@ def test_boosting_by_hand(spark):
     assert value[1, 3] == pytest.approx(-4 / (1 + math.exp(2)))
 
 
+def test_models_get_cells_instead_of_rows(spark):
+    """Many rows with equal bins reach a model as one counted cell per label, and
+    count in its trees and scores as the rows would."""
+    rows = spark.range(6000).selectExpr("0 AS model", "id % 10 > 0 AS fit", "int(id % 3 = 0 OR id % 4 = 3) AS y",
+                                        "array(int(id % 3), int(id % 4)) AS bins")
+    cells = boosting.count_cells(rows, "model", "fit")
+    assert cells.count() == 18 and cells.agg(F.sum("count")).first()[0] == 6000
+    models = {0: boosting.Config(2, 0.3)}
+    by_row, by_cell = (boosting.boost(spark, state, models, 3, [3], [0]) for state in (rows, cells))
+    assert rows_of(by_cell[0]) == rows_of(by_row[0]) == [(0, 3, 600, 600)]
+    assert rows_of(by_cell[2]) == rows_of(by_row[2])
+
+
 def test_margin_is_the_weighted_sum_of_the_trees(spark):
     """Tree 0 splits twice; tree 1 stops at the root's left child; tree 2 is a
     single leaf and has no row with a split."""
