@@ -17,6 +17,8 @@ from seasonlab.session import cut_lineage
 NEIGHBOURS = 10
 _RANGES = 8     # of each feature; their combinations are the cells, 4096 at most
 _Z = [f"z_{f}" for f in FEATURES]
+_PAST = ["past_id", "past_year", LABEL]
+_DISTANCES = 2**20     # computed at a time
 
 
 def comparable_seasons(current: DataFrame, past: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -30,7 +32,7 @@ def comparable_seasons(current: DataFrame, past: DataFrame, count: int = NEIGHBO
     The search is exact. Past rows lie in cells, of which only the bounds and the
     number of rows are gathered. The cells that surely hold ``count`` rows limit
     the distance of the last neighbour, and a row is compared only with cells that
-    may be nearer than that.
+    may be nearer than that. Of each such cell only its nearest rows leave the task.
     """
     known = F.lit(True)
     for f in FEATURES:
@@ -48,8 +50,9 @@ def comparable_seasons(current: DataFrame, past: DataFrame, count: int = NEIGHBO
         _near_cells(cells, count), f"id long, {', '.join(f'{z} double' for z in _Z)}, cell int")
     rows = past.select("cell", F.col("id").alias("past_id"), F.col("year").alias("past_year"), LABEL,
                        *[F.col(z).alias(f"past_{z}") for z in _Z])
-    squares = sum((F.pow(F.col(z) - F.col(f"past_{z}"), F.lit(2.0)) for z in _Z), F.lit(0.0))
-    compared = near.join(rows, "cell").select("id", "past_id", "past_year", LABEL, F.sqrt(squares).alias("distance"))
+    types = dict(rows.dtypes)
+    compared = near.groupBy("cell").cogroup(rows.groupBy("cell")).applyInPandas(
+        _nearest_of_cell(count), f"id long, {', '.join(f'{c} {types[c]}' for c in _PAST)}, distance double")
     order = Window.partitionBy("id").orderBy("distance", "past_year", "past_id")
     return compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(count)).select(
         "id", "rank", "past_id", "past_year", LABEL, "distance")
@@ -74,3 +77,21 @@ def _near_cells(cells: pd.DataFrame, count: int):
             yield batch.assign(cell=near).explode("cell").dropna(subset=["cell"]).astype({"cell": "int32"})
 
     return run
+
+
+def _nearest_of_cell(count: int):
+    """The ``count`` rows of a cell nearest to each point, and those as near as the last."""
+    def run(points: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = [rows[_PAST].head(0).assign(id=0, distance=0.0)]
+        ids, at = points["id"].to_numpy(), points[_Z].to_numpy()
+        places = rows[[f"past_{z}" for z in _Z]].to_numpy()
+        last, size = min(count, len(rows)) - 1, max(1, _DISTANCES // max(1, len(rows)))
+        for start in range(0, len(points) if len(rows) else 0, size):
+            block = at[start:start + size]
+            distance = np.sqrt(sum((block[:, j, None] - places[:, j])**2 for j in range(len(_Z))))
+            limit = np.partition(distance, last, axis=1)[:, last, None]
+            point, row = np.nonzero(distance <= limit)
+            found.append(rows[_PAST].iloc[row].assign(id=ids[start + point], distance=distance[point, row]))
+        return pd.concat(found)[["id", *_PAST, "distance"]]
+
+    return run

@@ -6,6 +6,7 @@ import itertools
 import math
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,18 @@ def test_odds_add_up_to_the_places(spark, sf_small):
     assert all(sum(c) == pytest.approx(len(c) // 2) and 0 <= min(c) <= max(c) <= 1.000001 for c in places.values())
 
 
+def test_only_the_nearest_rows_of_a_cell_are_passed_on():
+    """Of 900 rows at 0, 1, 2, ... each point gets three, and a fourth that is as near as the third."""
+    zeros = {"wins": 0.0, "points": 0.0, "goal_diff": 0.0}
+    points = pd.DataFrame({"id": [7, 8], **{f"z_{f}": v for f, v in zeros.items()}, "z_strength": [0.0, 500.5]})
+    rows = pd.DataFrame({"past_id": range(900), "past_year": 2001, "playoffs": 1,
+                         **{f"past_z_{f}": v for f, v in zeros.items()}, "past_z_strength": [float(i) for i in range(900)]})
+    found = comparables._nearest_of_cell(3)(points, rows)
+    assert sorted(zip(found["id"], found["past_id"], found["distance"])) == [
+        (7, 0, 0.0), (7, 1, 1.0), (7, 2, 2.0), (8, 499, 1.5), (8, 500, 0.5), (8, 501, 0.5), (8, 502, 1.5)]
+    assert comparables._nearest_of_cell(3)(points, rows.head(0)).empty
+
+
 def test_comparable_seasons_equal_a_full_search(spark, sf_mid):
     lg = League.read(spark, sf_mid)
     past = jobs._training(spark, sf_mid)
