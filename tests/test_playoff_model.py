@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -156,6 +157,35 @@ def test_models_get_cells_instead_of_rows(spark):
     assert rows_of(by_cell[2]) == rows_of(by_row[2])
 
 
+def test_models_share_the_rows_of_another(spark):
+    """Model 1 has no rows of its own and grows the trees it would grow from a copy."""
+    rows = spark.range(500).selectExpr("0 AS model", "id % 10 > 0 AS fit", "int(id % 3 = 0 OR id % 7 = 3) AS y",
+                                       "array(int(id % 3), int(id % 7)) AS bins")
+    copied = rows.unionByName(rows.withColumn("model", F.lit(1)))
+    one, two = boosting.Config(1, 0.3), boosting.Config(2, 0.3)
+    apart = boosting.boost(spark, copied, {0: one, 1: two}, 3, [1, 3], [0, 1])
+    shared = boosting.boost(spark, rows, {0: one, 1: boosting.Config(2, 0.3, rows=0)}, 3, [1, 3], [0, 1])
+    assert [rows_of(table) for table in shared] == [rows_of(table) for table in apart]
+    assert {r.model for r in shared[0].collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_joint_sums_give_the_tree_of_the_cells(depth):
+    """With more cells than places in a table, splits are chosen from joint sums of three
+    features; the tree is the one chosen from the cells themselves."""
+    random = np.random.default_rng(depth)
+    cells = np.sort(random.choice(2**20, 40000, replace=False)) + 2**20
+    bins = boosting._bins_of(cells)
+    rows = random.integers(1, 9, len(cells)).astype(float)
+    target = np.round(rows * (bins[0] > 9) - (bins[1] > 20) * (bins[3] > 4) + random.integers(-2, 3, len(cells)))
+    tables = boosting._tables(bins, depth)
+    assert tables and not boosting._tables([column[:900] for column in bins], depth)
+    found, expected = (boosting._grow_tree(bins, *(boosting._histograms(bins, by, amount) for amount in (rows, target)), depth)
+                       for by in (tables, []))
+    assert found[:2] == expected[:2] and len(found[0]) == 2**depth - 1
+    assert (found[2] == expected[2]).all() and len(set(found[2])) == 2**depth
+
+
 def test_margin_is_the_weighted_sum_of_the_trees(spark):
     """Tree 0 splits twice; tree 1 stops at the root's left child; tree 2 is a
     single leaf and has no row with a split."""
