@@ -214,9 +214,9 @@ def tune(spark: SparkSession, studies: dict[str, Study], depths: Sequence[int] =
         within = [F.coalesce(F.sum(F.when(F.col("fold") == fold, F.col("count"))), F.lit(0)) for fold in range(folds)]
         cells = counted.groupBy("y", "cell").agg(F.sum("count").alias("_all"), F.array(F.lit(0).cast("long"), *within).alias("_within"))
         sets = F.array(*[F.array(*map(F.lit, owners[fold])) for fold in (-1, *range(folds))])
-        parts.append(cells.select("y", "cell", "_all", F.posexplode(F.arrays_zip(sets.alias("models"), F.col("_within").alias("inside"))))
-                     .select("y", "cell", F.explode("col.models").alias("model"), F.col("_all"), F.col("col.inside").alias("_inside"))
-                     .select("y", "cell", "model", F.inline(F.array(
+        parts.append(cells.select("y", "cell", "_all", F.inline(F.arrays_zip(sets.alias("_models"), F.col("_within").alias("_inside"))))
+                     .select("y", "cell", "_all", "_inside", F.explode("_models").alias("model"))
+                     .select("model", "y", "cell", F.inline(F.array(
                          F.struct(F.lit(True).alias("fit"), (F.col("_all") - F.col("_inside")).alias("count")),
                          F.struct(F.lit(False).alias("fit"), F.col("_inside").alias("count")))))
                      .where("count > 0"))
