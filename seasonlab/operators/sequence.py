@@ -8,8 +8,8 @@ group sorts it in a single task. The operators here avoid that:
   top-n (``WindowGroupLimit``) before the shuffle, so at most n rows per map
   partition and group are shuffled.
 * ``number_within`` and ``running_totals`` split each group into ordered
-  buckets of the order key, count the buckets (a partial aggregate), turn the
-  small count table into offsets, and number rows inside each bucket only.
+  buckets of the order key, number rows inside each bucket only, and turn the
+  small table of the buckets' row counts into offsets.
 * ``assign_ids`` gives gap-free ids over a global order the same way.
 """
 
@@ -45,60 +45,62 @@ def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n:
     ``unique`` names columns that identify a row, such that copies of a row
     share them and the order: copies then count once and only one is kept.
     The rank filter is planned as a partial top-n on the map side, so a huge
-    group is cut to n rows per map partition before it is shuffled. The copy
-    removal keys include the group keys, so it reuses the same partitioning.
+    group is cut to n rows per map partition before it is shuffled.
     """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    rank = F.dense_rank() if unique else F.row_number()
-    ranked = df.withColumn("_rank", rank.over(w)).where(F.col("_rank") <= F.lit(n))
     if unique:
-        ranked = ranked.dropDuplicates([*keys, *unique])
+        named = [c for c in order if isinstance(c, str)]
+        ranked = ranked_once(df, keys, [*order, *[c for c in unique if c not in named]], "_rank")
+    else:
+        ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*_cols(order))))
+    ranked = ranked.where(F.col("_rank") <= F.lit(n))
     return ranked.withColumnRenamed("_rank", position) if position else ranked.drop("_rank")
 
 
-def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column,
-              sums: Sequence[str]) -> DataFrame:
-    """Joins every row with the row count and column sums of all earlier
-    buckets of its group."""
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*keys, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.coalesce(F.col(s), F.lit(0))).alias(f"_s_{s}") for s in sums])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *keys, "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *[F.coalesce(F.sum(f"_s_{s}").over(before), F.lit(0)).alias(f"_off_{s}")
-          for s in sums])
-    return b.join(offsets, [*keys, "_bucket"])
+def ranked_once(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """Adds the 1-based place ``name`` of each row within its group and keeps one of
+    the rows that are equal in ``order``, in the sort that ranks them."""
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    return (df.withColumns({name: F.dense_rank().over(w), "_before": F.rank().over(w), "_row": F.row_number().over(w)})
+            .where(F.col("_before") == F.col("_row")).drop("_before", "_row"))
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
-                  bucket: Column, name: str = "pos") -> DataFrame:
-    """Adds the 1-based position ``name`` of each row within its group.
+                  bucket: Column, name: str = "pos", copies: bool = False) -> DataFrame:
+    """Adds the 1-based position ``name`` of each row within its group; with
+    ``copies``, keeps one of the rows that are equal in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a group (for example
     ``game_id div 4096`` when ordering by game id); it only affects how the
     work is split, never the result.
     """
-    return running_totals(df, keys, order, bucket, (), name)
+    return running_totals(df, keys, order, bucket, (), name, copies=copies)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                    bucket: Column, sums: Sequence[str], position: str = "pos",
-                   prefix: str = "cum_") -> DataFrame:
+                   prefix: str = "cum_", copies: bool = False) -> DataFrame:
     """Adds the position of each row within its group and, for each column of
-    ``sums``, its running total up to and including the row (NULL adds 0)."""
-    joined = _bucketed(df, keys, bucket, sums)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*_cols(order))
+    ``sums``, its running total up to and including the row (NULL adds 0).
+
+    With ``copies``, one of the rows that are equal in ``order`` is kept. They are
+    found in the sort that numbers the rows, so that no task has to hold a table
+    of all the rows it reads.
+    """
+    bucketed = [*keys, "_bucket"]
+    rows = df.withColumn("_bucket", bucket).repartition(*bucketed)
+    w = Window.partitionBy(*bucketed).orderBy(*_cols(order))
+    rows = ranked_once(rows, bucketed, order, "_at") if copies else rows.withColumn("_at", F.row_number().over(w))
+    counts = rows.groupBy(*bucketed).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.coalesce(F.col(s), F.lit(0))).alias(f"_s_{s}") for s in sums])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bucketed, *[F.coalesce(F.sum(total).over(before), F.lit(0)).alias(name) for total, name in (
+        ("_n", "_off"), *[(f"_s_{s}", f"_off_{s}") for s in sums])])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(position, (F.col("_off") + F.row_number().over(w)).cast("int"))
-    for s in sums:
-        out = out.withColumn(
-            f"{prefix}{s}",
-            F.col(f"_off_{s}") + F.sum(F.coalesce(F.col(s), F.lit(0))).over(upto))
-    return out.drop("_bucket", "_off", *[f"_off_{s}" for s in sums])
+    within = rows.withColumns({f"{prefix}{s}": F.sum(F.coalesce(F.col(s), F.lit(0))).over(upto) for s in sums}) if sums else rows
+    return within.join(offsets, bucketed).withColumns({
+        position: (F.col("_off") + F.col("_at")).cast("int"),
+        **{f"{prefix}{s}": F.col(f"_off_{s}") + F.col(f"{prefix}{s}") for s in sums},
+    }).drop("_bucket", "_at", "_off", *[f"_off_{s}" for s in sums])
 
 
 def assign_ids(df: DataFrame, bucket_cols: Sequence[str], order: Sequence[ColumnLike],

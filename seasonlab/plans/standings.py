@@ -153,11 +153,11 @@ def full_season_strength(schedule: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _numbered_results(results: DataFrame, sums: tuple[str, ...], extra: dict) -> DataFrame:
-    rows = kept_results(distinct_by_key(results, "id"), None).select(
+    rows = kept_results(results, None).select(
         "id", "team_id", "year", "game_id", "points_id",
         *[expr.alias(name) for name, expr in extra.items()])
     return running_totals(rows, ["team_id", "year"], ["game_id", "id"], game_bucket(), sums,
-                          position="game_no")
+                          position="game_no", copies=True)
 
 
 def rolling_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:

@@ -43,3 +43,8 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     formatted = df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "goals" not in formatted.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["win_streaks", "rolling_form"])
+def test_numbering_finds_copies_in_its_own_sort(spark, sf_small, name):
+    assert "hashpartitioning(id#" not in _plan(getattr(jobs, name)(spark, sf_small))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seasonlab.plans import standings
+from seasonlab.plans.features import number_team_games
 
 from league_helpers import rows_of
 
@@ -40,3 +41,10 @@ def test_home_away_splits(spark, results):
         (7, 2020, "home", 1, 1, 2, 3),
         (9, 2020, "away", 1, 0, 0, 0),
         (9, 2020, "home", 1, 0, 0, 0)]
+
+
+def test_numbers_run_on_over_far_apart_games(spark):
+    games = [(1, 10, 2020, 7, 1, 1), (3, 5000, 2020, 7, 1, 1), (2, 5000, 2020, 7, 1, 2), (4, 90000, 2020, 7, 1, 4)]
+    rows = spark.createDataFrame([*games, games[1], games[3]], RESULTS)
+    assert rows_of(number_team_games(rows)) == [(1, 7, 2020, 10, 1), (2, 7, 2020, 5000, 2), (3, 7, 2020, 5000, 3), (4, 7, 2020, 90000, 4)]
+    assert rows_of(standings.win_streaks(rows)) == [(7, 2020, 4, 2, 2)]
