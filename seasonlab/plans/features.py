@@ -186,9 +186,9 @@ def results_with_points(results: DataFrame, teams: DataFrame) -> DataFrame:
 
 def number_team_games(results: DataFrame) -> DataFrame:
     """Position of each result row within its team's season, by game then id."""
-    rows = distinct_by_key(results, "id").select("id", "team_id", "year", "game_id")
+    rows = results.select("id", "team_id", "year", "game_id")
     return (number_within(rows, ["team_id", "year"], ["game_id", "id"], game_bucket(),
-                          name="game_no")
+                          name="game_no", copies=True)
             .select("id", "team_id", "year", "game_id", "game_no"))
 
 

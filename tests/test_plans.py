@@ -45,6 +45,6 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "goals" not in formatted.split("ReadSchema")[1].split("\n")[0]
 
 
-@pytest.mark.parametrize("name", ["win_streaks", "rolling_form"])
+@pytest.mark.parametrize("name", ["number_team_games", "win_streaks", "rolling_form"])
 def test_numbering_finds_copies_in_its_own_sort(spark, sf_small, name):
     assert "hashpartitioning(id#" not in _plan(getattr(jobs, name)(spark, sf_small))
