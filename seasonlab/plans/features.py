@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from seasonlab.functions.outcomes import WIN, outcome_name, points_for
 from seasonlab.operators.league import (appearances, game_bucket, kept_results,
                                         paired_rows)
-from seasonlab.operators.sequence import distinct_by_key, first_n, number_within
+from seasonlab.operators.sequence import distinct_by_key, first_n, number_within, ranked_once
+from seasonlab.session import cut_lineage
 from seasonlab.sources.csv import write_csv
 
 CUTOFF = 41
@@ -57,7 +58,9 @@ def goal_diff(results: DataFrame, n: int = CUTOFF) -> DataFrame:
     No season is excluded and the team need not be known. A pair with a NULL
     goal adds nothing; the sum is NULL when every pair has one.
     """
-    pairs = paired_rows(results)
+    # The join leaves a team's pairs scattered, where a top-n before the shuffle cuts
+    # next to nothing, so they are sorted only after it.
+    pairs = paired_rows(results).repartition("team_id", "year")
     early = first_n(pairs, ["team_id", "year"], ["game_id", "id", "opponent_row_id"], n,
                     unique=["id", "opponent_row_id"])
     return (early.groupBy("team_id", "year")
@@ -72,22 +75,15 @@ def remaining_strength(schedule: DataFrame, teams: DataFrame, wins: DataFrame,
 
     ``wins`` is a table ``(id, year, wins)``; appearances against an opponent
     without a row there are dropped before the games are numbered. Games
-    without results (future games) count. The games after the n-th are taken
-    as all games minus the first n, so no group is ever sorted whole.
+    without results (future games) count. The table of wins is small next to the
+    appearances, so these are joined by hashing and sorted once, by team.
     """
-    app = appearances(distinct_by_key(schedule, "id"), teams)
     opp = wins.select(F.col("id").alias("opponent_id"), "year",
                       F.col("wins").alias("opponent_wins"))
-    met = app.join(opp, ["opponent_id", "year"])
-    total = (met.groupBy("team_id", "year")
-             .agg(F.count(F.lit(1)).alias("_games"),
-                  F.sum("opponent_wins").alias("_all")))
-    head = (first_n(met, ["team_id", "year"], ["game_id"], n)
-            .groupBy("team_id", "year").agg(F.sum("opponent_wins").alias("_head")))
-    return (total.where(F.col("_games") > F.lit(n))
-            .join(head, ["team_id", "year"])
-            .select(F.col("team_id").alias("id"), "year",
-                    (F.col("_all") - F.col("_head")).cast("bigint").alias("strength")))
+    met = appearances(schedule, teams).join(opp.hint("shuffle_hash"), ["opponent_id", "year"])
+    later = ranked_once(met, ["team_id", "year"], ["game_id"], "_rank").where(F.col("_rank") > F.lit(n))
+    return (later.groupBy(F.col("team_id").alias("id"), "year")
+            .agg(F.sum("opponent_wins").cast("bigint").alias("strength")))
 
 
 def remaining_strength_counted(schedule: DataFrame, teams: DataFrame, results: DataFrame,
@@ -99,19 +95,23 @@ def remaining_strength_counted(schedule: DataFrame, teams: DataFrame, results: D
 
 
 def _features(teams: DataFrame, schedule: DataFrame, results: DataFrame, n: int,
-              excluded: Sequence[int]) -> DataFrame:
-    wp = wins_points(results, teams, n, excluded)
+              excluded: Sequence[int], season: int | None = None) -> DataFrame:
     gd = goal_diff(results, n).withColumnRenamed("team_id", "id")
+    if season is not None:
+        # The other side of a game may be filed under another season.
+        gd, results, schedule = (rows.where(F.col("year") == season) for rows in (gd, results, schedule))
+    wp = cut_lineage(wins_points(results, teams, n, excluded))     # for its own columns and for the strength
     st = remaining_strength(schedule, teams, wp, n)
     return (wp.join(gd, ["id", "year"]).join(st, ["id", "year"])
             .select("id", "year", "wins", "points", "goal_diff", "strength"))
 
 
 def scoring_set(teams: DataFrame, schedule: DataFrame, results: DataFrame,
-                n: int = CUTOFF, excluded: Sequence[int] = EXCLUDED_SEASONS) -> DataFrame:
-    """The four features per team-season without the label, so that
-    unlabelled and in-progress seasons can be scored."""
-    return _features(teams, schedule, results, n, excluded)
+                n: int = CUTOFF, excluded: Sequence[int] = EXCLUDED_SEASONS,
+                season: int | None = None) -> DataFrame:
+    """The four features per team-season (of one season, if given) without the
+    label, so that unlabelled and in-progress seasons can be scored."""
+    return _features(teams, schedule, results, n, excluded, season)
 
 
 def training_set(teams: DataFrame, schedule: DataFrame, results: DataFrame,

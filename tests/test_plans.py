@@ -48,3 +48,7 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 @pytest.mark.parametrize("name", ["number_team_games", "win_streaks", "rolling_form"])
 def test_numbering_finds_copies_in_its_own_sort(spark, sf_small, name):
     assert "hashpartitioning(id#" not in _plan(getattr(jobs, name)(spark, sf_small))
+
+
+def test_strength_joins_wins_by_hashing(spark, sf_small):
+    assert "ShuffledHashJoin" in _plan(jobs.remaining_strength(spark, sf_small))

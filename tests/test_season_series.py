@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seasonlab.plans import standings
-from seasonlab.plans.features import number_team_games
+from seasonlab.plans.features import number_team_games, scoring_set
 
 from league_helpers import rows_of
 
@@ -48,3 +48,13 @@ def test_numbers_run_on_over_far_apart_games(spark):
     rows = spark.createDataFrame([*games, games[1], games[3]], RESULTS)
     assert rows_of(number_team_games(rows)) == [(1, 7, 2020, 10, 1), (2, 7, 2020, 5000, 2), (3, 7, 2020, 5000, 3), (4, 7, 2020, 90000, 4)]
     assert rows_of(standings.win_streaks(rows)) == [(7, 2020, 4, 2, 2)]
+
+
+def test_one_season_is_scored_like_all(spark):
+    """The goals of a game's other side count, even when it is filed under another season."""
+    results = spark.createDataFrame([row for g in range(1, 4) for row in (
+        (2 * g, g, 2020, 7, 3, 1), (2 * g + 1, g, 2020 if g > 1 else 2019, 5, 1, 2))], RESULTS)
+    schedule = spark.createDataFrame([(g, 2020, 5, 7) for g in range(1, 6)], "id long, year int, away_id long, home_id long")
+    teams = spark.createDataFrame([(5,), (7,)], "id long")
+    assert rows_of(scoring_set(teams, schedule, results, 3, season=2020)) == [(5, 2020, 0, 0, -4, 6), (7, 2020, 3, 6, 6, 0)]
+    assert rows_of(scoring_set(teams, schedule, results, 3)) == rows_of(scoring_set(teams, schedule, results, 3, season=2020))
