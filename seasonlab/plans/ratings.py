@@ -160,9 +160,11 @@ def season_graph(results: DataFrame, decided_only: bool) -> DataFrame:
 
 def _by_team(rows: DataFrame) -> DataFrame:
     """Stores rows by season and team, so that the rounds of a rating join and sum
-    them where they lie and move only what teams send each other."""
+    them where they lie and move only what teams send each other. The rows are
+    persisted, since Spark forgets how checkpointed rows are partitioned and would
+    shuffle them again in every round; the caller unpersists them."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(rows.repartition(parts, "year", "team"))
+    return cut_lineage(rows).repartition(parts, "year", "team").persist()
 
 
 def colley_ratings(results: DataFrame, tolerance: float = 1e-20, max_rounds: int = 1000) -> DataFrame:
@@ -188,7 +190,8 @@ def colley_ratings(results: DataFrame, tolerance: float = 1e-20, max_rounds: int
     for done in range(1, max_rounds + 1):
         sent = state.join(pairs, ["year", "team"]).groupBy("year", F.col("_to").alias("team")).agg(
             F.sum(F.col("_met") * u).alias("_sent"))
-        product = state.join(sent, ["year", "team"]).withColumns({"_u": u, "_w": F.col("r") - F.col("_sent")})
+        # Used for the step sizes and for the step itself, and computed once for both.
+        product = state.join(sent, ["year", "team"]).withColumns({"_u": u, "_w": F.col("r") - F.col("_sent")}).persist()
         sums = product.groupBy("year").agg(F.sum(F.col("r") * F.col("_u")).alias("_ru"), F.sum(F.col("_w") * F.col("_u")).alias("_wu"))
         turn = F.coalesce(F.try_divide("_ru", "last"), zero)
         bend = F.coalesce(F.try_divide(turn * F.col("_ru"), F.col("step")), zero)
@@ -199,12 +202,15 @@ def colley_ratings(results: DataFrame, tolerance: float = 1e-20, max_rounds: int
             "year", "team", "n", (F.col("r") - F.col("_step") * F.col("s")).alias("r"),
             (F.col("x") + F.col("_step") * F.col("p")).alias("x"), "b", "p", "s",
             F.col("_ru").alias("last"), F.col("_step").alias("step")))
+        product.unpersist()
         if done % _ROUNDS_PER_TEST == 0:
             left = F.try_divide(F.sum(F.col("r") * F.col("r")), F.greatest(F.sum(F.col("b") * F.col("b")), F.lit(1.0)))
             worst = state.groupBy("year").agg(left.alias("left")).agg(F.max("left")).first()[0]
             if worst is None or worst <= tolerance:
+                graph.unpersist()
                 return state.select(F.col("team").alias("team_id"), "year", F.col("n").cast("long").alias("games"),
                                     F.col("x").alias("rating"))
+    graph.unpersist()
     raise RuntimeError(f"Colley ratings have not converged in {max_rounds} rounds")
 
 
@@ -238,5 +244,7 @@ def win_graph_rank(results: DataFrame, tolerance: float = 5e-5, max_rounds: int
         both = scaled(scores).join(scaled(before).withColumnRenamed("score", "_before"), ["team_id", "year"])
         change = both.agg(F.max(F.abs(F.col("_before") / F.col("score") - 1))).first()[0]
         if change is None or change <= tolerance:
+            edges.unpersist()
             return scaled(scores)
+    edges.unpersist()
     raise RuntimeError(f"the random walk has not converged in {max_rounds} rounds")

@@ -132,3 +132,12 @@ def test_win_graph_rank_is_the_stationary_vector(spark, games):
         vals = np.array([got[(t, year)] for t in teams])
         assert vals.sum() == pytest.approx(1.0) and (vals > 0).all()
         assert np.allclose(vals, s, rtol=1e-4)
+
+
+def test_rounds_find_stored_pairs_where_they_lie(spark):
+    pairs = spark.createDataFrame([(2020 + i % 2, i % 7, i % 5, 2) for i in range(40)], "year int, team long, other long, games long")
+    stored = ratings._by_team(pairs)
+    assert sorted(stored.collect()) == sorted(pairs.collect())
+    plan = stored.groupBy("year", "team").sum("games")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    stored.unpersist()
