export_league_csv: compare tables in one pass and count rows while writing

Symptom: One export read every table four times and its CSV files three times: to write, to count, and to compare in both directions.
Evidence: Over ten times the sf0.1 tables it read 44.2 million rows and shuffled 410 MB; the two comparisons sent the same rows.
Fix: Rows are counted while they are written, and one grouping of both tables finds every row that they don't hold equally often.
Effect: at 1 GB of input CPU 790 -> 502 s, shuffle 4.56 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 3.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3914 -> 2104 s, shuffle 27.34 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 55.80 -> 20.83 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 825 -> 492 s, shuffle 4.47 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 3.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,6 +218,16 @@ FEED_GAMES_SCHEMA = T.StructType(
                                    "home_goals", "type", "feed_seq", "ingested_at")])
 
 
+def copies_compared(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row that compares two tables with the same columns as multisets (NULLs
+    equal): ``missing``, the rows of ``written`` less those of ``read``, and
+    ``different``, how many distinct rows they don't hold equally often."""
+    both = written.withColumn("_copies", F.lit(1)).unionByName(read.withColumn("_copies", F.lit(-1)))
+    rows = both.groupBy(*written.columns).agg(F.sum("_copies").alias("_copies"))
+    return rows.agg(F.coalesce(F.sum("_copies"), F.lit(0).cast("long")).alias("missing"),
+                    F.count_if(F.col("_copies") != 0).alias("different"))
+
+
 def export_league_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
                       check: bool = True) -> DataFrame:
     """Writes each table as a CSV folder with a header and reads it back
@@ -226,19 +236,26 @@ def export_league_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir
     (``sources.snapshots``), which replaces earlier output as the current one
     without deleting it. Returns rows written and read per table; with
     ``check``, raises if the rows read back differ from the input as a
-    multiset."""
+    multiset. Rows are counted while they are written and compared, not in
+    passes of their own."""
     typed = {name: _typed(df, name) for name, df in tables.items()}
+    counts = {name: Observation() for name in tables}
 
     def write(path: str) -> None:
         for name, df in typed.items():
-            write_csv(df, f"{path}/{name}")
+            write_csv(df.observe(counts[name], F.count(F.lit(1)).alias("rows")), f"{path}/{name}")
 
     path = snapshots.commit_files(spark, out_dir, snapshots.next_version(spark, out_dir), write)
     report = []
     for name, df in typed.items():
         back = read_csv_typed(spark, f"{path}/{name}", SCHEMAS[name])
-        written, read = df.count(), back.count()
-        if check and (df.exceptAll(back).count() or back.exceptAll(df).count()):
-            raise ValueError(f"{name}: rows read back differ from the rows written")
+        written = counts[name].get["rows"]
+        if check:
+            missing, different = copies_compared(df, back).first()
+            if different:
+                raise ValueError(f"{name}: rows read back differ from the rows written")
+            read = written - missing
+        else:
+            read = back.count()
         report.append((name, written, read))
     return spark.createDataFrame(report, "table_name string, rows_written long, rows_read long")

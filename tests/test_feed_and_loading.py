@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seasonlab.plans import feed, loading
 from seasonlab.plans.features import training_set
-from seasonlab.sources.tables import GAME_FEED_SCHEMA, League, read_table
+from seasonlab.sources.tables import GAME_FEED_SCHEMA, TEAMS_SCHEMA, League, read_table
 from seasonlab.streaming import feed_stream
 
 from league_helpers import assert_same, duck, rows_of, sql_rows
@@ -176,6 +176,32 @@ def test_csv_round_trip(spark, sf_odd):
     assert all(r.rows_written == r.rows_read for r in report)
 
 
+@pytest.mark.parametrize("check", [True, False])
+def test_csv_export_counts_odd_and_no_rows(spark, check):
+    """Made-up teams: copies, NULLs and the empty string."""
+    rows = [(1, "a", "x, \"a\"", "L"), (1, "a", "x, \"a\"", "L"), (None, None, "", None), (None, None, None, None)]
+    teams = spark.createDataFrame(rows, TEAMS_SCHEMA)
+    for table in (teams, teams.limit(0), teams.where("false")):
+        report = loading.export_league_csv(spark, {"teams": table}, tempfile.mkdtemp(prefix="run-", dir="/tmp"), check)
+        assert [tuple(r) for r in report.collect()] == [("teams", table.count(), table.count())]
+
+
+def test_csv_export_refuses_other_copies(spark, monkeypatch):
+    teams = spark.createDataFrame([(1, "a", "x a", "L"), (1, "a", "x a", "L"), (2, None, "x b", "L")], TEAMS_SCHEMA)
+    other = spark.createDataFrame([(1, "a", "x a", "L"), (2, None, "x b", "L"), (2, None, "x b", "L")], TEAMS_SCHEMA)
+    assert tuple(loading.copies_compared(teams, other).first()) == (0, 2)
+    assert tuple(loading.copies_compared(teams, teams.limit(0)).first()) == (3, 2)
+    monkeypatch.setattr(loading, "read_csv_typed", lambda *_: other)
+    with pytest.raises(ValueError, match="teams"):
+        loading.export_league_csv(spark, {"teams": teams}, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_csv_export_compares_in_one_pass(spark, sf_small):
+    teams = League.read(spark, sf_small).teams
+    plan = loading.copies_compared(teams, teams)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("hashpartitioning") == 1
+
+
 def test_team_registry_keys_are_shared_gap_free_and_stable(spark, sf_odd):
     records = read_table(spark, sf_odd, "game_feed")
     full = feed.feed_team_registry(records).collect()
