standings_as_known: do not repeat games for the months they count in

Symptom: The query shuffled 89 MB for 12 MB of records and took most of its time in one stage.
Evidence: Over ten times the sf0.1 feed every game was repeated for up to seven months before teams were summed up; that stage took 42 of 47 task seconds and sent 28 MB.
Fix: A game is rated and sent on once; the totals of all months of a season are summed up side by side and become rows of their own only at the end.
Effect: at 1 GB of input CPU 851 -> 338 s, shuffle 1.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 319 -> 189 MB; at 6 GB of input CPU 4675 -> 1594 s, shuffle 11.85 -> 7.36 GB, spill 2.98 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 114 -> 32 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 898 -> 442 s, shuffle 1.38 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 60 -> 23 s, peak JVM execution memory of a task 319 -> 189 MB.

@@ -167,10 +167,21 @@ def goals_of(score: str) -> Column:
     return F.coalesce(trimmed(score).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def standings_from_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _totals(counted: Column) -> list[Column]:
+    """The totals of those sides of games for which ``counted`` holds."""
+    total = lambda value: F.sum(F.when(counted, F.col(value)).otherwise(0)).cast("bigint")
+    return [F.count_if(counted).alias("gp"), total("w").alias("wins"), total("pts").alias("points"),
+            total("gf").alias("goals_for"), total("ga").alias("goals_against")]
+
+
+def standings_from_games(games: DataFrame, by: Sequence[str] = (), periods: Sequence[Column] = ()) -> DataFrame:
     """Standings per league, season, further columns ``by`` and team name from the
     latest record of each game; games whose record breaks a rule or has no score
-    are left out. A score beyond 64 bits decides its game but adds no goals."""
+    are left out. A score beyond 64 bits decides its game but adds no goals.
+
+    ``periods`` are conditions that tell in which of several periods a game counts.
+    With them there is a row for each period in which a team has a game, numbered
+    from 0 in the column ``period``. Games are not repeated for their periods."""
     valid = with_reason(games).where(
         F.col("reason").isNull() & (trimmed("away_goals") != F.lit("")))
     away, home = goals_of("away_goals"), goals_of("home_goals")
@@ -183,12 +194,15 @@ def standings_from_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                         win.cast("int").alias("w"),
                         (F.when(win, 2).when(otl, 1).otherwise(0)).alias("pts"))
 
-    sides = valid.select("league", "year", *by, F.inline(F.array(
-        side("away", away, home), side("home", home, away))))
-    return sides.groupBy("league", "year", *by, "team").agg(
-        F.count(F.lit(1)).alias("gp"), F.sum("w").cast("bigint").alias("wins"),
-        F.sum("pts").cast("bigint").alias("points"), F.sum("gf").cast("bigint").alias("goals_for"),
-        F.sum("ga").cast("bigint").alias("goals_against"))
+    counted = [period.alias(f"_in{i}") for i, period in enumerate(periods)]
+    teams = valid.select("league", "year", *by, *counted, F.inline(F.array(
+        side("away", away, home), side("home", home, away)))).groupBy("league", "year", *by, "team")
+    if not periods:
+        return teams.agg(*_totals(F.lit(True)))
+    of_periods = F.array(*[F.struct(*_totals(F.col(f"_in{i}"))) for i in range(len(periods))])
+    return (teams.agg(of_periods.alias("_totals"))
+            .select("league", "year", *by, "team", F.posexplode("_totals").alias("period", "_t"))
+            .select("league", "year", *by, "team", "period", "_t.*").where("gp > 0"))
 
 
 # Months from November before a season's year to its May, at whose start
@@ -203,7 +217,8 @@ def standings_as_known(feed: DataFrame) -> DataFrame:
     A record counts from its arrival until the next one for its game, so later
     corrections change no earlier standings. Of the records of a game that arrive
     in the same month only the latest can count, and it is chosen before records
-    move, so a game with very many records is no burden.
+    move, so a game with very many records is no burden. A game counts in several
+    months but is sent on once.
     """
     arrived = F.col("ingested_at")
     if not isinstance(feed.schema["ingested_at"].dataType, T.TimestampNTZType):
@@ -214,10 +229,16 @@ def standings_as_known(feed: DataFrame) -> DataFrame:
     first = F.col("year") * 12 + _FIRST_MONTH
     starts = F.greatest(F.col("month") + 1, first)
     ends = F.least(following, first + (_MONTHS - 1))
-    known = (latest.withColumns({"_from": starts, "_to": ends}).where(F.col("_from") <= F.col("_to"))
-             .withColumn("_month", F.explode(F.sequence("_from", "_to"))))
-    as_of = F.make_date(F.floor(F.col("_month") / 12).cast("int"), F.col("_month") % 12 + 1, F.lit(1))
-    return standings_from_games(known.withColumn("as_of", as_of), by=["as_of"])
+    known = latest.withColumns({"_from": starts, "_to": ends}).where(F.col("_from") <= F.col("_to"))
+    # A record without a year counts in every month up to the next record of its
+    # game. These months are taken in runs of as many as a season has.
+    runs = F.sequence(F.col("_from") - F.col("_from") % _MONTHS, F.col("_to"), F.lit(_MONTHS))
+    known = known.withColumn("_first", F.explode(F.when(F.col("year").isNull(), runs).otherwise(F.array(first))))
+    months = [(F.col("_first") + i).between(F.col("_from"), F.col("_to")) for i in range(_MONTHS)]
+    month = F.col("_first") + F.col("period")
+    as_of = F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))
+    return standings_from_games(known, ["_first"], months).select(
+        "league", "year", as_of.alias("as_of"), "team", "gp", "wins", "points", "goals_for", "goals_against")
 
 
 def normalized_name(name: Column | str) -> Column:

@@ -52,3 +52,9 @@ def test_numbering_finds_copies_in_its_own_sort(spark, sf_small, name):
 
 def test_strength_joins_wins_by_hashing(spark, sf_small):
     assert "ShuffledHashJoin" in _plan(jobs.remaining_strength(spark, sf_small))
+
+
+def test_games_are_not_repeated_for_the_months_they_count_in(spark, sf_small):
+    plan = _plan(jobs.standings_as_known(spark, sf_small))
+    assert plan.count("hashpartitioning") == 3
+    assert not [line for line in plan.split("\n") if "hashpartitioning" in line and "as_of" in line]

@@ -138,6 +138,18 @@ def test_standings_as_known_by_hand(spark):
     assert found == sorted([(2001, day, *row) for day, i in months for row in first[i]] + later)
 
 
+def test_standings_as_known_without_a_year(spark):
+    """Made-up records without a year: the first one counts in all months up to the second."""
+    rows = [(1, "3", "2000-10-31 10:00:00"), (2, "0", "2002-01-05 10:00:00")]
+    records = spark.createDataFrame(rows, "feed_seq long, away_goals string, t string").select(
+        "feed_seq", F.lit("L").alias("league"), F.lit(None).cast("int").alias("year"), F.lit("2000-10-30").alias("game_date"),
+        F.lit("a").alias("away"), "away_goals", F.lit("b").alias("home"), F.lit("1").alias("home_goals"),
+        F.lit("").alias("type"), F.to_timestamp_ntz("t").alias("ingested_at"))
+    found = sorted((r.year, r.team, str(r.as_of), r.gp, r.wins, r.goals_for) for r in feed.standings_as_known(records).collect())
+    months = [f"{2000 + i // 12}-{i % 12 + 1:02d}-01" for i in range(10, 25)]
+    assert found == [(None, "a", m, 1, 1, 3) for m in months] + [(None, "b", m, 1, 0, 1) for m in months]
+
+
 def test_standings_as_known_match_reference_sql(spark, sf_small, sf_odd):
     for folder in (sf_small, sf_odd):
         assert_same(jobs.standings_as_known(spark, folder), duck(folder), feed.STANDINGS_AS_KNOWN_SQL)
