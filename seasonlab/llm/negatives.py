op13_hard_negatives: search for several anchors together

Symptom: The query took 1,853 CPU seconds a GB, 1,615 of them in Python.
Evidence: Every anchor went down each tree alone and once for each of its windows, in many small array operations for each node; the two searches took 31 of 39 task seconds.
Fix: Sixteen anchors go down a tree together, level by level and for all their windows at once, so scores are matrix products; nodes that none of them needs stay closed.
Effect: at 0.6 GB of input CPU 230 -> 264 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7062 -> 5006 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 528 -> 327 s, peak JVM execution memory of a task 742 -> 742 MB; with hot keys, at 0.6 GB of input CPU 237 -> 219 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -9,14 +9,13 @@ Scores are inner products. One more coordinate gives all vectors of a block
 the same length, so that the row with the largest inner product is also the
 nearest by angle. Each block of rows gets a cover tree: the nodes of a level
 cover their rows within an angle that is half that of the level above. The
-angles bound the scores below a node, so a search opens the most promising node
-first, leaves out those whose scores lie outside the window or below the best
-rows found, and computes exact scores for the rows that remain.
+angles bound the scores below a node, so a search goes down level by level, leaves
+out nodes whose scores lie outside the window or below the best rows found, and
+computes exact scores for the rows that remain, those of a level all at once.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +27,7 @@ from seasonlab.session import cut_lineage
 
 BLOCK_ROWS = 4096     # rows of a tree
 BATCH_ANCHORS = 4096  # anchors that meet a tree in one task
+TOGETHER = 16         # anchors that go down a tree together
 _LEAF_ROWS = 8
 _SLACK = 1e-6         # angles are rounded; bounds give way by this much
 _LARGEST = 2.0**53    # doubles hold all smaller integers
@@ -76,56 +76,61 @@ class CoverTree:
         return cls(ids[rows], labels[rows], vectors[rows], float(np.sqrt(squares.max())), first, end, angle, child, children)
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on, one range after the other."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Search:
-    """Finds the best rows of a tree for one vector, in any number of windows."""
+    """Finds the best rows of a tree for one or more vectors, in any number of windows.
 
-    def __init__(self, tree: CoverTree, vector: np.ndarray, wanted: np.ndarray):
-        self.tree, self.vector, self.wanted, self.opened = tree, vector, wanted, {}
-        self.scale = float(np.sqrt(vector @ vector)) * tree.length
-        if self.scale >= _LARGEST:
-            raise ValueError("scores of 2**53 and more are not supported")
+    The vectors go down the tree together, so that their scores are matrix products:
+    a node is opened for all of them as soon as one of them needs it."""
 
-    def _open(self, node: int) -> tuple[np.ndarray, ...]:
-        """The rows whose scores the node reveals, these scores, and its further
-        children with the bounds of theirs."""
-        if node not in self.opened:
-            tree = self.tree
-            if not tree.children[node]:
-                rows = np.arange(tree.first[node], tree.end[node])
-                none = np.zeros(0, dtype=np.int64)
-                self.opened[node] = rows, tree.vectors[rows] @ self.vector, none, none, none
-            else:
-                inner = np.arange(tree.child[node], tree.child[node] + tree.children[node])
-                rows = tree.first[inner]
-                scores = tree.vectors[rows] @ self.vector
-                single = tree.end[inner] - rows == 1
-                inner, spread = inner[~single], tree.angle[inner[~single]] + _SLACK
-                angle = np.arccos(np.clip(scores[~single] / max(self.scale, 1e-300), -1, 1))
-                most = self.scale * np.cos(np.maximum(angle - spread, 0))
-                least = self.scale * np.cos(np.minimum(angle + spread, np.pi))
-                self.opened[node] = rows[single], scores[single], inner, most, least
-        return self.opened[node]
+    def __init__(self, tree: CoverTree, vectors: np.ndarray, wanted: np.ndarray):
+        self.tree, self.vectors, self.wanted = tree, np.atleast_2d(vectors), np.atleast_2d(wanted)
+        self.scale = np.sqrt((self.vectors**2).sum(axis=1, keepdims=True)) * tree.length
+        if (self.scale >= _LARGEST).any():
+            raise ValueError("scores of 2**53 and more are not supported")
+        self.scores = np.full(self.wanted.shape, np.nan)  # of the rows met so far
+        self.opened: set[int] = set()
+
+    def _open(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Computes the scores of the rows in leaves and of the first row of each child
+        of other nodes. Returns the children with further rows and the bounds of their scores."""
+        tree = self.tree
+        self.opened.update(nodes.tolist())
+        leaves, inner = nodes[tree.children[nodes] == 0], _ranges(tree.child[nodes], tree.children[nodes])
+        rows = np.concatenate([tree.first[inner], _ranges(tree.first[leaves], tree.end[leaves] - tree.first[leaves])])
+        self.scores[:, rows] = self.vectors @ tree.vectors[rows].T
+        inner = inner[tree.end[inner] - tree.first[inner] > 1]
+        angle = np.arccos(np.clip(self.scores[:, tree.first[inner]] / np.maximum(self.scale, 1e-300), -1, 1))
+        spread = tree.angle[inner] + _SLACK
+        return (inner, self.scale * np.cos(np.maximum(angle - spread, 0)),
+                self.scale * np.cos(np.minimum(angle + spread, np.pi)))
+
+    def find(self, count: int, of: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The wanted rows with the highest scores from ``low`` to ``high`` for the vector
+        with the number ``of``, for each window: numbers of the windows, ids and scores.
+        Of equal scores, smaller ids come first."""
+        nodes, low, high = np.zeros(1, dtype=np.int64), low[:, None], high[:, None]
+        while len(nodes):
+            inner, most, least = self._open(nodes)
+            scores = self.scores[of]
+            scores[~(self.wanted[of] & (scores >= low) & (scores <= high))] = -np.inf
+            if len(inner) and scores.shape[1] >= count:
+                low = np.maximum(low, np.partition(scores, -count)[:, [-count]])
+            nodes = inner[((most[of] >= low) & (least[of] <= high)).any(axis=0)]
+        window, row = np.nonzero(scores >= low)
+        ids, scores = self.tree.ids[row], scores[window, row].astype(np.int64)
+        order = np.lexsort((ids, -scores, window))
+        order = order[np.arange(len(order)) - np.searchsorted(window, window) < count]
+        return window[order], ids[order], scores[order]
 
     def best(self, count: int, low: float, high: float) -> list[tuple[int, int]]:
-        """(score, id) of the wanted rows with the highest scores from ``low`` to
-        ``high``; of equal scores, smaller ids first."""
-        found: list[tuple[int, int]] = []  # (-score, id), ascending
-        nodes = [(-np.inf, 0)]
-        while nodes:
-            most, node = heapq.heappop(nodes)
-            if len(found) == count:
-                low = max(low, -found[-1][0])
-            if -most < low:
-                break
-            rows, scores, inner, most, least = self._open(node)
-            fits = self.wanted[rows] & (scores >= low) & (scores <= high)
-            if fits.any():
-                scores, ids = scores[fits], self.tree.ids[rows[fits]]
-                top = np.lexsort((ids, -scores))[:count]
-                found = sorted([*found, *zip((-scores[top]).astype(int).tolist(), ids[top].tolist())])[:count]
-            for i in np.flatnonzero((most >= low) & (least <= high)):
-                heapq.heappush(nodes, (-most[i], int(inner[i])))
-        return [(-score, row) for score, row in found]
+        """(score, id) of what ``find`` gives for the first vector and one window."""
+        _, ids, scores = self.find(count, np.zeros(1, dtype=np.int64), np.array([low]), np.array([high]))
+        return list(zip(scores.tolist(), ids.tolist()))
 
 
 def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10,
@@ -199,17 +204,19 @@ def _searched(trees: DataFrame, anchors: DataFrame, blocks: int, batches: int, c
     """The best rows of every tree for every anchor and window: anchor, tag of the
     window, row and score. Each batch of anchors meets each tree in a task of its own."""
     def search(tree: pa.Table, batch: pa.Table) -> pa.Table:
-        found = []
+        found = [np.zeros((4, 0), dtype=np.int64)]
         if len(tree) and len(batch):
-            tree = _restored(tree)
-            vectors = _matrix(batch["vector"], tree.vectors.shape[1])
-            for i, (anchor, label, windows) in enumerate(zip(*(batch[x].to_pylist() for x in ("id", "label", "windows")))):
-                wanted = (tree.labels == label) & (tree.ids != anchor) if same else tree.labels != label
-                of_anchor = Search(tree, vectors[i], wanted)
-                for w in windows:
-                    found += [(anchor, w["tag"], row, score) for score, row in of_anchor.best(count, w["low"], w["high"])]
-        columns = list(zip(*found)) or [[]] * 4
-        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("anchor", "tag", "row", "score"), columns)})
+            tree, batch = _restored(tree), batch.sort_by("label")  # rows of a label often need the same nodes
+            for start in range(0, len(batch), TOGETHER):
+                some = batch.slice(start, TOGETHER).combine_chunks()
+                anchors, labels = some["id"].to_numpy(), some["label"].to_numpy()[:, None]
+                wanted = (tree.labels == labels) & (tree.ids != anchors[:, None]) if same else tree.labels != labels
+                windows = some["windows"].combine_chunks()
+                of = np.repeat(np.arange(len(some)), windows.value_lengths())
+                tag, low, high = (x.to_numpy() for x in windows.flatten().flatten())
+                window, rows, scores = Search(tree, _matrix(some["vector"], tree.vectors.shape[1]), wanted).find(count, of, low, high)
+                found.append(np.stack([anchors[of[window]], tag[window], rows, scores]))
+        return pa.table(list(np.concatenate(found, axis=1)), names=["anchor", "tag", "row", "score"])
 
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     left = trees.withColumn("batch", every(batches)).groupBy("block", "batch")

@@ -64,3 +64,22 @@ def test_search_leaves_out_distant_nodes():
     scores = vectors @ vectors[77]
     assert [i for _, i in best] == np.lexsort((np.arange(2000), -scores))[:5].tolist()
     assert len(search.opened) < len(tree.first) / 4
+
+
+def test_search_opens_the_nodes_of_a_level_together(monkeypatch):
+    vectors = np.floor(np.random.default_rng(2).normal(size=(2000, 16)) * 100)
+    tree = CoverTree.build(np.arange(2000), np.arange(2000) % 3, vectors)
+    levels, inner = 0, np.zeros(1, dtype=int)
+    while len(inner):
+        levels += 1
+        inner = np.concatenate([np.arange(tree.child[i], tree.child[i] + tree.children[i]) for i in inner])
+    calls, once = [], Search._open
+    monkeypatch.setattr(Search, "_open", lambda *args: calls.append(1) or once(*args))
+    wanted, scores = tree.labels != 1, tree.vectors @ vectors[5]
+    search = Search(tree, vectors[5], wanted)
+    for low, high in ((-1e9, 1e9), (1000, 20000), (3e9, 4e9)):
+        calls.clear()
+        rows = np.flatnonzero(wanted & (scores >= low) & (scores <= high))
+        order = rows[np.lexsort((tree.ids[rows], -scores[rows]))[:10]]
+        assert search.best(10, low, high) == [(int(scores[i]), int(tree.ids[i])) for i in order]
+        assert len(calls) <= levels < len(search.opened) / 4
